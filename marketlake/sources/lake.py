@@ -73,11 +73,10 @@ def append_partition(
     ``df`` must carry the partition column. Rows are rebalanced first so a
     large run is written by many tasks into reasonably sized files.
     """
-    out = align(df, schema)
     if run_date is not None:
-        out = out.withColumn(partition, F.lit(run_date).cast("date"))
+        out = align(df, schema).withColumn(partition, F.lit(run_date).cast("date"))
     else:
-        out = out.withColumn(partition, df[partition].cast("date"))
+        out = align(df, with_partition(schema, partition))
     out.hint("rebalance").write.mode("append").partitionBy(partition).parquet(path)
 
 
