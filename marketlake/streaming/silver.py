@@ -29,8 +29,11 @@ from marketlake.sources import fs
 from marketlake.sources import lake as lk
 
 EPOCH = "batch_id"
-# Run date standing for "every earlier run" when replaying a batch on top of them.
-_PRIOR_RUN = F.lit("0001-01-01").cast("date")
+
+
+def _prior_run():
+    """Run date standing for "every earlier run" when a batch is replayed on top of them."""
+    return F.lit("0001-01-01").cast("date")
 
 
 def _with_epoch(schema: T.StructType) -> T.StructType:
@@ -128,10 +131,10 @@ def maintain_alerts(
         spark = batch.sparkSession
         prior = read_bars(spark, log_path, before_batch=batch_id).select(
             "symbol", F.col("trade_date").alias("date"), "close", "volume", "ingestion_timestamp",
-            _PRIOR_RUN.alias("ingestion_date"),
+            _prior_run().alias("ingestion_date"),
         )
         rows = prior.unionByName(batch.select(*prior.columns))
-        snaps = history.snapshot_history(rows).where(F.col("run_date") != _PRIOR_RUN)
+        snaps = history.snapshot_history(rows).where(F.col("run_date") != _prior_run())
         alerts = al.raise_alerts(snaps, keep=["run_date"])
         (
             alerts.write.mode("overwrite")
