@@ -31,27 +31,40 @@ RUN = "_run"
 BROADCAST_MAX_RUNS = 100_000
 
 
-def run_index(bronze: DataFrame) -> DataFrame:
-    """Distinct ingestion dates numbered 1..R in ascending order (one row per run)."""
-    dates = bronze.select("ingestion_date").where(F.col("ingestion_date").isNotNull()).distinct()
-    # One row per run: a few thousand rows even after decades of daily runs.
-    return dates.select("ingestion_date", F.row_number().over(Window.orderBy("ingestion_date")).alias(RUN))
+def run_dates(bronze: DataFrame) -> list:
+    """Distinct non-NULL ingestion dates, ascending.
 
+    One value per bronze run: a few hundred per year of daily runs, so the
+    list is small enough for the driver and its size is known exactly.
+    """
+    rows = bronze.select("ingestion_date").where(F.col("ingestion_date").isNotNull()).distinct().collect()
+    return sorted(r[0] for r in rows)
+
+
+def run_index(bronze: DataFrame, dates: list | None = None) -> DataFrame:
+    """The run dates numbered 1..R, as a small DataFrame."""
+    dates = run_dates(bronze) if dates is None else dates
+    spark = bronze.sparkSession
+    return spark.createDataFrame([(d, i) for i, d in enumerate(dates, start=1)], f"ingestion_date date, {RUN} int")
 
-def _with_runs(df: DataFrame, runs: DataFrame) -> DataFrame:
-    if runs.count() <= BROADCAST_MAX_RUNS:
-        runs = F.broadcast(runs)
-    return df.join(runs, on="ingestion_date", how="inner")
 
+def _join_runs(df: DataFrame, runs: DataFrame, n_runs: int, on: str) -> DataFrame:
+    # The run table has exactly n_runs rows; broadcast it only under the bound.
+    side = F.broadcast(runs) if n_runs <= BROADCAST_MAX_RUNS else runs
+    return df.join(side, on=on, how="inner")
 
-def visible_tails(bronze: DataFrame, first_run: int = 1, last_run: int | None = None) -> DataFrame:
+
+def visible_tails(
+    bronze: DataFrame, first_run: int = 1, last_run: int | None = None, dates: list | None = None
+) -> DataFrame:
     """Bars as of each run, restricted to keys that can be in a snapshot tail.
 
     Columns: ``_run``, symbol, trade_date, close, volume, ingestion_timestamp.
     Only runs numbered ``first_run`` through ``last_run`` are produced.
     """
-    runs = run_index(bronze)
-    n_runs = runs.agg(F.max(RUN)).scalar()
+    dates = run_dates(bronze) if dates is None else dates
+    runs = run_index(bronze, dates)
+    n_runs = len(dates)
     keyed = bronze.select(
         F.col("symbol"),
         F.col("date").alias("trade_date"),
@@ -60,7 +73,7 @@ def visible_tails(bronze: DataFrame, first_run: int = 1, last_run: int | None =
         F.col("ingestion_timestamp"),
         F.col("ingestion_date"),
     )
-    per_run = _with_runs(keyed, runs).groupBy("symbol", "trade_date", RUN).agg(F.max(preference()).alias("_best"))
+    per_run = _join_runs(keyed, runs, n_runs, "ingestion_date").groupBy("symbol", "trade_date", RUN).agg(F.max(preference()).alias("_best"))
 
     by_key = Window.partitionBy("symbol", "trade_date").orderBy(RUN)
     versions = per_run.select(
@@ -100,15 +113,11 @@ def visible_tails(bronze: DataFrame, first_run: int = 1, last_run: int | None =
     )
 
 
-def snapshot_history(bronze: DataFrame, first_run: int = 1, last_run: int | None = None) -> DataFrame:
+def snapshot_history(
+    bronze: DataFrame, first_run: int = 1, last_run: int | None = None, dates: list | None = None
+) -> DataFrame:
     """(run_date, snapshot row) for every bronze run numbered ``first_run`` to ``last_run``."""
-    runs = run_index(bronze)
-    snaps = snapshot_from_bars(visible_tails(bronze, first_run, last_run), by=[RUN, "symbol"])
-    dated = _with_runs_by_index(snaps, runs)
+    dates = run_dates(bronze) if dates is None else dates
+    snaps = snapshot_from_bars(visible_tails(bronze, first_run, last_run, dates), by=[RUN, "symbol"])
+    dated = _join_runs(snaps, run_index(bronze, dates), len(dates), RUN)
     return dated.select(F.col("ingestion_date").alias("run_date"), *[c for c in snaps.columns if c != RUN])
-
-
-def _with_runs_by_index(df: DataFrame, runs: DataFrame) -> DataFrame:
-    if runs.count() <= BROADCAST_MAX_RUNS:
-        runs = F.broadcast(runs)
-    return df.join(runs, on=RUN, how="inner")

@@ -234,7 +234,7 @@ def gold_report(ranking: DataFrame, alerts: DataFrame) -> DataFrame:
 
     WARNING when any of the thirteen checks is non-zero.
     """
-    by_rank = key_groups(ranking.withColumn("_score_null", F.col("score_final").isNull().cast("int")), ["rank_position"])
+    by_rank = key_groups(ranking, ["rank_position"])
     rank_counts = ranking.agg(
         F.count(F.lit(1)).alias("ranking_rows"),
         F.count_distinct("symbol").cast("bigint").alias("ranking_assets"),
@@ -247,17 +247,26 @@ def gold_report(ranking: DataFrame, alerts: DataFrame) -> DataFrame:
         F.max("trade_date").alias("max_trade_date"),
     )
     dup_ranks = by_rank.agg(F.coalesce(_count_if(F.col("_n") > 1), F.lit(0)).alias("duplicated_ranks"))
-    alert_keys = key_groups(alerts, ["symbol", "trade_date", "alert_type"])
-    alert_counts = alerts.agg(
-        F.count(F.lit(1)).alias("alert_rows"),
+    # Alerts grouped once by their duplicate key carry every alert count.
+    bad_severity = F.col("severity").isNotNull() & ~F.col("severity").isin(*SEVERITIES)
+    alert_keys = alerts.groupBy("symbol", "trade_date", "alert_type").agg(
+        F.count(F.lit(1)).alias("_n"),
+        _count_if(F.col("severity").isNull()).alias("_null_severity"),
+        _count_if(bad_severity).alias("_bad_severity"),
+    )
+    bad_type = F.col("alert_type").isNotNull() & ~F.col("alert_type").isin(*ALERT_TYPES)
+    alert_counts = alert_keys.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("alert_rows"),
         _symbol_counts("assets_with_alert", "_named_alert_assets")[0],
-        F.coalesce(_count_if(F.col("symbol").isNull()), F.lit(0)).alias("null_alert_symbol"),
-        F.coalesce(_count_if(F.col("trade_date").isNull()), F.lit(0)).alias("null_alert_trade_date"),
-        F.coalesce(_count_if(F.col("alert_type").isNull()), F.lit(0)).alias("null_alert_type"),
-        F.coalesce(_count_if(F.col("severity").isNull()), F.lit(0)).alias("null_alert_severity"),
+        F.coalesce(F.sum(F.when(F.col("symbol").isNull(), F.col("_n"))), F.lit(0)).alias("null_alert_symbol"),
+        F.coalesce(F.sum(F.when(F.col("trade_date").isNull(), F.col("_n"))), F.lit(0)).alias("null_alert_trade_date"),
+        F.coalesce(F.sum(F.when(F.col("alert_type").isNull(), F.col("_n"))), F.lit(0)).alias("null_alert_type"),
+        F.coalesce(F.sum("_null_severity"), F.lit(0)).alias("null_alert_severity"),
+        F.coalesce(F.sum(F.when(bad_type, F.col("_n"))), F.lit(0)).alias("invalid_alert_types"),
+        F.coalesce(F.sum("_bad_severity"), F.lit(0)).alias("invalid_severity"),
+        F.coalesce(_count_if(F.col("_n") > 1), F.lit(0)).alias("duplicated_alerts"),
     )
-    dup_alerts = alert_keys.agg(F.coalesce(_count_if(F.col("_n") > 1), F.lit(0)).alias("duplicated_alerts"))
-    folded = _fold([rank_counts, dup_ranks, alert_counts, dup_alerts, domain_violations(alerts)])
+    folded = _fold([rank_counts, dup_ranks, alert_counts])
     checks = [F.col(c) > 0 for c in GOLD_CHECKS]
     return folded.select(
         F.lit("gold").alias("layer"),
@@ -266,3 +275,53 @@ def gold_report(ranking: DataFrame, alerts: DataFrame) -> DataFrame:
         "min_trade_date",
         "max_trade_date",
     )
+
+
+def bronze_reports_by_run(bronze: DataFrame, watchlist: DataFrame, run_dates: list) -> DataFrame:
+    """bronze_report for each listed ingestion_date in one pass, keyed by ``ingestion_date``.
+
+    The rows of all runs are profiled by one grouping. Missing symbols come
+    from pairing the watchlist with the listed run dates (a literal array of
+    a few dates, exploded on the watchlist side) and removing the delivered
+    (run, symbol) pairs with an anti join.
+    """
+    closes = bronze.withColumn("close", F.when(F.isnan("close"), None).otherwise(F.col("close")))
+    profile = closes.groupBy("ingestion_date", "symbol", "date").agg(
+        F.count(F.lit(1)).alias("_n"),
+        _count_if(F.col("close").isNull()).alias("_nc"),
+        _count_if(F.col("volume").isNull()).alias("_nv"),
+    )
+    counts = profile.groupBy("ingestion_date").agg(
+        F.sum("_n").cast("bigint").alias("rows_ingested"),
+        F.count_distinct("symbol").cast("bigint").alias("assets_processed"),
+        F.coalesce(F.sum(F.when(F.col("symbol").isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("null_symbol"),
+        F.coalesce(F.sum(F.when(F.col("date").isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("null_trade_date"),
+        F.sum("_nc").cast("bigint").alias("null_close"),
+        F.sum("_nv").cast("bigint").alias("null_volume"),
+        F.sum(F.col("_n") - 1).cast("bigint").alias("duplicated_trade_records"),
+        F.min("date").alias("min_trade_date"),
+        F.max("date").alias("max_trade_date"),
+    )
+    expected = expected_symbols(watchlist)
+    n_expected = expected.agg(F.count(F.lit(1))).scalar()
+    runs = F.array(*[F.lit(d).cast("date") for d in run_dates]) if run_dates else F.array().cast("array<date>")
+    pairs = expected.select("symbol", F.explode(runs).alias("ingestion_date"))
+    delivered = closes.where(F.col("symbol").isNotNull()).select("ingestion_date", "symbol").distinct()
+    missing = (
+        pairs.join(delivered, on=["ingestion_date", "symbol"], how="left_anti")
+        .groupBy("ingestion_date")
+        .agg(F.sort_array(F.collect_list("symbol")).alias("_missing"))
+    )
+    joined = counts.where(F.col("ingestion_date").isin(*run_dates)).join(missing, on="ingestion_date", how="left")
+    with_lists = joined.withColumn("missing_assets", F.coalesce("_missing", F.array().cast("array<string>")))
+    checks = [F.size("missing_assets") > 0] + [
+        F.col(c) > 0 for c in ["null_symbol", "null_trade_date", "null_close", "null_volume", "duplicated_trade_records"]
+    ]
+    return with_lists.select(
+        "ingestion_date",
+        F.lit("bronze").alias("layer"),
+        _status(checks).alias("status"),
+        "rows_ingested",
+        n_expected.cast("bigint").alias("expected_assets"),
+        *BRONZE_REPORT_COLUMNS[4:],
+    )

@@ -11,6 +11,7 @@ from marketlake.operators import alerts as al
 from marketlake.operators import features, quality, ranking, runs
 from marketlake.operators.bars import resolve_bars
 from marketlake.plans import inputs
+from marketlake.session import cut_lineage
 
 NULL_COLUMNS = {"null_symbol": "symbol", "null_trade_date": "date", "null_close": "close", "null_volume": "volume"}
 
@@ -71,7 +72,8 @@ def silver_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_report(spark: SparkSession, folder: str) -> DataFrame:
-    snapshot = features.latest_snapshot(features.market_features(resolve_bars(inputs.bronze(spark, folder))))
+    # Ranking and alerts both derive from the snapshot: compute it once.
+    snapshot = cut_lineage(features.latest_snapshot(features.market_features(resolve_bars(inputs.bronze(spark, folder)))))
     return quality.gold_report(ranking.asset_ranking(snapshot), al.raise_alerts(snapshot))
 
 

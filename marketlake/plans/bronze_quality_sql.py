@@ -82,3 +82,38 @@ SELECT r.run_id, r.logical_date, e.symbol
 FROM scheduler_runs r, expected e
 WHERE r.state = 'running' AND r.ended_at IS NULL AND NOT EXISTS (
   SELECT 1 FROM price_bars b WHERE b.ingestion_timestamp = r.started_at AND b.symbol = e.symbol)"""
+
+WRITE_REPORT_SQL = f"SELECT *, {_LATEST} AS ingestion_date FROM (" + BRONZE_REPORT_SQL + ")"
+
+BRONZE_REPORTS_BY_RUN_SQL = f"""
+WITH expected AS (SELECT DISTINCT symbol FROM watchlist WHERE symbol IS NOT NULL),
+runs AS (SELECT DISTINCT ingestion_date FROM price_bars WHERE ingestion_date IS NOT NULL),
+missing AS (
+  SELECT r.ingestion_date, list_sort(list(e.symbol)) AS missing_assets
+  FROM runs r, expected e
+  WHERE NOT EXISTS (SELECT 1 FROM price_bars b WHERE b.ingestion_date = r.ingestion_date AND b.symbol = e.symbol)
+  GROUP BY r.ingestion_date),
+dups AS (
+  SELECT ingestion_date, CAST(sum(n - 1) AS BIGINT) AS duplicated_trade_records
+  FROM (SELECT ingestion_date, count(*) AS n FROM price_bars GROUP BY ingestion_date, symbol, date)
+  GROUP BY ingestion_date),
+m AS (
+  SELECT b.ingestion_date, count(*) AS rows_ingested, (SELECT count(*) FROM expected) AS expected_assets,
+         count(DISTINCT symbol) AS assets_processed,
+         coalesce(any_value(mi.missing_assets), []) AS missing_assets,
+         count(*) FILTER (WHERE symbol IS NULL) AS null_symbol,
+         count(*) FILTER (WHERE date IS NULL) AS null_trade_date,
+         count(*) FILTER (WHERE {_CLOSE_NULL}) AS null_close,
+         count(*) FILTER (WHERE volume IS NULL) AS null_volume,
+         any_value(d.duplicated_trade_records) AS duplicated_trade_records,
+         min(date) AS min_trade_date, max(date) AS max_trade_date
+  FROM price_bars b LEFT JOIN missing mi ON mi.ingestion_date = b.ingestion_date
+  LEFT JOIN dups d ON d.ingestion_date = b.ingestion_date
+  WHERE b.ingestion_date IS NOT NULL
+  GROUP BY b.ingestion_date)
+SELECT ingestion_date, 'bronze' AS layer,
+       CASE WHEN len(missing_assets) > 0 OR null_symbol > 0 OR null_trade_date > 0 OR null_close > 0
+                 OR null_volume > 0 OR duplicated_trade_records > 0 THEN 'WARNING' ELSE 'SUCCESS' END AS status,
+       rows_ingested, expected_assets, assets_processed, missing_assets, null_symbol, null_trade_date,
+       null_close, null_volume, duplicated_trade_records, min_trade_date, max_trade_date
+FROM m"""

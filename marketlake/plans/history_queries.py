@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlake.operators import alerts as al
 from marketlake.operators import history, quality, ranking
 from marketlake.plans import inputs
+from marketlake.session import cut_lineage
 
 
 def snapshot_history_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,7 +32,8 @@ def alerts_all_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_report_all_runs(spark: SparkSession, folder: str) -> DataFrame:
-    rows = snapshot_history_rows(spark, folder).drop("run_date")
+    # Ranking and alerts both derive from the replayed snapshots: compute them once.
+    rows = cut_lineage(snapshot_history_rows(spark, folder).drop("run_date"))
     return quality.gold_report(ranking.asset_ranking(rows), al.raise_alerts(rows))
 
 

@@ -92,15 +92,11 @@ def replay_silver(
     already present. Returns all of silver with ``run_date``.
     """
     written = set(lk.partition_dates(spark, lake.silver))
-    runs = history.run_index(bronze)
-    todo = [
-        (r["ingestion_date"], r[history.RUN])
-        for r in runs.orderBy(history.RUN).collect()
-        if r["ingestion_date"] not in written
-    ]
+    dates = history.run_dates(bronze)
+    todo = [(d, i) for i, d in enumerate(dates, start=1) if d not in written]
     for start in range(0, len(todo), runs_per_job):
         chunk = todo[start:start + runs_per_job]
-        snaps = history.snapshot_history(bronze, first_run=chunk[0][1], last_run=chunk[-1][1])
+        snaps = history.snapshot_history(bronze, first_run=chunk[0][1], last_run=chunk[-1][1], dates=dates)
         chunk_dates = [d for d, _ in chunk]
         part = snaps.where(F.col("run_date").isin(chunk_dates))
         (

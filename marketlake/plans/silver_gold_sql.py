@@ -7,80 +7,85 @@ the library uses aggregates, rounding where the library uses a tolerance)
 so that the tests compare two independent formulations.
 """
 
-_BARS = """
+_CLEAN_CLOSE = "CASE WHEN isfinite(close) OR isinf(close) THEN close END"
+
+
+def pipeline(source: str = "price_bars", by: str = "") -> str:
+    """CTEs bars, dedup, features, snapshot, scores and ranking over ``source``.
+
+    ``source`` is a relation with bronze columns; ``by`` is an extra series key
+    (for example ``"run_date, "``) that partitions every window and ranking.
+    """
+    return f"""
 bars AS (
-  SELECT symbol, CAST(date AS DATE) AS trade_date,
-         CASE WHEN isfinite(close) OR isinf(close) THEN close END AS close,
+  SELECT {by}symbol, CAST(date AS DATE) AS trade_date, {_CLEAN_CLOSE} AS close,
          CAST(volume AS BIGINT) AS volume, ingestion_timestamp
-  FROM price_bars)"""
-
-_DEDUP = _BARS + """,
+  FROM {source}),
 ranked_bars AS (
   SELECT *, row_number() OVER (
-      PARTITION BY symbol, trade_date
+      PARTITION BY {by}symbol, trade_date
       ORDER BY (close IS NOT NULL AND volume IS NOT NULL) DESC,
                ingestion_timestamp DESC NULLS LAST, close DESC NULLS LAST, volume DESC NULLS LAST) AS rn
   FROM bars),
-dedup AS (SELECT symbol, trade_date, close, volume, ingestion_timestamp FROM ranked_bars WHERE rn = 1)"""
-
-_FEATURES = _DEDUP + """,
+dedup AS (SELECT {by}symbol, trade_date, close, volume, ingestion_timestamp FROM ranked_bars WHERE rn = 1),
 with_returns AS (
-  SELECT symbol, trade_date, close, volume,
+  SELECT {by}symbol, trade_date, close, volume,
          close / NULLIF(lag(close, 1) OVER w, 0) - 1 AS return_1d,
          close / NULLIF(lag(close, 30) OVER w, 0) - 1 AS return_30d,
          avg(close) OVER (w ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS sma_7,
          avg(close) OVER (w ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS sma_30
   FROM dedup
-  WINDOW w AS (PARTITION BY symbol ORDER BY trade_date ASC NULLS LAST)),
+  WINDOW w AS (PARTITION BY {by}symbol ORDER BY trade_date ASC NULLS LAST)),
 features AS (
   SELECT *, stddev_samp(return_1d) OVER (
-      PARTITION BY symbol ORDER BY trade_date ASC NULLS LAST
+      PARTITION BY {by}symbol ORDER BY trade_date ASC NULLS LAST
       ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS volatility_7d
-  FROM with_returns)"""
-
-_SNAPSHOT = _FEATURES + """,
+  FROM with_returns),
 snapshot AS (
-  SELECT symbol, trade_date, close, volume, return_1d, return_30d, sma_7, sma_30, volatility_7d
-  FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY trade_date DESC NULLS LAST) AS rn
-        FROM features) WHERE rn = 1)"""
-
-# Averages are compared after rounding to nine places, which removes
-# summation noise without merging genuinely different averages of prices.
-_SCORED = _SNAPSHOT + """,
+  SELECT {by}symbol, trade_date, close, volume, return_1d, return_30d, sma_7, sma_30, volatility_7d
+  FROM (SELECT *, row_number() OVER (PARTITION BY {by}symbol ORDER BY trade_date DESC NULLS LAST) AS rn
+        FROM features) WHERE rn = 1),
 scored AS (
   SELECT *, CAST(CASE WHEN round(sma_7, 9) > round(sma_30, 9) THEN 1 ELSE 0 END AS INTEGER) AS trend_signal
   FROM snapshot),
 scores AS (
   SELECT *, coalesce(return_30d, 0) - coalesce(volatility_7d, 0) + trend_signal AS score_final FROM scored),
 ranking AS (
-  SELECT symbol, trade_date, close, volume, return_1d, sma_7, sma_30, volatility_7d, return_30d,
+  SELECT {by}symbol, trade_date, close, volume, return_1d, sma_7, sma_30, volatility_7d, return_30d,
          trend_signal, score_final,
-         CAST(row_number() OVER (ORDER BY score_final DESC NULLS LAST, return_30d DESC NULLS LAST,
+         CAST(row_number() OVER ({('PARTITION BY ' + by.rstrip(', ')) if by else ''}
+              ORDER BY score_final DESC NULLS LAST, return_30d DESC NULLS LAST,
               volatility_7d ASC NULLS LAST, symbol ASC NULLS LAST, trade_date DESC NULLS LAST) AS BIGINT)
            AS rank_position
   FROM scores)"""
 
 
+# Averages are compared after rounding to nine places, which removes
+# summation noise without merging genuinely different averages of prices.
+_FEATURES = _DEDUP = _SNAPSHOT = _SCORED = pipeline()
+_BARS = pipeline()
+
+
 def _pct(col: str) -> str:
     x = f"round(({col} * 100) * 100) / 100"
     return f"(CASE WHEN {x} = 0 AND {col} * 100 < 0 THEN '-0.0' ELSE CAST({x} AS VARCHAR) END)"
 
 
-def _alerts_from(source: str, types: tuple[str, ...]) -> str:
+def alerts_from(source: str, types: tuple[str, ...], keep: str = "") -> str:
     parts = {
         "HIGH_VOLATILITY": f"""
-  SELECT symbol, trade_date, volatility_7d, return_30d, 'HIGH_VOLATILITY' AS alert_type,
+  SELECT {keep}symbol, trade_date, volatility_7d, return_30d, 'HIGH_VOLATILITY' AS alert_type,
          concat('Volatilidade de 7 dias em ', {_pct('volatility_7d')}, '%, com retorno de 30 dias de ',
                 {_pct('return_30d')}, '%') AS alert_description,
          CASE WHEN volatility_7d > 0.10 THEN 'HIGH' WHEN volatility_7d > 0.07 THEN 'MEDIUM' ELSE 'LOW' END AS severity
   FROM {source} WHERE volatility_7d > 0.03""",
         "STRONG_NEGATIVE_RETURN": f"""
-  SELECT symbol, trade_date, volatility_7d, return_30d, 'STRONG_NEGATIVE_RETURN' AS alert_type,
+  SELECT {keep}symbol, trade_date, volatility_7d, return_30d, 'STRONG_NEGATIVE_RETURN' AS alert_type,
          concat('Retorno de 30 dias de ', {_pct('return_30d')}, '%, indicando queda relevante') AS alert_description,
          CASE WHEN return_30d <= -0.20 THEN 'HIGH' ELSE 'MEDIUM' END AS severity
   FROM {source} WHERE return_30d < -0.10""",
         "STRONG_POSITIVE_RETURN": f"""
-  SELECT symbol, trade_date, volatility_7d, return_30d, 'STRONG_POSITIVE_RETURN' AS alert_type,
+  SELECT {keep}symbol, trade_date, volatility_7d, return_30d, 'STRONG_POSITIVE_RETURN' AS alert_type,
          concat('Retorno de 30 dias de ', {_pct('return_30d')}, '%, indicando alta relevante') AS alert_description,
          CASE WHEN return_30d >= 0.20 THEN 'HIGH' ELSE 'MEDIUM' END AS severity
   FROM {source} WHERE return_30d > 0.10""",
@@ -88,9 +93,11 @@ def _alerts_from(source: str, types: tuple[str, ...]) -> str:
     return "\nUNION ALL".join(parts[t] for t in types)
 
 
-_ALL_TYPES = ("HIGH_VOLATILITY", "STRONG_NEGATIVE_RETURN", "STRONG_POSITIVE_RETURN")
+ALL_TYPES = ("HIGH_VOLATILITY", "STRONG_NEGATIVE_RETURN", "STRONG_POSITIVE_RETURN")
 
 PROJECT_BARS_SQL = "WITH" + _BARS + "\nSELECT * FROM bars"
+SILVER_BUILD_SQL = "WITH" + _SNAPSHOT + "\nSELECT * FROM snapshot"
+GOLD_BUILD_SQL = "WITH" + _SCORED + "\nSELECT * FROM ranking"
 DEDUP_BARS_SQL = "WITH" + _DEDUP + "\nSELECT * FROM dedup"
 MARKET_FEATURES_SQL = "WITH" + _FEATURES + "\nSELECT * FROM features"
 RETURN_1D_SQL = "WITH" + _FEATURES + "\nSELECT symbol, trade_date, return_1d FROM features"
@@ -105,17 +112,17 @@ SCORE_FINAL_SQL = "WITH" + _SCORED + "\nSELECT symbol, trade_date, return_30d, v
 ASSET_RANKING_SQL = "WITH" + _SCORED + "\nSELECT * FROM ranking"
 RANK_POSITION_SQL = "WITH" + _SCORED + "\nSELECT symbol, trade_date, score_final, rank_position FROM ranking"
 TOP_K_ASSETS_SQL = "WITH" + _SCORED + "\nSELECT * FROM ranking WHERE rank_position <= 10"
-MARKET_ALERTS_SQL = "WITH" + _SNAPSHOT + "\n" + _alerts_from("snapshot", _ALL_TYPES)
-ALERT_HIGH_VOLATILITY_SQL = "WITH" + _FEATURES + "\n" + _alerts_from("features", ("HIGH_VOLATILITY",))
-ALERT_NEGATIVE_RETURN_SQL = "WITH" + _FEATURES + "\n" + _alerts_from("features", ("STRONG_NEGATIVE_RETURN",))
-ALERT_POSITIVE_RETURN_SQL = "WITH" + _FEATURES + "\n" + _alerts_from("features", ("STRONG_POSITIVE_RETURN",))
+MARKET_ALERTS_SQL = "WITH" + _SNAPSHOT + "\n" + alerts_from("snapshot", ALL_TYPES)
+ALERT_HIGH_VOLATILITY_SQL = "WITH" + _FEATURES + "\n" + alerts_from("features", ("HIGH_VOLATILITY",))
+ALERT_NEGATIVE_RETURN_SQL = "WITH" + _FEATURES + "\n" + alerts_from("features", ("STRONG_NEGATIVE_RETURN",))
+ALERT_POSITIVE_RETURN_SQL = "WITH" + _FEATURES + "\n" + alerts_from("features", ("STRONG_POSITIVE_RETURN",))
 ALERT_SUMMARY_SQL = (
-    "WITH" + _SNAPSHOT + ",\nalerts AS (" + _alerts_from("snapshot", _ALL_TYPES) + ")\n"
+    "WITH" + _SNAPSHOT + ",\nalerts AS (" + alerts_from("snapshot", ALL_TYPES) + ")\n"
     "SELECT alert_type, severity, count(*) AS alert_rows, count(DISTINCT symbol) AS assets "
     "FROM alerts GROUP BY alert_type, severity"
 )
 DOMAIN_VIOLATIONS_SQL = (
-    "WITH" + _SNAPSHOT + ",\nalerts AS (" + _alerts_from("snapshot", _ALL_TYPES) + ")\n"
+    "WITH" + _SNAPSHOT + ",\nalerts AS (" + alerts_from("snapshot", ALL_TYPES) + ")\n"
     "SELECT CAST(count(*) FILTER (WHERE alert_type NOT IN ('HIGH_VOLATILITY','STRONG_NEGATIVE_RETURN','STRONG_POSITIVE_RETURN')) AS BIGINT) AS invalid_alert_types, "
     "CAST(count(*) FILTER (WHERE severity NOT IN ('LOW','MEDIUM','HIGH')) AS BIGINT) AS invalid_severity FROM alerts"
 )

@@ -16,7 +16,7 @@ def _num(c: str) -> str:
     return f"CASE WHEN isfinite({c}) OR isinf({c}) THEN {c} END AS {c}"
 
 
-_LEGACY = f"""legacy AS (
+LEGACY_ROWS = f"""legacy AS (
   SELECT {_PARSED} AS date, {_num('open')}, {_num('high')}, {_num('low')}, {_num('close')}, {_num('adj_close')},
          TRY_CAST(round(CASE WHEN isfinite(volume) OR isinf(volume) THEN volume END) AS BIGINT) AS volume, symbol
   FROM legacy_bars)"""
@@ -26,13 +26,13 @@ SELECT date_text, trade_date, trade_date IS NOT NULL AS valid FROM (
   SELECT DISTINCT date AS date_text, {_PARSED} AS trade_date FROM legacy_bars)"""
 
 FETCH_HISTORY_SQL = f"""
-WITH {_LEGACY}
+WITH {LEGACY_ROWS}
 SELECT * FROM legacy
 WHERE date > DATE '2026-03-13' - INTERVAL 6 MONTH AND date <= DATE '2026-03-13'
   AND symbol IN (SELECT symbol FROM watchlist WHERE symbol IS NOT NULL)"""
 
 SCAN_BRONZE_SQL = f"""
-WITH {_LEGACY}
+WITH {LEGACY_ROWS}
 SELECT date, open, high, low, CASE WHEN isfinite(close) OR isinf(close) THEN close END AS close, adj_close, volume, symbol,
        ingestion_timestamp, ingestion_date FROM price_bars
 UNION ALL

@@ -181,17 +181,17 @@ def maintain_bronze_reports(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # The run dates of one batch: a handful of values.
-        dates = [r[0] for r in batch.select("ingestion_date").distinct().collect() if r[0] is not None]
-        for day in sorted(dates):
-            report = quality.bronze_report(batch.where(F.col("ingestion_date") == F.lit(day)), watchlist)
-            (
-                report.withColumn("ingestion_date", F.lit(day).cast("date"))
-                .coalesce(1)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .option("ignoreNullFields", "false")
-                .partitionBy("ingestion_date")
-                .json(lake.validation("bronze"))
-            )
+        dates = sorted(r[0] for r in batch.select("ingestion_date").distinct().collect() if r[0] is not None)
+        if not dates:
+            return
+        reports = quality.bronze_reports_by_run(batch, watchlist, dates)
+        (
+            reports.coalesce(1)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .option("ignoreNullFields", "false")
+            .partitionBy("ingestion_date")
+            .json(lake.validation("bronze"))
+        )
 
     return _start_append(stream, checkpoint, handle, available_now)
