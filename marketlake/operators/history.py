@@ -81,7 +81,7 @@ def visible_tails(
         "trade_date",
         RUN,
         F.max("_best").over(by_key.rowsBetween(Window.unboundedPreceding, 0)).alias("_asof"),
-        F.coalesce(F.lead(RUN).over(by_key), n_runs + 1).alias("_next"),
+        F.coalesce(F.lead(RUN).over(by_key), F.lit(n_runs + 1)).alias("_next"),
         F.min(RUN).over(by_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_first"),
     )
 

@@ -36,13 +36,19 @@ def with_scores(snapshot: DataFrame) -> DataFrame:
 
 def rank_order() -> list[Column]:
     """Score descending, then return_30d descending, volatility_7d ascending,
-    symbol ascending, trade_date descending; NULLs last; raw values as tie-breakers."""
+    symbol ascending, trade_date descending; NULLs last; raw values as tie-breakers.
+
+    Rows tied on all of these (the same bar stored by several runs) are
+    further ordered by their remaining values so that positions are stable
+    from one run of the query to the next.
+    """
     return [
         F.col("score_final").desc_nulls_last(),
         F.col("return_30d").desc_nulls_last(),
         F.col("volatility_7d").asc_nulls_last(),
         F.col("symbol").asc_nulls_last(),
         F.col("trade_date").desc_nulls_last(),
+        *[F.col(c).asc_nulls_last() for c in ("close", "volume", "return_1d", "sma_7", "sma_30")],
     ]
 
 

@@ -55,12 +55,40 @@ def _close(a, b) -> bool:
     return a == b
 
 
-def assert_same_rows(df, folder: str, sql: str, ordered: bool = False) -> None:
-    """Same columns (names and order) and the same multiset of rows."""
+def _pool_positions(rows: list[tuple], at: int, tied: list[int]) -> list[tuple]:
+    """Let rows that tie on the ``tied`` columns share their positions.
+
+    Positions among rows equal in every ordering column are interchangeable,
+    so each group's positions are reassigned in ascending order of the row.
+    """
+    groups: dict = {}
+    for r in rows:
+        groups.setdefault(_key(tuple(r[i] for i in tied)), []).append(r)
+    out = []
+    for members in groups.values():
+        positions = sorted(r[at] for r in members)
+        members = sorted(members, key=lambda r: _key(r[:at] + r[at + 1:]))
+        for r, p in zip(members, positions):
+            out.append(r[:at] + (p,) + r[at + 1:])
+    return out
+
+
+def assert_same_rows(
+    df, folder: str, sql: str, ordered: bool = False, position: str | None = None, tied_on: list[str] | None = None
+) -> None:
+    """Same columns (names and order) and the same multiset of rows.
+
+    ``position`` names a column whose values may be swapped between rows that
+    agree on the ``tied_on`` columns (default: every other column).
+    """
     names, expected = duck_rows(folder, sql)
     assert df.columns == names, (df.columns, names)
     got = [tuple(_norm(v) for v in r) for r in df.collect()]
     want = [tuple(_norm(v) for v in r) for r in expected]
+    if position is not None:
+        at = names.index(position)
+        tied = [names.index(c) for c in tied_on] if tied_on else [i for i in range(len(names)) if i != at]
+        got, want = _pool_positions(got, at, tied), _pool_positions(want, at, tied)
     assert len(got) == len(want), (len(got), len(want))
     if not ordered:
         got.sort(key=_key)

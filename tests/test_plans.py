@@ -10,6 +10,11 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def formatted(df) -> str:
+    mode = df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    return df._jdf.queryExecution().explainString(mode)
+
+
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
 
@@ -24,7 +29,7 @@ def test_no_python_evaluation(spark, sf001, name):
 
 def test_bronze_scan_reads_only_needed_columns(spark, sf001):
     df = silver_gold.market_features(spark, sf001)
-    verbose = df._jdf.queryExecution().executedPlan().verboseStringWithOperatorId()
+    verbose = formatted(df)
     assert "ReadSchema: struct<date:date,close:double,volume:bigint,symbol:string,ingestion_timestamp:timestamp>" in verbose
 
 
