@@ -325,3 +325,31 @@ def bronze_reports_by_run(bronze: DataFrame, watchlist: DataFrame, run_dates: li
         n_expected.cast("bigint").alias("expected_assets"),
         *BRONZE_REPORT_COLUMNS[4:],
     )
+
+
+# Sanity rules of a daily bar: rule name and the condition that breaks it.
+BAR_RULES = (
+    ("high_below_low", lambda: F.col("high") < F.col("low")),
+    ("close_above_high", lambda: F.col("close") > F.col("high")),
+    ("close_below_low", lambda: F.col("close") < F.col("low")),
+    ("non_positive_price", lambda: (F.col("open") <= 0) | (F.col("high") <= 0) | (F.col("low") <= 0) | (F.col("close") <= 0)),
+    ("zero_volume", lambda: F.col("volume") == 0),
+    ("negative_volume", lambda: F.col("volume") < 0),
+)
+
+
+def bar_anomalies(bronze: DataFrame) -> DataFrame:
+    """One row per bronze row and broken sanity rule, in one scan.
+
+    NULL values never break a rule; NaN prices count as NULL.
+    """
+    prices = ["open", "high", "low", "close"]
+    clean = bronze.select(
+        "symbol", "date", "ingestion_timestamp", "ingestion_date",
+        *[F.when(F.isnan(c), None).otherwise(F.col(c)).alias(c) for c in prices], "volume",
+    )
+    broken = F.array(*[F.when(test(), F.lit(name)) for name, test in BAR_RULES])
+    flagged = clean.select("*", F.explode(broken).alias("rule")).where(F.col("rule").isNotNull())
+    return flagged.select(
+        "symbol", F.col("date").alias("trade_date"), "ingestion_timestamp", "ingestion_date", "rule", *prices, "volume"
+    )

@@ -103,3 +103,7 @@ def restart_stopped_run(spark: SparkSession, folder: str) -> DataFrame:
     return runs.restart_stopped_run(
         inputs.scheduler_runs(spark, folder), inputs.bronze(spark, folder), inputs.watchlist(spark, folder)
     )
+
+
+def bar_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.bar_anomalies(inputs.bronze(spark, folder))

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the bronze metrics, reports and run-log views."""
+"""Independent DuckDB SQL for the bronze metrics, reports and run-log views."""
 
 _CLOSE_NULL = "(close IS NULL OR NOT (isfinite(close) OR isinf(close)))"
 _LATEST = "(SELECT max(ingestion_date) FROM price_bars)"
@@ -117,3 +117,22 @@ SELECT ingestion_date, 'bronze' AS layer,
        rows_ingested, expected_assets, assets_processed, missing_assets, null_symbol, null_trade_date,
        null_close, null_volume, duplicated_trade_records, min_trade_date, max_trade_date
 FROM m"""
+
+_P = "CASE WHEN isfinite({c}) OR isinf({c}) THEN {c} END"
+BAR_ANOMALIES_SQL = """
+WITH b AS (
+  SELECT symbol, date AS trade_date, ingestion_timestamp, ingestion_date,
+         {o} AS open, {h} AS high, {l} AS low, {c} AS close, volume FROM price_bars),
+flags AS (
+  SELECT *, unnest([
+    CASE WHEN high < low THEN 'high_below_low' END,
+    CASE WHEN close > high THEN 'close_above_high' END,
+    CASE WHEN close < low THEN 'close_below_low' END,
+    CASE WHEN open <= 0 OR high <= 0 OR low <= 0 OR close <= 0 THEN 'non_positive_price' END,
+    CASE WHEN volume = 0 THEN 'zero_volume' END,
+    CASE WHEN volume < 0 THEN 'negative_volume' END]) AS rule
+  FROM b)
+SELECT symbol, trade_date, ingestion_timestamp, ingestion_date, rule, open, high, low, close, volume
+FROM flags WHERE rule IS NOT NULL""".format(
+    o=_P.format(c="open"), h=_P.format(c="high"), l=_P.format(c="low"), c=_P.format(c="close")
+)

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the run-history queries.
+"""Independent DuckDB SQL for the run-history queries.
 
 Written the brute-force way: every run date is paired with all bronze rows
 ingested up to it, and the whole silver computation is repeated per run.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for what the lake jobs write and read back."""
+"""Independent DuckDB SQL for what the lake jobs write and read back."""
 
 from marketlake.plans.silver_gold_sql import ALL_TYPES, alerts_from, pipeline
 from marketlake.plans.vendor_export_sql import FETCH_HISTORY_SQL, LEGACY_ROWS

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the silver and gold computations.
+"""Independent DuckDB SQL for the silver and gold computations.
 
 Each constant states, over views named like the input tables, what the
 query of the same name in ``silver_gold`` returns. They are written

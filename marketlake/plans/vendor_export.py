@@ -39,7 +39,7 @@ def normalize_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def required_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """Required bronze columns the normalised vendor export lacks, in contract order."""
+    """Required bronze columns the normalised vendor export lacks, in the required order."""
     normalized = vendor.normalize_columns(inputs.legacy(spark, folder)).columns
     return spark.createDataFrame(vendor.missing_required(normalized), "position int, column_name string")
 

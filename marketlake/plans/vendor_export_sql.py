@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the vendor-export queries."""
+"""Independent DuckDB SQL for the vendor-export queries."""
 
 _T = "regexp_replace(date, '^\\s+|\\s+$', '', 'g')"
 _TIME = "([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"

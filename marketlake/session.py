@@ -49,3 +49,30 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably and return a DataFrame over the saved copy."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def cluster_settings(input_bytes: int, target_partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Spark settings sized for a run over ``input_bytes`` of bronze Parquet.
+
+    Shuffle partitions start at one per ``target_partition_bytes`` of input,
+    capped at 50,000: the first shuffle carries bars already reduced map-side
+    (repeated versions collapse), so it moves well under the input size, and
+    map-output tracking grows with map tasks x reduce partitions. AQE
+    coalesces partitions where the data is smaller still (after bar
+    resolution, per-symbol series) and splits skewed ones; broadcasts stay
+    under an explicit size bound.
+    """
+    partitions = min(50_000, max(200, -(-input_bytes // target_partition_bytes)))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.parquet.filterPushdown": "true",
+        "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    }

@@ -1,4 +1,4 @@
-"""Compare a Spark DataFrame with DuckDB reference SQL over the same tables."""
+"""Compare a Spark DataFrame with independent DuckDB SQL over the same tables."""
 
 from __future__ import annotations
 

@@ -23,6 +23,7 @@ CASES = [
     (bronze_quality, "fetch_error_summary", bq.FETCH_ERROR_SUMMARY_SQL),
     (bronze_quality, "run_coverage", bq.RUN_COVERAGE_SQL),
     (bronze_quality, "restart_stopped_run", bq.RESTART_STOPPED_RUN_SQL),
+    (bronze_quality, "bar_anomalies", bq.BAR_ANOMALIES_SQL),
     (vendor_export, "coerce_dates", vx.COERCE_DATES_SQL),
     (vendor_export, "fetch_history", vx.FETCH_HISTORY_SQL),
     (vendor_export, "scan_bronze", vx.SCAN_BRONZE_SQL),
@@ -31,7 +32,7 @@ CASES = [
 
 @pytest.mark.parametrize("module,name,sql", CASES, ids=[c[1] for c in CASES])
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, tables, module, name, sql):
+def test_matches_duckdb_sql(spark, request, tables, module, name, sql):
     folder = request.getfixturevalue(tables)
     assert_same_rows(getattr(module, name)(spark, folder), folder, sql)
 

@@ -37,7 +37,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("module,name,sql", CASES, ids=[c[1] for c in CASES])
-def test_matches_reference_sql(spark, sf001, module, name, sql):
+def test_matches_duckdb_sql(spark, sf001, module, name, sql):
     position = "rank_position" if name == "ranking_all_runs" else None
     tied_on = ["score_final", "return_30d", "volatility_7d", "symbol", "trade_date"]
     assert_same_rows(getattr(module, name)(spark, sf001), sf001, sql, position=position, tied_on=tied_on)

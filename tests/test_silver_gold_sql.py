@@ -36,7 +36,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, tables, name, sql):
+def test_matches_duckdb_sql(spark, request, tables, name, sql):
     folder = request.getfixturevalue(tables)
     df = getattr(silver_gold, name)(spark, folder)
     assert_same_rows(df, folder, sql)
