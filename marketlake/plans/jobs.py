@@ -113,6 +113,7 @@ def bronze_job(
 
     def body(run: Run) -> DataFrame:
         run.step = "Market data fetching"
+        _quarantine_unparseable(export, watchlist, lake, run.run_date)
         fetched = vendor.fetch_history(export, watchlist, as_of)
         batch = fetched.withColumn("ingestion_timestamp", F.lit(run_ts).cast("timestamp"))
         # The fetch is materialised once so that the write and the report see the same rows.
@@ -131,6 +132,42 @@ def bronze_job(
     return _guarded(Run(spark, lake, "bronze", run_ts), body)
 
 
+def _quarantine_unparseable(export: DataFrame, watchlist: DataFrame, lake: lk.Lake, run_date: dt.date) -> None:
+    """Set aside the requested symbols' rows whose date text cannot be parsed."""
+    _, quarantined = vendor.split_by_date_validity(export)
+    requested = quarantined.join(
+        watchlist.select("symbol").where(F.col("symbol").isNotNull()).distinct(), on="symbol", how="left_semi"
+    )
+    (
+        requested.withColumn("ingestion_date", F.lit(run_date).cast("date"))
+        .write.mode("append").partitionBy("ingestion_date").parquet(f"{lake.root.rstrip('/')}/bronze/quarantine")
+    )
+
+
+def finish_stopped_run(
+    spark: SparkSession,
+    lake: lk.Lake,
+    export: DataFrame,
+    owed: DataFrame,
+    started_at: dt.datetime,
+    logical_date: dt.date,
+) -> DataFrame:
+    """Fetch the symbols a stopped run still owes and append them as that run.
+
+    The rows carry the stopped run's own start time as ingestion_timestamp and
+    land in its date partition, so the finished run looks as if it had never
+    stopped. ``owed`` has a ``symbol`` column (see restart_stopped_run).
+    Returns the rows appended.
+    """
+    fetched = vendor.fetch_history(export, owed, logical_date)
+    batch = fetched.withColumn("ingestion_timestamp", F.lit(started_at).cast("timestamp"))
+    run_date = lk.utc_date(started_at)
+    lk.append_partition(batch, lake.bronze, BRONZE, run_date)
+    return lk.read_bronze_lake(spark, lake).where(
+        (F.col("ingestion_date") == F.lit(run_date)) & (F.col("ingestion_timestamp") == F.lit(started_at))
+    )
+
+
 def silver_job(
     spark: SparkSession,
     lake: lk.Lake,

@@ -57,14 +57,48 @@ def write_updates(updates: DataFrame, log_path: str, batch_id: int) -> None:
     updates.hint("rebalance").write.mode("overwrite").parquet(f"{log_path}/{EPOCH}={batch_id}")
 
 
+BASE = "upto_batch"
+
+
+def _bases(spark: SparkSession, log_path: str) -> list[int]:
+    """Committed compactions of the log: batch ids they cover, ascending."""
+    out = []
+    for name in fs.child_dirs(spark, f"{log_path}_compacted"):
+        if name.startswith(f"{BASE}=") and fs.exists(spark, f"{log_path}_compacted/{name}/_SUCCESS"):
+            out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
 def read_bars(spark: SparkSession, log_path: str, before_batch: int | None = None) -> DataFrame:
-    """The maintained bar table: the update log resolved to each key's best row."""
+    """The maintained bar table: the update log resolved to each key's best row.
+
+    Reads the newest compaction that covers only batches before
+    ``before_batch`` (if any), plus the batches logged after it.
+    """
     if not fs.exists(spark, log_path):
         return spark.createDataFrame([], BARS)
+    usable = [b for b in _bases(spark, log_path) if before_batch is None or b < before_batch]
     log = spark.read.schema(_with_epoch(BARS)).parquet(log_path)
     if before_batch is not None:
         log = log.where(F.col(EPOCH) < before_batch)
-    return dedup_bars(log.drop(EPOCH))
+    if usable:
+        base = spark.read.schema(BARS).parquet(f"{log_path}_compacted/{BASE}={usable[-1]}")
+        log = base.unionByName(log.where(F.col(EPOCH) > usable[-1]).drop(EPOCH))
+    else:
+        log = log.drop(EPOCH)
+    return dedup_bars(log)
+
+
+def compact(spark: SparkSession, log_path: str, upto_batch: int) -> None:
+    """Write the table as of ``upto_batch`` as a committed base for later reads."""
+    table = read_bars(spark, log_path, before_batch=upto_batch + 1)
+    table.hint("rebalance").write.mode("overwrite").parquet(f"{log_path}_compacted/{BASE}={upto_batch}")
+
+
+def write_and_compact(updates: DataFrame, log_path: str, batch_id: int, compact_every: int) -> None:
+    write_updates(updates, log_path, batch_id)
+    if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+        compact(updates.sparkSession, log_path, batch_id)
 
 
 def _start(updates: DataFrame, checkpoint: str, handler, available_now: bool) -> StreamingQuery:
@@ -74,17 +108,31 @@ def _start(updates: DataFrame, checkpoint: str, handler, available_now: bool) ->
     return writer.start()
 
 
-def maintain_bars(stream: DataFrame, log_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep the deduplicated bar table current as bronze rows stream in."""
+COMPACT_EVERY = 20
+
+
+def maintain_bars(
+    stream: DataFrame, log_path: str, checkpoint: str, available_now: bool = True, compact_every: int = COMPACT_EVERY
+) -> StreamingQuery:
+    """Keep the deduplicated bar table current as bronze rows stream in.
+
+    Every ``compact_every`` batches the log is compacted into a base, so
+    readers scan one base plus the recent batches.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_updates(batch, log_path, batch_id)
+        write_and_compact(batch, log_path, batch_id, compact_every)
 
     return _start(best_bar_updates(stream), checkpoint, handle, available_now)
 
 
 def maintain_snapshot(
-    stream: DataFrame, log_path: str, snapshot_path: str, checkpoint: str, available_now: bool = True
+    stream: DataFrame,
+    log_path: str,
+    snapshot_path: str,
+    checkpoint: str,
+    available_now: bool = True,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Keep each symbol's latest feature row current.
 
@@ -96,7 +144,7 @@ def maintain_snapshot(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        write_updates(batch, log_path, batch_id)
+        write_and_compact(batch, log_path, batch_id, compact_every)
         touched = batch.select("symbol").distinct()
         bars = read_bars(spark, log_path)
         series = bars.join(touched, on=bars["symbol"].eqNullSafe(touched["symbol"]), how="left_semi")
@@ -116,7 +164,12 @@ def read_snapshot(spark: SparkSession, snapshot_path: str) -> DataFrame:
 
 
 def maintain_alerts(
-    stream: DataFrame, log_path: str, alerts_path: str, checkpoint: str, available_now: bool = True
+    stream: DataFrame,
+    log_path: str,
+    alerts_path: str,
+    checkpoint: str,
+    available_now: bool = True,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """After each arriving run D, raise the alert rules on the snapshot as of D.
 
@@ -142,7 +195,7 @@ def maintain_alerts(
             .partitionBy("run_date")
             .parquet(alerts_path)
         )
-        write_updates(best_bar_updates_batch(batch), log_path, batch_id)
+        write_and_compact(best_bar_updates_batch(batch), log_path, batch_id, compact_every)
 
     return _start_append(stream, checkpoint, handle, available_now)
 

@@ -156,3 +156,23 @@ def test_gold_report_flags(spark):
     assert report["duplicated_alerts"] == 1 and report["invalid_alert_types"] == 1 and report["invalid_severity"] == 1
     assert report["assets_with_alert"] == 2 and report["status"] == "WARNING"
     assert al.ALERT_TYPES == ("HIGH_VOLATILITY", "STRONG_NEGATIVE_RETURN", "STRONG_POSITIVE_RETURN")
+
+
+def test_finish_stopped_run_stamps_original_start(spark, odd, scratch):
+    lake = lk.Lake(scratch)
+    export, watch = inputs.legacy(spark, odd), inputs.watchlist(spark, odd)
+    started = dt.datetime(2026, 3, 13, 23, 0, 49)
+    owed = watch.select("symbol").where(F.col("symbol").isNotNull()).distinct().limit(3)
+    stored = jobs.finish_stopped_run(spark, lake, export, owed, started, AS_OF)
+    assert stored.count() > 0
+    assert {r[0] for r in stored.select("ingestion_timestamp").distinct().collect()} == {started}
+    assert stored.select("symbol").distinct().join(owed, "symbol", "left_anti").count() == 0
+
+
+def test_bronze_job_sets_aside_unparseable_dates(spark, odd, scratch):
+    lake = lk.Lake(scratch)
+    export, watch = inputs.legacy(spark, odd), inputs.watchlist(spark, odd)
+    jobs.bronze_job(spark, lake, export, watch, AS_OF, RUN_TS)
+    quarantined = spark.read.parquet(f"{scratch}/bronze/quarantine")
+    assert quarantined.count() > 0
+    assert quarantined.where(F.col("reason") != "unparseable date").count() == 0

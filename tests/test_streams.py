@@ -69,14 +69,14 @@ def test_stream_dedup_matches_batch_and_restarts(spark, odd, table, tmp_path):
     order = [(i * 104729) % n for i in range(n)]
     _stage(table, folder, [order[: n // 4], order[n // 4: n // 2]])
     log, cp = str(tmp_path / "bars"), str(tmp_path / "cp")
-    ss.maintain_bars(sb.read_bronze_stream(spark, _pattern(folder), 1), log, cp).awaitTermination()
+    ss.maintain_bars(sb.read_bronze_stream(spark, _pattern(folder), 1), log, cp, compact_every=1).awaitTermination()
     # More files arrive; the query restarts from its checkpoint.
     os.makedirs(folder, exist_ok=True)
     for i, idx in enumerate([order[n // 2: (3 * n) // 4], order[(3 * n) // 4:]], start=2):
         path = f"{folder}/price_bars_{i:03d}.parquet"
         pq.write_table(table.take(idx), path)
         os.utime(path, (1_700_000_100 + i, 1_700_000_100 + i))
-    ss.maintain_bars(sb.read_bronze_stream(spark, _pattern(folder), 1), log, cp).awaitTermination()
+    ss.maintain_bars(sb.read_bronze_stream(spark, _pattern(folder), 1), log, cp, compact_every=1).awaitTermination()
     assert bag(ss.read_bars(spark, log)) == bag(resolve_bars(inputs.bronze(spark, odd)))
 
 
@@ -91,7 +91,7 @@ def test_stream_snapshot_matches_batch(spark, odd, shuffled_source, tmp_path):
 def test_stream_alerts_per_run(spark, odd, runs_source, tmp_path):
     root = str(tmp_path)
     stream = sb.read_bronze_stream(spark, _pattern(runs_source), max_files_per_trigger=3)
-    ss.maintain_alerts(stream, f"{root}/bars", f"{root}/alerts", f"{root}/cp").awaitTermination()
+    ss.maintain_alerts(stream, f"{root}/bars", f"{root}/alerts", f"{root}/cp", compact_every=2).awaitTermination()
     expected = al.raise_alerts(history.snapshot_history(inputs.bronze(spark, odd)), keep=["run_date"])
     assert bag(ss.read_alerts(spark, f"{root}/alerts")) == bag(expected)
 
