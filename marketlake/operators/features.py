@@ -45,7 +45,9 @@ def market_features(bars: DataFrame, by: list[str] | None = None) -> DataFrame:
     w = series_window(by)
     with_returns = bars.select(
         *by,
-        *[c for c in ["trade_date", "close", "volume"]],
+        "trade_date",
+        "close",
+        "volume",
         _simple_return(w, RETURN_SHORT).alias("return_1d"),
         _simple_return(w, RETURN_LONG).alias("return_30d"),
         F.avg("close").over(w.rowsBetween(-(SMA_SHORT - 1), 0)).alias("sma_7"),

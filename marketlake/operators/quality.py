@@ -79,8 +79,16 @@ def range_violations(ranking: DataFrame) -> DataFrame:
 
 
 def snapshot_count(features: DataFrame) -> DataFrame:
-    """Distinct symbol values, with and without the NULL group."""
-    return features.agg(*_symbol_counts("snapshot_rows", "assets_processed"))
+    """Distinct symbol values, with and without the NULL group.
+
+    The distinct symbols are found by a grouping (reduced map-side); counting
+    its rows, and its non-NULL rows, gives both numbers.
+    """
+    symbols = features.select("symbol").distinct()
+    return symbols.agg(
+        F.count(F.lit(1)).cast("bigint").alias("snapshot_rows"),
+        F.count("symbol").cast("bigint").alias("assets_processed"),
+    )
 
 
 def _symbol_counts(with_null: str, without_null: str) -> list[Column]:

@@ -9,24 +9,37 @@ from marketlake.sources.tables import expected_symbols
 
 
 def partition_inventory(bronze: DataFrame) -> DataFrame:
-    """Per ingestion_date: rows, distinct symbols, rows without a run time, trading-day span."""
-    return bronze.groupBy("ingestion_date").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("symbol").alias("symbols"),
-        F.sum(F.col("ingestion_timestamp").isNull().cast("bigint")).alias("null_timestamp_rows"),
-        F.min("date").alias("min_trade_date"),
-        F.max("date").alias("max_trade_date"),
+    """Per ingestion_date: rows, distinct symbols, rows without a run time, trading-day span.
+
+    Two plain aggregations instead of a distinct count next to other
+    aggregates (which would copy every row once per aggregate group): first
+    per (ingestion_date, symbol), reduced map-side, then per ingestion_date.
+    """
+    per_symbol = bronze.groupBy("ingestion_date", "symbol").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.sum(F.col("ingestion_timestamp").isNull().cast("bigint")).alias("_null_ts"),
+        F.min("date").alias("_min"),
+        F.max("date").alias("_max"),
+    )
+    return per_symbol.groupBy("ingestion_date").agg(
+        F.sum("_rows").cast("bigint").alias("rows"),
+        F.count("symbol").cast("bigint").alias("symbols"),
+        F.sum("_null_ts").cast("bigint").alias("null_timestamp_rows"),
+        F.min("_min").alias("min_trade_date"),
+        F.max("_max").alias("max_trade_date"),
     )
 
 
 def bar_revisions(bronze: DataFrame) -> DataFrame:
     """Bars whose non-NULL close took two or more distinct values across fetches."""
     keyed = bronze.where(F.col("symbol").isNotNull() & F.col("date").isNotNull())
+    # Per bar, the sets of its closes and run times hold at most one entry per
+    # run that fetched it; they merge map-side, with no row copies per distinct count.
     per_bar = keyed.groupBy("symbol", F.col("date").alias("trade_date")).agg(
-        F.count_distinct("close").alias("versions"),
+        F.size(F.collect_set("close")).cast("bigint").alias("versions"),
         F.min("close").alias("min_close"),
         F.max("close").alias("max_close"),
-        F.count_distinct("ingestion_timestamp").alias("runs"),
+        F.size(F.collect_set("ingestion_timestamp")).cast("bigint").alias("runs"),
     )
     return per_bar.where(F.col("versions") >= 2)
 

@@ -100,6 +100,8 @@ def run_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def restart_stopped_run(spark: SparkSession, folder: str) -> DataFrame:
+    """What each stopped run still owes; ``jobs.finish_stopped_run`` fetches it
+    and appends it under the stopped run's own start time."""
     return runs.restart_stopped_run(
         inputs.scheduler_runs(spark, folder), inputs.bronze(spark, folder), inputs.watchlist(spark, folder)
     )

@@ -68,6 +68,12 @@ class Run:
         lk.write_report(failure, self.lake, self.layer, self.run_date)
 
 
+FAILURE_REPORT_SCHEMA = (
+    "pipeline string, layer string, execution_timestamp string, current_step string, "
+    "pipeline_status string, status string, error string"
+)
+
+
 def failure_report(
     spark: SparkSession,
     layer: str,
@@ -79,11 +85,7 @@ def failure_report(
     """The short report of a failed layer run, naming the step that failed."""
     message = error if isinstance(error, str) else f"{type(error).__name__}: {error}"
     row = (pipeline, layer, run_ts.isoformat(), step, "FAILED", "FAILED", message[:2000])
-    return spark.createDataFrame(
-        [row],
-        "pipeline string, layer string, execution_timestamp string, current_step string, "
-        "pipeline_status string, status string, error string",
-    )
+    return spark.createDataFrame([row], FAILURE_REPORT_SCHEMA)
 
 
 def _guarded(run: Run, body: Callable[[Run], DataFrame]) -> DataFrame:

@@ -14,6 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlake.operators import alerts as al
 from marketlake.operators import features, quality, ranking
@@ -164,6 +165,6 @@ def failure_report(spark: SparkSession, folder: str) -> DataFrame:
             jobs.bronze_job(spark, lake, export, watchlist, run["logical_date"], run["started_at"])
         except NoDataFetched:
             pass
-    schema = jobs.failure_report(spark, "bronze", "", dt.datetime.now(), "").schema
+    schema = T.StructType.fromDDL(jobs.FAILURE_REPORT_SCHEMA)
     reports = lk.read_reports(spark, lake, "bronze", schema)
     return reports.where(F.col("pipeline_status") == "FAILED")
