@@ -102,21 +102,28 @@ def _guarded(run: Run, body: Callable[[Run], DataFrame]) -> DataFrame:
 def bronze_job(
     spark: SparkSession,
     lake: lk.Lake,
-    export: DataFrame,
+    export: DataFrame | None,
     watchlist: DataFrame,
     as_of: dt.date,
     run_ts: dt.datetime,
+    fetch: Callable[[DataFrame, dt.date], DataFrame] | None = None,
 ) -> DataFrame:
     """Fetch six months up to ``as_of`` for the watchlist, stamp, append, report.
 
-    Returns the batch as appended. Raises ``NoDataFetched`` (after writing a
-    failure report) when no symbol returned data; nothing is written then.
+    Bars come from the vendor ``export``, or from ``fetch(watchlist, as_of)``
+    when given (for example ``provider.fetch_from_provider`` bound to a quote
+    provider, with its error rows split off). Returns the batch as appended.
+    Raises ``NoDataFetched`` (after writing a failure report) when no symbol
+    returned data; nothing is written then.
     """
 
     def body(run: Run) -> DataFrame:
         run.step = "Market data fetching"
-        _quarantine_unparseable(export, watchlist, lake, run.run_date)
-        fetched = vendor.fetch_history(export, watchlist, as_of)
+        if fetch is not None:
+            fetched = fetch(watchlist, as_of)
+        else:
+            _quarantine_unparseable(export, watchlist, lake, run.run_date)
+            fetched = vendor.fetch_history(export, watchlist, as_of)
         batch = fetched.withColumn("ingestion_timestamp", F.lit(run_ts).cast("timestamp"))
         # The fetch is materialised once so that the write and the report see the same rows.
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)

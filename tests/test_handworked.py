@@ -1,4 +1,7 @@
-"""Small hand-worked inputs with known answers: resolution, features, ranking, alerts."""
+"""Small hand-worked inputs with known answers: resolution, features, ranking, alerts.
+
+All symbols, prices and volumes here are made up for the tests.
+"""
 
 import datetime as dt
 

@@ -1,4 +1,7 @@
-"""Layer jobs: data written, reports, failure reports, catalog refresh, round trips."""
+"""Layer jobs: data written, reports, failure reports, catalog refresh, round trips.
+
+Bars built inline in these tests are made up; the rest come from the test tables.
+"""
 
 import datetime as dt
 import glob
@@ -176,3 +179,42 @@ def test_bronze_job_sets_aside_unparseable_dates(spark, odd, scratch):
     quarantined = spark.read.parquet(f"{scratch}/bronze/quarantine")
     assert quarantined.count() > 0
     assert quarantined.where(F.col("reason") != "unparseable date").count() == 0
+
+
+def _made_up_provider(symbol, start, end):
+    """A stand-in quote provider: invented bars, one failing and one empty symbol."""
+    import pandas as pd
+
+    if symbol == "FAIL":
+        raise ConnectionError("provider unavailable")
+    if symbol == "EMPTY":
+        return pd.DataFrame()
+    days = pd.date_range(end - dt.timedelta(days=9), end, freq="D", name="Date")
+    columns = pd.MultiIndex.from_product([["Open", "High", "Low", "Close", " Adj Close ", "Volume"], [symbol]])
+    values = [[10.0, 11.0, 9.0, 10.5, 10.4, 1000.0] for _ in days]
+    frame = pd.DataFrame(values, index=days, columns=columns)
+    frame.iloc[0, 3] = float("nan")
+    return frame
+
+
+def test_provider_fetch_skips_failures_and_normalises(spark, scratch):
+    from marketlake.sources import provider
+
+    symbols = spark.createDataFrame([("AAA",), ("BBB",), ("FAIL",), ("EMPTY",), (None,)], "symbol string")
+    bars, errors = provider.split_fetch(provider.fetch_from_provider(symbols, _made_up_provider, AS_OF, tasks=3))
+    assert bars.count() == 20
+    assert sorted(r.symbol for r in errors.collect()) == ["EMPTY", "FAIL"]
+    assert bars.where(F.col("close").isNull()).count() == 2
+    assert set(bars.columns) == set(BRONZE.fieldNames()) - {"ingestion_timestamp"}
+    assert {r[0] for r in bars.select("adj_close").distinct().collect()} == {10.4}
+
+    lake = lk.Lake(scratch)
+
+    def fetch(watch, as_of):
+        return provider.split_fetch(provider.fetch_from_provider(watch, _made_up_provider, as_of))[0]
+
+    stored = jobs.bronze_job(spark, lake, None, symbols, AS_OF, RUN_TS, fetch=fetch)
+    assert stored.count() == 20
+    failing = spark.createDataFrame([("FAIL",), ("EMPTY",)], "symbol string")
+    with pytest.raises(vendor.NoDataFetched):
+        jobs.bronze_job(spark, lake, None, failing, AS_OF, RUN_TS, fetch=fetch)
