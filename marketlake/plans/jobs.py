@@ -26,6 +26,7 @@ from marketlake.operators import features as feat
 from marketlake.operators import quality, ranking
 from marketlake.operators.bars import resolve_bars
 from marketlake.schemas import ALERTS, BRONZE, FEATURES, RANKING
+from marketlake.session import cut_lineage
 from marketlake.sources import catalog, lake as lk, vendor
 
 log = logging.getLogger(__name__)
@@ -245,6 +246,9 @@ def gold_job(
             source = lk.read_silver_lake(spark, lake).drop("ingestion_date")
         else:
             source = stored_snapshot(spark, lake)
+        # Ranking and alerts both read the snapshot (one row per symbol and
+        # run): materialise it once instead of re-deriving it for each.
+        source = cut_lineage(source)
         run.step = "Asset Ranking creation"
         ranked = ranking.asset_ranking(source)
         run.step = "Market Alerts creation"
