@@ -73,7 +73,8 @@ def visible_tails(
         F.col("ingestion_timestamp"),
         F.col("ingestion_date"),
     )
-    per_run = _join_runs(keyed, runs, n_runs, "ingestion_date").groupBy("symbol", "trade_date", RUN).agg(F.max(preference()).alias("_best"))
+    with_runs = _join_runs(keyed, runs, n_runs, "ingestion_date")
+    per_run = with_runs.groupBy("symbol", "trade_date", RUN).agg(F.max(preference()).alias("_best"))
 
     by_key = Window.partitionBy("symbol", "trade_date").orderBy(RUN)
     versions = per_run.select(
