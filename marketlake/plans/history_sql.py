@@ -4,7 +4,7 @@ Written the brute-force way: every run date is paired with all bronze rows
 ingested up to it, and the whole silver computation is repeated per run.
 """
 
-from marketlake.plans.silver_gold_sql import ALL_TYPES, alerts_from, pipeline
+from marketlake.plans.silver_gold_sql import ALL_TYPES, alerts_from, gold_report_sql, pipeline
 
 _AS_OF = """as_of AS (
   SELECT r.run_date, p.* FROM (SELECT DISTINCT ingestion_date AS run_date FROM price_bars
@@ -27,3 +27,14 @@ FROM scores"""
 ALERTS_ALL_RUNS_SQL = _HISTORY + "\n" + alerts_from("snapshot", ALL_TYPES)
 
 STREAM_MARKET_ALERTS_SQL = _HISTORY + "\n" + alerts_from("snapshot", ALL_TYPES, keep="run_date, ")
+
+GOLD_REPORT_ALL_RUNS_SQL = (
+    _HISTORY
+    + """,
+ranking_all AS ("""
+    + RANKING_ALL_RUNS_SQL[len(_HISTORY):]
+    + "),\nalerts_all AS ("
+    + alerts_from("snapshot", ALL_TYPES)
+    + "),"
+    + gold_report_sql("ranking_all", "alerts_all")
+)

@@ -148,3 +148,69 @@ SELECT m.market, r.symbol, r.rank_position,
        CAST(row_number() OVER (PARTITION BY m.market ORDER BY r.rank_position) AS BIGINT) AS market_rank
 FROM ranking r LEFT JOIN markets m ON r.symbol = m.symbol"""
 )
+
+SILVER_REPORT_SQL = "WITH" + pipeline() + """,
+bronze_symbols AS (SELECT DISTINCT symbol FROM price_bars),
+feature_symbols AS (SELECT DISTINCT symbol FROM features),
+missing AS (SELECT symbol FROM bronze_symbols EXCEPT SELECT symbol FROM feature_symbols),
+m AS (
+  SELECT count(*) AS rows_processed,
+         (SELECT count(DISTINCT symbol) FROM price_bars) AS expected_assets,
+         count(DISTINCT symbol) AS assets_processed,
+         (SELECT coalesce(list_sort(list(symbol)), []) FROM missing WHERE symbol IS NOT NULL) AS missing_assets,
+         count(*) FILTER (WHERE symbol IS NULL) AS null_symbol,
+         count(*) FILTER (WHERE trade_date IS NULL) AS null_trade_date,
+         count(*) FILTER (WHERE close IS NULL) AS null_close,
+         count(*) FILTER (WHERE volume IS NULL) AS null_volume,
+         (SELECT count(*) FROM (SELECT 1 FROM features GROUP BY symbol, trade_date HAVING count(*) > 1))
+           AS duplicated_trade_records,
+         (SELECT count(*) FROM feature_symbols) AS snapshot_rows,
+         min(trade_date) AS min_trade_date, max(trade_date) AS max_trade_date
+  FROM features)
+SELECT 'silver' AS layer,
+       CASE WHEN len(missing_assets) > 0 OR null_symbol > 0 OR null_trade_date > 0 OR null_close > 0
+                 OR null_volume > 0 OR duplicated_trade_records > 0 OR snapshot_rows <> assets_processed
+            THEN 'WARNING' ELSE 'SUCCESS' END AS status,
+       *
+FROM m"""
+
+def gold_report_sql(ranking: str, alerts: str) -> str:
+    """The gold report's final CTEs and SELECT over two named relations."""
+    return f"""
+r AS (
+  SELECT count(*) AS ranking_rows, count(DISTINCT symbol) AS ranking_assets,
+         count(*) FILTER (WHERE symbol IS NULL) AS null_ranking_symbol,
+         count(*) FILTER (WHERE trade_date IS NULL) AS null_ranking_trade_date,
+         count(*) FILTER (WHERE score_final IS NULL) AS null_ranking_score,
+         count(*) FILTER (WHERE rank_position IS NULL) AS null_ranking_position,
+         (SELECT count(*) FROM (SELECT 1 FROM {ranking} GROUP BY rank_position HAVING count(*) > 1)) AS duplicated_ranks,
+         count(*) FILTER (WHERE rank_position < 1) AS invalid_rank_positions,
+         min(trade_date) AS min_trade_date, max(trade_date) AS max_trade_date
+  FROM {ranking}),
+a AS (
+  SELECT count(*) AS alert_rows, (SELECT count(*) FROM (SELECT DISTINCT symbol FROM {alerts})) AS assets_with_alert,
+         count(*) FILTER (WHERE symbol IS NULL) AS null_alert_symbol,
+         count(*) FILTER (WHERE trade_date IS NULL) AS null_alert_trade_date,
+         count(*) FILTER (WHERE alert_type IS NULL) AS null_alert_type,
+         count(*) FILTER (WHERE severity IS NULL) AS null_alert_severity,
+         count(*) FILTER (WHERE alert_type NOT IN ('HIGH_VOLATILITY', 'STRONG_NEGATIVE_RETURN', 'STRONG_POSITIVE_RETURN'))
+           AS invalid_alert_types,
+         count(*) FILTER (WHERE severity NOT IN ('LOW', 'MEDIUM', 'HIGH')) AS invalid_severity,
+         (SELECT count(*) FROM (SELECT 1 FROM {alerts} GROUP BY symbol, trade_date, alert_type HAVING count(*) > 1))
+           AS duplicated_alerts
+  FROM {alerts})
+SELECT 'gold' AS layer,
+       CASE WHEN null_ranking_symbol + null_ranking_trade_date + null_ranking_score + null_ranking_position
+                 + duplicated_ranks + invalid_rank_positions + null_alert_symbol + null_alert_trade_date
+                 + null_alert_type + null_alert_severity + invalid_alert_types + invalid_severity
+                 + duplicated_alerts > 0 THEN 'WARNING' ELSE 'SUCCESS' END AS status,
+       ranking_rows, ranking_assets, alert_rows, assets_with_alert, null_ranking_symbol, null_ranking_trade_date,
+       null_ranking_score, null_ranking_position, duplicated_ranks, invalid_rank_positions, null_alert_symbol,
+       null_alert_trade_date, null_alert_type, null_alert_severity, invalid_alert_types, invalid_severity,
+       duplicated_alerts, min_trade_date, max_trade_date
+FROM r, a"""
+
+
+GOLD_REPORT_SQL = (
+    "WITH" + pipeline() + ",\nalerts AS (" + alerts_from("snapshot", ALL_TYPES) + ")," + gold_report_sql("ranking", "alerts")
+)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from marketlake.plans import bronze_quality, vendor_export
+from marketlake.plans import bronze_quality, silver_gold_sql, vendor_export
 from marketlake.plans import bronze_quality_sql as bq
 from marketlake.plans import vendor_export_sql as vx
 from tests.sqlcheck import assert_same_rows
@@ -24,6 +24,8 @@ CASES = [
     (bronze_quality, "run_coverage", bq.RUN_COVERAGE_SQL),
     (bronze_quality, "restart_stopped_run", bq.RESTART_STOPPED_RUN_SQL),
     (bronze_quality, "bar_anomalies", bq.BAR_ANOMALIES_SQL),
+    (bronze_quality, "silver_report", silver_gold_sql.SILVER_REPORT_SQL),
+    (bronze_quality, "gold_report", silver_gold_sql.GOLD_REPORT_SQL),
     (vendor_export, "coerce_dates", vx.COERCE_DATES_SQL),
     (vendor_export, "fetch_history", vx.FETCH_HISTORY_SQL),
     (vendor_export, "scan_bronze", vx.SCAN_BRONZE_SQL),
