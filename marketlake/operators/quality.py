@@ -197,14 +197,23 @@ SILVER_REPORT_COLUMNS = [
 ]
 
 
-def silver_report(bronze: DataFrame, features: DataFrame) -> DataFrame:
+SILVER_METRIC_COLUMNS = ["symbol", "trade_date", "close", "volume"]
+
+
+def silver_report(bronze: DataFrame, features: DataFrame, required: list[str] | None = None) -> DataFrame:
     """Quality of the feature history against all of bronze; one row.
 
     ``missing_assets`` compares symbol values with NULL equal to NULL, so a
     NULL symbol never counts as missing. WARNING also when the snapshot would
     have a row more than there are named assets (a NULL symbol group).
+
+    Every metric reads only symbol, trade_date, close and volume, which the
+    feature history shares row for row with the resolved bars. A caller
+    holding the resolved bars can pass them with
+    ``required=SILVER_METRIC_COLUMNS`` and skip computing the features.
     """
-    if [c for c in names(FEATURES) if c not in features.columns]:
+    required = names(FEATURES) if required is None else required
+    if [c for c in required if c not in features.columns]:
         return _failed_report("silver", SILVER_REPORT_COLUMNS, _TYPES, features.sparkSession)
     profile = _key_profile(features, "symbol", "trade_date", {"_nc": "close", "_nv": "volume"})
     counts = profile.agg(

@@ -68,12 +68,12 @@ def bronze_report(spark: SparkSession, folder: str, run_date: dt.date | None = N
 
 def silver_report(spark: SparkSession, folder: str) -> DataFrame:
     bronze = inputs.bronze(spark, folder)
-    return quality.silver_report(bronze, features.market_features(resolve_bars(bronze)))
+    return quality.silver_report(bronze, resolve_bars(bronze), required=quality.SILVER_METRIC_COLUMNS)
 
 
 def gold_report(spark: SparkSession, folder: str) -> DataFrame:
     # Ranking and alerts both derive from the snapshot: compute it once.
-    snapshot = cut_lineage(features.latest_snapshot(features.market_features(resolve_bars(inputs.bronze(spark, folder)))))
+    snapshot = cut_lineage(features.snapshot_from_bars(resolve_bars(inputs.bronze(spark, folder))))
     return quality.gold_report(ranking.asset_ranking(snapshot), al.raise_alerts(snapshot))
 
 

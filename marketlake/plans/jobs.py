@@ -186,24 +186,29 @@ def silver_job(
 ) -> DataFrame:
     """Deduplicate all of bronze, compute features, append each symbol's latest row, report.
 
-    ``bronze`` defaults to the lake's bronze dataset. Returns the snapshot as
-    stored for this run.
+    The stored snapshot needs the features of each symbol's latest row only,
+    which depend on its 31 newest bars; those are selected per symbol (a
+    top-k that Spark also applies before the shuffle) and the features are
+    computed on them. The report reads the resolved bars, which carry every
+    column it checks. ``bronze`` defaults to the lake's bronze dataset.
+    Returns the snapshot as stored for this run.
     """
 
     def body(run: Run) -> DataFrame:
         run.step = "Bronze data loading"
         source = bronze if bronze is not None else lk.read_bronze_lake(spark, lake)
         run.step = "Bronze data deduplication"
-        bars = resolve_bars(source)
-        run.step = "Market_features creation"
-        # Both the snapshot and the report read the feature history.
-        features = feat.market_features(bars).persist(StorageLevel.MEMORY_AND_DISK)
+        # Both the snapshot and the report read the resolved bars.
+        bars = resolve_bars(source).persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            run.step = "Market_features creation"
+            # Only each series' newest rows feed the snapshot's features.
+            snapshot = feat.snapshot_from_bars(bars)
             run.step = "Silver data exportation"
-            lk.append_partition(feat.latest_snapshot(features), lake.silver, FEATURES, run.run_date)
-            run.write_report(quality.silver_report(source, features))
+            lk.append_partition(snapshot, lake.silver, FEATURES, run.run_date)
+            run.write_report(quality.silver_report(source, bars, required=quality.SILVER_METRIC_COLUMNS))
         finally:
-            features.unpersist()
+            bars.unpersist()
         return stored_snapshot(spark, lake, run.run_date)
 
     return _guarded(Run(spark, lake, "silver", run_ts), body)

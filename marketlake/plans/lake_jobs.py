@@ -41,7 +41,7 @@ def _latest_ingestion_date(bronze: DataFrame) -> dt.date:
 
 
 def _snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return features.latest_snapshot(features.market_features(resolve_bars(inputs.bronze(spark, folder))))
+    return features.snapshot_from_bars(resolve_bars(inputs.bronze(spark, folder)))
 
 
 def write_bronze(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,7 +56,7 @@ def write_silver(spark: SparkSession, folder: str, run_date: dt.date | None = No
     bronze = inputs.bronze(spark, folder)
     run_date = run_date or _latest_ingestion_date(bronze)
     lake = _new_lake(spark, "write-silver")
-    lk.append_partition(features.latest_snapshot(features.market_features(resolve_bars(bronze))), lake.silver, FEATURES, run_date)
+    lk.append_partition(features.snapshot_from_bars(resolve_bars(bronze)), lake.silver, FEATURES, run_date)
     return lk.read_silver_lake(spark, lake)
 
 
@@ -64,7 +64,7 @@ def write_gold(spark: SparkSession, folder: str, run_date: dt.date | None = None
     """Ranking and alerts appended under ``run_date``; the ranking read back."""
     bronze = inputs.bronze(spark, folder)
     run_date = run_date or _latest_ingestion_date(bronze)
-    snapshot = features.latest_snapshot(features.market_features(resolve_bars(bronze)))
+    snapshot = features.snapshot_from_bars(resolve_bars(bronze))
     lake = _new_lake(spark, "write-gold")
     lk.append_partition(ranking.asset_ranking(snapshot), lake.ranking, RANKING, run_date)
     lk.append_partition(al.raise_alerts(snapshot), lake.alerts, ALERTS, run_date)

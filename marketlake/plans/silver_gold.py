@@ -51,7 +51,8 @@ def volatility_7d(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return features.latest_snapshot(market_features(spark, folder))
+    """Each symbol's latest feature row, from the 31 newest resolved bars per symbol."""
+    return features.snapshot_from_bars(dedup_bars(spark, folder))
 
 
 def sort_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,7 +128,8 @@ def range_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshot_count(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.snapshot_count(market_features(spark, folder))
+    # The feature history has exactly the symbols of the resolved bars.
+    return quality.snapshot_count(dedup_bars(spark, folder))
 
 
 def approx_return_quantiles(spark: SparkSession, folder: str) -> DataFrame:
