@@ -47,8 +47,18 @@ def snapshot_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedup_bars_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Bronze runs merged one at a time into a stored bar table; the final table."""
+    """Bronze runs merged one at a time into a stored bar table; the final table.
+
+    price_bars is first laid out as a bronze lake partitioned by
+    ingestion_date, as the bronze job writes it, so that reading one run
+    touches only that run's partition.
+    """
     from marketlake.plans.replay import merge_runs
+    from marketlake.schemas import BRONZE
     from marketlake.session import work_folder
+    from marketlake.sources import lake as lk
 
-    return merge_runs(spark, inputs.bronze(spark, folder), work_folder(spark, "dedup-upsert"))
+    root = work_folder(spark, "dedup-upsert")
+    bronze_lake = lk.Lake(f"{root}/lake")
+    lk.append_partition(inputs.bronze(spark, folder), bronze_lake.bronze, BRONZE)
+    return merge_runs(spark, lk.read_bronze_lake(spark, bronze_lake), f"{root}/bars")

@@ -1,7 +1,8 @@
 """Resumable run-by-run jobs over the bronze history.
 
 ``merge_runs`` keeps a stored deduplicated bar table current by merging
-each bronze run into it, one run at a time; ``replay_silver`` writes the
+each bronze run into it, one run at a time (``merge_run`` is the same
+upsert on DataFrames); ``replay_silver`` writes the
 snapshot every run would have stored, one silver partition per run date.
 Both record progress in the lake itself, so after a stop they resume at the
 first run not yet done and reach the same final state.
@@ -20,25 +21,43 @@ from marketlake.schemas import BARS, FEATURES, with_partition
 from marketlake.sources import fs
 from marketlake.sources import lake as lk
 
-MERGED = "merged_through"
+DELTAS = "runs"
+BASES = "compacted"
+COMPACT_EVERY = 10
 
 
-def _versions(spark: SparkSession, root: str) -> list[dt.date]:
-    """Completed table versions: folders whose write committed (``_SUCCESS``)."""
+def _committed(spark: SparkSession, folder: str, key: str) -> list[dt.date]:
+    """Dates of the committed (``_SUCCESS``) sub-folders ``key=YYYY-MM-DD``."""
     done = []
-    prefix = f"{MERGED}="
-    for name in fs.child_dirs(spark, root):
-        if name.startswith(prefix) and fs.exists(spark, f"{root}/{name}/_SUCCESS"):
-            done.append(dt.date.fromisoformat(name[len(prefix):]))
+    for name in fs.child_dirs(spark, folder):
+        if name.startswith(f"{key}=") and fs.exists(spark, f"{folder}/{name}/_SUCCESS"):
+            done.append(dt.date.fromisoformat(name.split("=", 1)[1]))
     return sorted(done)
 
 
+def merged_runs(spark: SparkSession, root: str) -> list[dt.date]:
+    """Ingestion dates already merged into the table at ``root``."""
+    return _committed(spark, f"{root}/{DELTAS}", "ingestion_date")
+
+
 def read_merged(spark: SparkSession, root: str) -> DataFrame:
-    """The stored bar table as of its newest completed merge (empty if none)."""
-    done = _versions(spark, root)
+    """The stored bar table: newest compacted base plus the runs merged after it.
+
+    Each key resolves to its best row under dedup_bars' order, so the result
+    is what a table updated in place would hold.
+    """
+    done = merged_runs(spark, root)
     if not done:
         return spark.createDataFrame([], BARS)
-    return spark.read.schema(BARS).parquet(f"{root}/{MERGED}={done[-1].isoformat()}")
+    bases = [b for b in _committed(spark, f"{root}/{BASES}", "upto") if b <= done[-1]]
+    deltas = spark.read.schema(with_partition(BARS)).parquet(f"{root}/{DELTAS}")
+    deltas = deltas.where(F.col("ingestion_date").isin(*done))
+    if bases:
+        base = spark.read.schema(BARS).parquet(f"{root}/{BASES}/upto={bases[-1].isoformat()}")
+        rows = base.unionByName(deltas.where(F.col("ingestion_date") > F.lit(bases[-1])).drop("ingestion_date"))
+    else:
+        rows = deltas.drop("ingestion_date")
+    return dedup_bars(rows)
 
 
 def merge_run(current: DataFrame, run_rows: DataFrame) -> DataFrame:
@@ -57,14 +76,18 @@ def merge_runs(
     bronze: DataFrame,
     root: str,
     stop_after: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Merge every bronze run not yet merged, in ascending ingestion_date.
 
-    Each merge writes a new table version ``merged_through=D``; the newest
-    committed version is the table. ``stop_after`` merges at most that many
-    runs (a bounded step, for example per scheduler tick). Returns the table.
+    A merge stores only the run's own best row per key, under
+    ``runs/ingestion_date=D`` (committed atomically, rewritten identically if
+    the run is merged again), so it costs the size of the run, not of the
+    table. Every ``compact_every`` runs the table is written whole as a base
+    that later reads start from. ``stop_after`` merges at most that many runs
+    (a bounded step, for example per scheduler tick). Returns the table.
     """
-    done = _versions(spark, root)
+    done = merged_runs(spark, root)
     last = done[-1] if done else None
     pending = bronze.select("ingestion_date").distinct().where(F.col("ingestion_date").isNotNull())
     if last is not None:
@@ -74,8 +97,12 @@ def merge_runs(
     if stop_after is not None:
         dates = dates[:stop_after]
     for day in dates:
-        merged = merge_run(read_merged(spark, root), bronze.where(F.col("ingestion_date") == F.lit(day)))
-        merged.hint("rebalance").write.mode("overwrite").parquet(f"{root}/{MERGED}={day.isoformat()}")
+        run_best = dedup_bars(project_bars(bronze.where(F.col("ingestion_date") == F.lit(day))))
+        run_best.hint("rebalance").write.mode("overwrite").parquet(f"{root}/{DELTAS}/ingestion_date={day.isoformat()}")
+        if compact_every and len(merged_runs(spark, root)) % compact_every == 0:
+            read_merged(spark, root).hint("rebalance").write.mode("overwrite").parquet(
+                f"{root}/{BASES}/upto={day.isoformat()}"
+            )
     return read_merged(spark, root)
 
 

@@ -84,3 +84,13 @@ def test_merge_runs_resumes_and_is_idempotent(spark, bronze, scratch):
     expected = resolve_bars(bronze)
     assert bag(final) == bag(expected)
     assert bag(again) == bag(expected)
+
+
+def test_merge_run_is_an_upsert(bronze, run_dates):
+    from marketlake.plans.replay import merge_run
+
+    first = bronze.where(F.col("ingestion_date") <= F.lit(run_dates[3]))
+    nxt = bronze.where(F.col("ingestion_date") == F.lit(run_dates[4]))
+    merged = merge_run(resolve_bars(first), nxt)
+    assert bag(merged) == bag(resolve_bars(first.unionByName(nxt)))
+    assert bag(merge_run(merged, nxt)) == bag(merged)
