@@ -11,6 +11,10 @@ computed in one pass:
    that happens at the latest first appearance among its 31 next keys (an
    upper bound, exact after step 4). So each version is expanded only over
    the runs in which it can still be in the tail.
+
+After the per-run reduction the rows are shuffled once, on symbol; every
+later window (per bar key, per symbol, per run and symbol) is clustered by
+a key set containing symbol and reuses that partitioning.
 3. Runs are numbered through a small table of distinct ingestion dates.
 4. Per (run, symbol): the 31 newest visible keys, their features, the
    latest row, exactly as for a single snapshot.
@@ -75,30 +79,39 @@ def visible_tails(
     )
     with_runs = _join_runs(keyed, runs, n_runs, "ingestion_date")
     per_run = with_runs.groupBy("symbol", "trade_date", RUN).agg(F.max(preference()).alias("_best"))
+    # One shuffle on symbol serves every window below (per key, per symbol,
+    # per run and symbol). A symbol's rows here are one per bar and run that
+    # fetched it, already reduced map-side, so a hot symbol stays bounded.
+    per_symbol = per_run.repartition("symbol")
 
     by_key = Window.partitionBy("symbol", "trade_date").orderBy(RUN)
-    versions = per_run.select(
+    keys_in_order = Window.partitionBy("symbol").orderBy(F.col("trade_date").asc_nulls_last())
+    versions = per_symbol.select(
         "symbol",
         "trade_date",
         RUN,
         F.max("_best").over(by_key.rowsBetween(Window.unboundedPreceding, 0)).alias("_asof"),
         F.coalesce(F.lead(RUN).over(by_key), F.lit(n_runs + 1)).alias("_next"),
         F.min(RUN).over(by_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_first"),
+        F.dense_rank().over(keys_in_order).alias("_key"),
     )
-
-    # Exit bound per dated key: the latest first appearance among its next 31 keys.
-    first_seen = versions.select("symbol", "trade_date", "_first").distinct()
-    later = Window.partitionBy("symbol").orderBy(F.col("trade_date").asc_nulls_last()).rowsBetween(1, TAIL_ROWS)
-    exits = first_seen.select(
-        F.col("symbol").alias("_esymbol"),
-        F.col("trade_date").alias("_edate"),
+    # Exit bound per dated key: the latest first appearance among its next 31
+    # dated keys (a range frame over the dense key number); keys with fewer
+    # than 31 dated keys after them never leave the tail.
+    symbol_keys = Window.partitionBy("symbol")
+    next_keys = Window.partitionBy("symbol").orderBy("_key").rangeBetween(1, TAIL_ROWS)
+    last_dated = F.max(F.when(F.col("trade_date").isNotNull(), F.col("_key"))).over(symbol_keys)
+    bounded = versions.select(
+        "symbol",
+        "trade_date",
+        RUN,
+        "_asof",
+        "_next",
         F.when(
-            F.col("trade_date").isNotNull() & (F.count(F.col("trade_date")).over(later) >= TAIL_ROWS),
-            F.max("_first").over(later),
+            F.col("trade_date").isNotNull() & (last_dated - F.col("_key") >= TAIL_ROWS),
+            F.max("_first").over(next_keys),
         ).otherwise(F.lit(n_runs + 1)).alias("_exit"),
     )
-    same_key = F.col("symbol").eqNullSafe(F.col("_esymbol")) & F.col("trade_date").eqNullSafe(F.col("_edate"))
-    bounded = versions.join(exits, on=same_key).select("symbol", "trade_date", RUN, "_asof", "_next", "_exit")
     lo = F.greatest(F.col(RUN), F.lit(first_run))
     hi = F.least(F.col("_next"), F.col("_exit"), F.lit((last_run or n_runs) + 1)) - 1
     expanded = bounded.where(lo <= hi).select(
