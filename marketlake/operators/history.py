@@ -28,6 +28,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlake.operators.alerts import raise_alerts
 from marketlake.operators.bars import preference
 from marketlake.operators.features import TAIL_ROWS, snapshot_from_bars
 
@@ -135,3 +136,36 @@ def snapshot_history(
     snaps = snapshot_from_bars(visible_tails(bronze, first_run, last_run, dates), by=[RUN, "symbol"])
     dated = _join_runs(snaps, run_index(bronze, dates), len(dates), RUN)
     return dated.select(F.col("ingestion_date").alias("run_date"), *[c for c in snaps.columns if c != RUN])
+
+
+def gold_scope_comparison(history_rows: DataFrame) -> DataFrame:
+    """Per run date: gold over the latest snapshot versus over every stored snapshot.
+
+    ``history_rows`` is snapshot_history's output. For each run date D:
+    ranking and alert rows when gold ranks only D's snapshot, the same
+    counts when it ranks every snapshot stored up to D, and how many of the
+    latter alerts repeat a (symbol, trade_date, alert_type) already raised
+    by an earlier run. The running totals are windows over one row per run.
+    """
+    alerts = raise_alerts(history_rows, keep=["run_date"])
+    ranking_rows = history_rows.groupBy("run_date").agg(F.count(F.lit(1)).alias("latest_ranking_rows"))
+    alert_rows = alerts.groupBy("run_date").agg(F.count(F.lit(1)).alias("latest_alert_rows"))
+    first_raised = alerts.groupBy("symbol", "trade_date", "alert_type").agg(F.min("run_date").alias("run_date"))
+    new_keys = first_raised.groupBy("run_date").agg(F.count(F.lit(1)).alias("_new_alert_keys"))
+    per_run = (
+        ranking_rows.join(alert_rows, on="run_date", how="left")
+        .join(new_keys, on="run_date", how="left")
+        .na.fill(0, ["latest_alert_rows", "_new_alert_keys"])
+    )
+    # One row per run: a few hundred rows per year of daily runs.
+    so_far = Window.orderBy("run_date").rowsBetween(Window.unboundedPreceding, 0)
+    return per_run.select(
+        "run_date",
+        F.col("latest_ranking_rows").cast("bigint").alias("latest_ranking_rows"),
+        F.sum("latest_ranking_rows").over(so_far).cast("bigint").alias("all_runs_ranking_rows"),
+        F.col("latest_alert_rows").cast("bigint").alias("latest_alert_rows"),
+        F.sum("latest_alert_rows").over(so_far).cast("bigint").alias("all_runs_alert_rows"),
+        (F.sum("latest_alert_rows").over(so_far) - F.sum("_new_alert_keys").over(so_far))
+        .cast("bigint")
+        .alias("repeated_alerts"),
+    )

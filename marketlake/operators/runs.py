@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlake.operators.ranking import market_of_symbols
 from marketlake.sources.tables import expected_symbols
 
 
@@ -130,3 +131,41 @@ def restart_stopped_run(runs: DataFrame, bronze: DataFrame, watchlist: DataFrame
     ).distinct()
     owed = pairs.join(delivered, on=["started_at", "symbol"], how="left_anti")
     return owed.select("run_id", "logical_date", "symbol")
+
+
+def symbol_coverage_gaps(bars: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Per symbol with a known market: trading days of its market it has no bar for.
+
+    The market calendar is taken from the data: the days on which any symbol
+    of that market has a resolved bar. Each market day gets its position in
+    the calendar; a symbol's expected days between its first and last bar are
+    the difference of two positions, so no symbol is paired with every
+    calendar day. ``bars`` are resolved bars (symbol, trade_date, ...).
+    """
+    dated = bars.where(F.col("symbol").isNotNull() & F.col("trade_date").isNotNull())
+    with_market = dated.select("symbol", "trade_date").join(
+        market_of_symbols(watchlist).where(F.col("market").isNotNull()), on="symbol", how="inner"
+    )
+    # Distinct trading days per market: at most a few thousand per market.
+    calendar = with_market.select("market", "trade_date").distinct()
+    calendar = calendar.withColumn(
+        "_day", F.row_number().over(Window.partitionBy("market").orderBy("trade_date"))
+    )
+    spans = with_market.groupBy("symbol", "market").agg(
+        F.min("trade_date").alias("first_trade_date"),
+        F.max("trade_date").alias("last_trade_date"),
+        F.count(F.lit(1)).alias("bar_days"),
+    )
+    first = calendar.select("market", F.col("trade_date").alias("first_trade_date"), F.col("_day").alias("_first"))
+    last = calendar.select("market", F.col("trade_date").alias("last_trade_date"), F.col("_day").alias("_last"))
+    joined = spans.join(first, on=["market", "first_trade_date"]).join(last, on=["market", "last_trade_date"])
+    expected = (F.col("_last") - F.col("_first") + 1).cast("bigint")
+    return joined.select(
+        "symbol",
+        "market",
+        "first_trade_date",
+        "last_trade_date",
+        expected.alias("expected_days"),
+        F.col("bar_days").cast("bigint").alias("bar_days"),
+        (expected - F.col("bar_days")).cast("bigint").alias("missing_days"),
+    )

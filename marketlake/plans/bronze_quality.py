@@ -109,3 +109,8 @@ def restart_stopped_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def bar_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return quality.bar_anomalies(inputs.bronze(spark, folder))
+
+
+def symbol_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Trading days each symbol lacks, against its market's calendar inferred from all bars."""
+    return runs.symbol_coverage_gaps(resolve_bars(inputs.bronze(spark, folder)), inputs.watchlist(spark, folder))

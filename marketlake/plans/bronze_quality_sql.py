@@ -136,3 +136,24 @@ SELECT symbol, trade_date, ingestion_timestamp, ingestion_date, rule, open, high
 FROM flags WHERE rule IS NOT NULL""".format(
     o=_P.format(c="open"), h=_P.format(c="high"), l=_P.format(c="low"), c=_P.format(c="close")
 )
+
+SYMBOL_COVERAGE_GAPS_SQL = """
+WITH markets AS (
+  SELECT symbol, CASE WHEN count(DISTINCT market) = 1 THEN max(market) END AS market
+  FROM watchlist WHERE symbol IS NOT NULL GROUP BY symbol),
+days AS (
+  SELECT DISTINCT b.symbol, CAST(b.date AS DATE) AS trade_date, m.market
+  FROM price_bars b JOIN markets m ON b.symbol = m.symbol
+  WHERE b.date IS NOT NULL AND m.market IS NOT NULL),
+calendar AS (SELECT DISTINCT market, trade_date FROM days),
+spans AS (
+  SELECT symbol, market, min(trade_date) AS first_trade_date, max(trade_date) AS last_trade_date,
+         count(*) AS bar_days
+  FROM days GROUP BY symbol, market)
+SELECT s.symbol, s.market, s.first_trade_date, s.last_trade_date,
+       (SELECT count(*) FROM calendar c WHERE c.market = s.market
+          AND c.trade_date BETWEEN s.first_trade_date AND s.last_trade_date) AS expected_days,
+       s.bar_days,
+       (SELECT count(*) FROM calendar c WHERE c.market = s.market
+          AND c.trade_date BETWEEN s.first_trade_date AND s.last_trade_date) - s.bar_days AS missing_days
+FROM spans s"""

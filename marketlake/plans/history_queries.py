@@ -62,3 +62,8 @@ def dedup_bars_upsert(spark: SparkSession, folder: str) -> DataFrame:
     bronze_lake = lk.Lake(f"{root}/lake")
     lk.append_partition(inputs.bronze(spark, folder), bronze_lake.bronze, BRONZE)
     return merge_runs(spark, lk.read_bronze_lake(spark, bronze_lake), f"{root}/bars")
+
+
+def gold_scope_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run: gold over the latest snapshot versus over every stored snapshot."""
+    return history.gold_scope_comparison(snapshot_history_rows(spark, folder))

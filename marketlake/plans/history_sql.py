@@ -38,3 +38,20 @@ ranking_all AS ("""
     + "),"
     + gold_report_sql("ranking_all", "alerts_all")
 )
+
+GOLD_SCOPE_COMPARISON_SQL = _HISTORY + """,
+alerts AS (""" + alerts_from("snapshot", ALL_TYPES, keep="run_date, ") + """),
+per_run AS (
+  SELECT s.run_date, s.n AS latest_ranking_rows, coalesce(a.n, 0) AS latest_alert_rows, coalesce(k.n, 0) AS new_keys
+  FROM (SELECT run_date, count(*) AS n FROM snapshot GROUP BY run_date) s
+  LEFT JOIN (SELECT run_date, count(*) AS n FROM alerts GROUP BY run_date) a ON a.run_date = s.run_date
+  LEFT JOIN (SELECT run_date, count(*) AS n FROM (
+               SELECT min(run_date) AS run_date FROM alerts GROUP BY symbol, trade_date, alert_type)
+             GROUP BY run_date) k ON k.run_date = s.run_date)
+SELECT run_date, latest_ranking_rows,
+       CAST(sum(latest_ranking_rows) OVER w AS BIGINT) AS all_runs_ranking_rows,
+       latest_alert_rows,
+       CAST(sum(latest_alert_rows) OVER w AS BIGINT) AS all_runs_alert_rows,
+       CAST(sum(latest_alert_rows) OVER w - sum(new_keys) OVER w AS BIGINT) AS repeated_alerts
+FROM per_run
+WINDOW w AS (ORDER BY run_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""

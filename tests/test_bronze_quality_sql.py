@@ -24,6 +24,7 @@ CASES = [
     (bronze_quality, "run_coverage", bq.RUN_COVERAGE_SQL),
     (bronze_quality, "restart_stopped_run", bq.RESTART_STOPPED_RUN_SQL),
     (bronze_quality, "bar_anomalies", bq.BAR_ANOMALIES_SQL),
+    (bronze_quality, "symbol_coverage_gaps", bq.SYMBOL_COVERAGE_GAPS_SQL),
     (bronze_quality, "silver_report", silver_gold_sql.SILVER_REPORT_SQL),
     (bronze_quality, "gold_report", silver_gold_sql.GOLD_REPORT_SQL),
     (vendor_export, "coerce_dates", vx.COERCE_DATES_SQL),

@@ -28,6 +28,7 @@ CASES = [
     (history_queries, "ranking_all_runs", history_sql.RANKING_ALL_RUNS_SQL),
     (history_queries, "alerts_all_runs", history_sql.ALERTS_ALL_RUNS_SQL),
     (history_queries, "gold_report_all_runs", history_sql.GOLD_REPORT_ALL_RUNS_SQL),
+    (history_queries, "gold_scope_comparison", history_sql.GOLD_SCOPE_COMPARISON_SQL),
     (history_queries, "dedup_bars_upsert", silver_gold_sql.DEDUP_BARS_SQL),
     (streams, "stream_bronze_ingest", lake_jobs_sql.STREAM_BRONZE_INGEST_SQL),
     (streams, "stream_dedup_bars", silver_gold_sql.DEDUP_BARS_SQL),
