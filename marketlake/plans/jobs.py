@@ -126,15 +126,14 @@ def bronze_job(
             _quarantine_unparseable(export, watchlist, lake, run.run_date)
             fetched = vendor.fetch_history(export, watchlist, as_of)
         batch = fetched.withColumn("ingestion_timestamp", F.lit(run_ts).cast("timestamp"))
-        # The fetch is materialised once so that the write and the report see the same rows.
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            vendor.require_rows(batch)
-            run.step = "Bronze data exportation"
-            lk.append_partition(batch, lake.bronze, BRONZE, run.run_date)
-            run.write_report(quality.bronze_report(batch, watchlist))
-        finally:
-            batch.unpersist()
+        # The fetch is materialised once, reliably, so that the write and the
+        # report see the same rows even if an executor is lost and a provider
+        # would answer differently when called again.
+        batch = cut_lineage(batch)
+        vendor.require_rows(batch)
+        run.step = "Bronze data exportation"
+        lk.append_partition(batch, lake.bronze, BRONZE, run.run_date)
+        run.write_report(quality.bronze_report(batch, watchlist))
         return lk.read_bronze_lake(spark, lake).where(
             (F.col("ingestion_date") == F.lit(run.run_date)) & (F.col("ingestion_timestamp") == F.lit(run_ts))
         )
