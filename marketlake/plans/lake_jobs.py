@@ -37,7 +37,9 @@ def _new_lake(spark: SparkSession, name: str) -> lk.Lake:
 
 
 def _latest_ingestion_date(bronze: DataFrame) -> dt.date:
-    return bronze.agg(F.max("ingestion_date")).first()[0]
+    """The newest bronze run date; today's UTC date when bronze is empty."""
+    latest = bronze.agg(F.max("ingestion_date")).first()[0]
+    return latest if latest is not None else dt.datetime.now(dt.timezone.utc).date()
 
 
 def _snapshot(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from marketlake.plans import inputs
 from marketlake.schemas import BRONZE, with_partition
 from marketlake.session import work_folder
+from marketlake.sources import fs
 from marketlake.sources import lake as lk
 from marketlake.streaming import bronze as sb
 from marketlake.streaming import silver as ss
@@ -62,5 +63,6 @@ def stream_bronze_report(spark: SparkSession, folder: str) -> DataFrame:
         "missing_assets array<string>, null_symbol bigint, null_trade_date bigint, null_close bigint, " \
         "null_volume bigint, duplicated_trade_records bigint, min_trade_date date, max_trade_date date, " \
         "ingestion_date date"
-    reports = spark.read.schema(schema).json(lake.validation("bronze"))
+    path = lake.validation("bronze")
+    reports = spark.read.schema(schema).json(path) if fs.exists(spark, path) else spark.createDataFrame([], schema)
     return reports.select(F.col("ingestion_date"), *BRONZE_REPORT_COLUMNS)
