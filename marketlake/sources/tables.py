@@ -19,14 +19,17 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def align(df: DataFrame, schema: T.StructType) -> DataFrame:
+def align(df: DataFrame, schema: T.StructType, nan_to_null: bool | list[str] = False) -> DataFrame:
     """Select ``schema``'s columns by name, casting; absent columns are NULL.
 
-    Doubles go through ``clean_double`` (NaN to NULL) and a floating volume is
-    rounded to the nearest integer, so files written by other tools widen into
-    the declared types instead of failing.
+    A floating volume is rounded to the nearest integer, so files written by
+    other tools widen into the declared types instead of failing.
+    ``nan_to_null`` names the double columns whose NaN becomes NULL (``True``:
+    all of them); other values are copied unchanged.
     """
     present = set(df.columns)
+    doubles = {f.name for f in schema.fields if isinstance(f.dataType, T.DoubleType)}
+    cleaned = doubles if nan_to_null is True else set(nan_to_null or [])
     cols = []
     for field in schema.fields:
         if field.name not in present:
@@ -34,7 +37,7 @@ def align(df: DataFrame, schema: T.StructType) -> DataFrame:
             continue
         source = df.schema[field.name].dataType
         c = F.col(field.name)
-        if isinstance(field.dataType, T.DoubleType):
+        if field.name in cleaned:
             c = clean_double(c)
         elif isinstance(field.dataType, T.LongType) and isinstance(source, (T.DoubleType, T.FloatType, T.DecimalType)):
             c = round_to_long(c)
@@ -49,10 +52,11 @@ def read_bronze(spark: SparkSession, *paths: str) -> DataFrame:
 
     Each source is read on its own and cast to the bronze schema before the
     union, which widens drifting types (an integer volume in one file, a
-    double in another) where a merged Parquet schema would fail.
+    double in another) where a merged Parquet schema would fail. A NaN close
+    becomes NULL; every other value is kept as stored.
     """
     schema = with_partition(BRONZE)
-    frames = [align(spark.read.parquet(p), schema) for p in paths]
+    frames = [align(spark.read.parquet(p), schema, nan_to_null=["close"]) for p in paths]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

@@ -52,7 +52,7 @@ def coerce_dates(export: DataFrame) -> DataFrame:
 
 def to_bronze(export: DataFrame) -> DataFrame:
     """Every export row in bronze columns; unparseable dates become NULL."""
-    return align(with_parsed_dates(export), BRONZE)
+    return align(with_parsed_dates(export), BRONZE, nan_to_null=True)
 
 
 def fetch_history(
@@ -85,7 +85,7 @@ def require_rows(df: DataFrame) -> DataFrame:
 def split_by_date_validity(export: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted bronze rows, quarantined raw rows with a reason)."""
     parsed = with_parsed_dates(export)
-    accepted = align(parsed.where(F.col("date").isNotNull()), BRONZE)
+    accepted = align(parsed.where(F.col("date").isNotNull()), BRONZE, nan_to_null=True)
     raw = [c for c in parsed.columns if c != "date"]
     quarantined = parsed.where(F.col("date").isNull()).select(
         *[F.col(c) for c in raw], F.lit("unparseable date").alias("reason")

@@ -20,7 +20,7 @@ def read_bronze_stream(spark: SparkSession, path: str, max_files_per_trigger: in
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return align(reader.parquet(path), with_partition(BRONZE))
+    return align(reader.parquet(path), with_partition(BRONZE), nan_to_null=["close"])
 
 
 def land_bronze(stream: DataFrame, lake: lk.Lake, checkpoint: str, available_now: bool = True) -> StreamingQuery:
