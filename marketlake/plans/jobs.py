@@ -123,7 +123,6 @@ def bronze_job(
         if fetch is not None:
             fetched = fetch(watchlist, as_of)
         else:
-            _quarantine_unparseable(export, watchlist, lake, run.run_date)
             fetched = vendor.fetch_history(export, watchlist, as_of)
         batch = fetched.withColumn("ingestion_timestamp", F.lit(run_ts).cast("timestamp"))
         # The fetch is materialised once, reliably, so that the write and the
@@ -131,6 +130,9 @@ def bronze_job(
         # would answer differently when called again.
         batch = cut_lineage(batch)
         vendor.require_rows(batch)
+        if fetch is None:
+            # Export rows of requested symbols whose date text cannot be parsed.
+            _quarantine_unparseable(export, watchlist, lake, run.run_date)
         run.step = "Bronze data exportation"
         lk.append_partition(batch, lake.bronze, BRONZE, run.run_date)
         run.write_report(quality.bronze_report(batch, watchlist))

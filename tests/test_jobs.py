@@ -52,6 +52,7 @@ def test_bronze_job_with_no_data_fails_with_report(spark, odd, scratch):
     (report,) = _reports(scratch, "bronze")
     assert report["status"] == "FAILED" and report["current_step"] == "Market data fetching"
     assert lk.read_bronze_lake(spark, lake).count() == 0
+    assert not glob.glob(f"{scratch}/bronze/quarantine")
 
 
 def test_silver_job_stores_snapshot(spark, odd, scratch):
