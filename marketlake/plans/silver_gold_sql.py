@@ -60,10 +60,10 @@ ranking AS (
   FROM scores)"""
 
 
-# Averages are compared after rounding to nine places, which removes
-# summation noise without merging genuinely different averages of prices.
-_FEATURES = _DEDUP = _SNAPSHOT = _SCORED = pipeline()
-_BARS = pipeline()
+# The whole chain over price_bars; each query selects the CTE it states.
+# (Averages are compared after rounding to nine places, which removes
+# summation noise without merging genuinely different averages of prices.)
+_CHAIN = pipeline()
 
 
 def _pct(col: str) -> str:
@@ -95,52 +95,52 @@ def alerts_from(source: str, types: tuple[str, ...], keep: str = "") -> str:
 
 ALL_TYPES = ("HIGH_VOLATILITY", "STRONG_NEGATIVE_RETURN", "STRONG_POSITIVE_RETURN")
 
-PROJECT_BARS_SQL = "WITH" + _BARS + "\nSELECT * FROM bars"
-SILVER_BUILD_SQL = "WITH" + _SNAPSHOT + "\nSELECT * FROM snapshot"
-GOLD_BUILD_SQL = "WITH" + _SCORED + "\nSELECT * FROM ranking"
-DEDUP_BARS_SQL = "WITH" + _DEDUP + "\nSELECT * FROM dedup"
-MARKET_FEATURES_SQL = "WITH" + _FEATURES + "\nSELECT * FROM features"
-RETURN_1D_SQL = "WITH" + _FEATURES + "\nSELECT symbol, trade_date, return_1d FROM features"
-RETURN_30D_SQL = "WITH" + _FEATURES + "\nSELECT symbol, trade_date, return_30d FROM features"
-SMA_7_SQL = "WITH" + _FEATURES + "\nSELECT symbol, trade_date, sma_7 FROM features"
-SMA_30_SQL = "WITH" + _FEATURES + "\nSELECT symbol, trade_date, sma_30 FROM features"
-VOLATILITY_7D_SQL = "WITH" + _FEATURES + "\nSELECT symbol, trade_date, volatility_7d FROM features"
-LATEST_SNAPSHOT_SQL = "WITH" + _SNAPSHOT + "\nSELECT * FROM snapshot"
-SORT_FEATURES_SQL = "WITH" + _FEATURES + "\nSELECT * FROM features ORDER BY symbol ASC NULLS LAST, trade_date ASC NULLS LAST"
-TREND_SIGNAL_SQL = "WITH" + _SCORED + "\nSELECT symbol, trade_date, sma_7, sma_30, trend_signal FROM scored"
-SCORE_FINAL_SQL = "WITH" + _SCORED + "\nSELECT symbol, trade_date, return_30d, volatility_7d, trend_signal, score_final FROM scores"
-ASSET_RANKING_SQL = "WITH" + _SCORED + "\nSELECT * FROM ranking"
-RANK_POSITION_SQL = "WITH" + _SCORED + "\nSELECT symbol, trade_date, score_final, rank_position FROM ranking"
-TOP_K_ASSETS_SQL = "WITH" + _SCORED + "\nSELECT * FROM ranking WHERE rank_position <= 10"
-MARKET_ALERTS_SQL = "WITH" + _SNAPSHOT + "\n" + alerts_from("snapshot", ALL_TYPES)
-ALERT_HIGH_VOLATILITY_SQL = "WITH" + _FEATURES + "\n" + alerts_from("features", ("HIGH_VOLATILITY",))
-ALERT_NEGATIVE_RETURN_SQL = "WITH" + _FEATURES + "\n" + alerts_from("features", ("STRONG_NEGATIVE_RETURN",))
-ALERT_POSITIVE_RETURN_SQL = "WITH" + _FEATURES + "\n" + alerts_from("features", ("STRONG_POSITIVE_RETURN",))
+PROJECT_BARS_SQL = "WITH" + _CHAIN + "\nSELECT * FROM bars"
+SILVER_BUILD_SQL = "WITH" + _CHAIN + "\nSELECT * FROM snapshot"
+GOLD_BUILD_SQL = "WITH" + _CHAIN + "\nSELECT * FROM ranking"
+DEDUP_BARS_SQL = "WITH" + _CHAIN + "\nSELECT * FROM dedup"
+MARKET_FEATURES_SQL = "WITH" + _CHAIN + "\nSELECT * FROM features"
+RETURN_1D_SQL = "WITH" + _CHAIN + "\nSELECT symbol, trade_date, return_1d FROM features"
+RETURN_30D_SQL = "WITH" + _CHAIN + "\nSELECT symbol, trade_date, return_30d FROM features"
+SMA_7_SQL = "WITH" + _CHAIN + "\nSELECT symbol, trade_date, sma_7 FROM features"
+SMA_30_SQL = "WITH" + _CHAIN + "\nSELECT symbol, trade_date, sma_30 FROM features"
+VOLATILITY_7D_SQL = "WITH" + _CHAIN + "\nSELECT symbol, trade_date, volatility_7d FROM features"
+LATEST_SNAPSHOT_SQL = "WITH" + _CHAIN + "\nSELECT * FROM snapshot"
+SORT_FEATURES_SQL = "WITH" + _CHAIN + "\nSELECT * FROM features ORDER BY symbol ASC NULLS LAST, trade_date ASC NULLS LAST"
+TREND_SIGNAL_SQL = "WITH" + _CHAIN + "\nSELECT symbol, trade_date, sma_7, sma_30, trend_signal FROM scored"
+SCORE_FINAL_SQL = "WITH" + _CHAIN + "\nSELECT symbol, trade_date, return_30d, volatility_7d, trend_signal, score_final FROM scores"
+ASSET_RANKING_SQL = "WITH" + _CHAIN + "\nSELECT * FROM ranking"
+RANK_POSITION_SQL = "WITH" + _CHAIN + "\nSELECT symbol, trade_date, score_final, rank_position FROM ranking"
+TOP_K_ASSETS_SQL = "WITH" + _CHAIN + "\nSELECT * FROM ranking WHERE rank_position <= 10"
+MARKET_ALERTS_SQL = "WITH" + _CHAIN + "\n" + alerts_from("snapshot", ALL_TYPES)
+ALERT_HIGH_VOLATILITY_SQL = "WITH" + _CHAIN + "\n" + alerts_from("features", ("HIGH_VOLATILITY",))
+ALERT_NEGATIVE_RETURN_SQL = "WITH" + _CHAIN + "\n" + alerts_from("features", ("STRONG_NEGATIVE_RETURN",))
+ALERT_POSITIVE_RETURN_SQL = "WITH" + _CHAIN + "\n" + alerts_from("features", ("STRONG_POSITIVE_RETURN",))
 ALERT_SUMMARY_SQL = (
-    "WITH" + _SNAPSHOT + ",\nalerts AS (" + alerts_from("snapshot", ALL_TYPES) + ")\n"
+    "WITH" + _CHAIN + ",\nalerts AS (" + alerts_from("snapshot", ALL_TYPES) + ")\n"
     "SELECT alert_type, severity, count(*) AS alert_rows, count(DISTINCT symbol) AS assets "
     "FROM alerts GROUP BY alert_type, severity"
 )
 DOMAIN_VIOLATIONS_SQL = (
-    "WITH" + _SNAPSHOT + ",\nalerts AS (" + alerts_from("snapshot", ALL_TYPES) + ")\n"
+    "WITH" + _CHAIN + ",\nalerts AS (" + alerts_from("snapshot", ALL_TYPES) + ")\n"
     "SELECT CAST(count(*) FILTER (WHERE alert_type NOT IN ('HIGH_VOLATILITY','STRONG_NEGATIVE_RETURN','STRONG_POSITIVE_RETURN')) AS BIGINT) AS invalid_alert_types, "
     "CAST(count(*) FILTER (WHERE severity NOT IN ('LOW','MEDIUM','HIGH')) AS BIGINT) AS invalid_severity FROM alerts"
 )
 RANGE_VIOLATIONS_SQL = (
-    "WITH" + _SCORED + "\nSELECT CAST(count(*) FILTER (WHERE rank_position < 1) AS BIGINT) AS invalid_rank_positions, "
+    "WITH" + _CHAIN + "\nSELECT CAST(count(*) FILTER (WHERE rank_position < 1) AS BIGINT) AS invalid_rank_positions, "
     "CAST((SELECT count(*) FROM (SELECT rank_position FROM ranking GROUP BY rank_position HAVING count(*) > 1)) AS BIGINT) "
     "AS duplicated_ranks FROM ranking"
 )
 SNAPSHOT_COUNT_SQL = (
-    "WITH" + _FEATURES + "\nSELECT CAST(count(DISTINCT symbol) + max(CASE WHEN symbol IS NULL THEN 1 ELSE 0 END) AS BIGINT) "
+    "WITH" + _CHAIN + "\nSELECT CAST(count(DISTINCT symbol) + max(CASE WHEN symbol IS NULL THEN 1 ELSE 0 END) AS BIGINT) "
     "AS snapshot_rows, CAST(count(DISTINCT symbol) AS BIGINT) AS assets_processed FROM features"
 )
 STALE_SNAPSHOTS_SQL = (
-    "WITH" + _SNAPSHOT + "\nSELECT symbol, trade_date, CAST(date_diff('day', trade_date, (SELECT max(trade_date) FROM snapshot)) AS INTEGER) "
+    "WITH" + _CHAIN + "\nSELECT symbol, trade_date, CAST(date_diff('day', trade_date, (SELECT max(trade_date) FROM snapshot)) AS INTEGER) "
     "AS days_behind FROM snapshot WHERE trade_date < (SELECT max(trade_date) FROM snapshot)"
 )
 MARKET_RANKING_BY_EXCHANGE_SQL = (
-    "WITH" + _SCORED + """,
+    "WITH" + _CHAIN + """,
 markets AS (
   SELECT symbol, CASE WHEN count(DISTINCT market) = 1 THEN max(market) END AS market
   FROM watchlist WHERE symbol IS NOT NULL GROUP BY symbol)
