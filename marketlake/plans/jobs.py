@@ -134,7 +134,13 @@ def bronze_job(
             # Export rows of requested symbols whose date text cannot be parsed.
             _quarantine_unparseable(export, watchlist, lake, run.run_date)
         run.step = "Bronze data exportation"
-        lk.append_partition(batch, lake.bronze, BRONZE, run.run_date)
+        # A rerun of the same run (same run_ts) finds its committed rows and
+        # does not append them again; a job's write commits all or nothing.
+        stored = lk.read_bronze_lake(spark, lake).where(
+            (F.col("ingestion_date") == F.lit(run.run_date)) & (F.col("ingestion_timestamp") == F.lit(run_ts))
+        )
+        if stored.isEmpty():
+            lk.append_partition(batch, lake.bronze, BRONZE, run.run_date)
         run.write_report(quality.bronze_report(batch, watchlist))
         return lk.read_bronze_lake(spark, lake).where(
             (F.col("ingestion_date") == F.lit(run.run_date)) & (F.col("ingestion_timestamp") == F.lit(run_ts))

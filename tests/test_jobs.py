@@ -219,3 +219,11 @@ def test_provider_fetch_skips_failures_and_normalises(spark, scratch):
     failing = spark.createDataFrame([("FAIL",), ("EMPTY",)], "symbol string")
     with pytest.raises(vendor.NoDataFetched):
         jobs.bronze_job(spark, lake, None, failing, AS_OF, RUN_TS, fetch=fetch)
+
+
+def test_bronze_rerun_of_same_run_does_not_duplicate(spark, odd, scratch):
+    lake = lk.Lake(scratch)
+    export, watch = inputs.legacy(spark, odd), inputs.watchlist(spark, odd)
+    first = jobs.bronze_job(spark, lake, export, watch, AS_OF, RUN_TS).count()
+    again = jobs.bronze_job(spark, lake, export, watch, AS_OF, RUN_TS).count()
+    assert first == again == lk.read_bronze_lake(spark, lake).count()
