@@ -156,6 +156,11 @@ _TYPES = {
     "min_trade_date": T.DateType(), "max_trade_date": T.DateType(),
 }
 
+# The bronze report's columns and types (counts are bigint).
+BRONZE_REPORT_SCHEMA = T.StructType(
+    [T.StructField(c, _TYPES.get(c, T.LongType())) for c in BRONZE_REPORT_COLUMNS]
+)
+
 
 def bronze_report(batch: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Quality of one bronze batch against the watchlist; one row.

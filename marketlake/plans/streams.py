@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.operators.quality import BRONZE_REPORT_SCHEMA
 from marketlake.plans import inputs
 from marketlake.schemas import BRONZE, with_partition
 from marketlake.session import work_folder
@@ -57,12 +58,7 @@ def stream_bronze_report(spark: SparkSession, folder: str) -> DataFrame:
     ss.maintain_bronze_reports(
         _source(spark, folder), inputs.watchlist(spark, folder), lake, f"{root}/checkpoint"
     ).awaitTermination()
-    from marketlake.operators.quality import BRONZE_REPORT_COLUMNS
-
-    schema = "layer string, status string, rows_ingested bigint, expected_assets bigint, assets_processed bigint, " \
-        "missing_assets array<string>, null_symbol bigint, null_trade_date bigint, null_close bigint, " \
-        "null_volume bigint, duplicated_trade_records bigint, min_trade_date date, max_trade_date date, " \
-        "ingestion_date date"
+    schema = with_partition(BRONZE_REPORT_SCHEMA)
     path = lake.validation("bronze")
     reports = spark.read.schema(schema).json(path) if fs.exists(spark, path) else spark.createDataFrame([], schema)
-    return reports.select(F.col("ingestion_date"), *BRONZE_REPORT_COLUMNS)
+    return reports.select(F.col("ingestion_date"), *BRONZE_REPORT_SCHEMA.fieldNames())
