@@ -68,3 +68,16 @@ def test_reports_use_no_cross_join(spark, sf001):
     for df in (bronze_quality.bronze_report(spark, sf001), bronze_quality.silver_report(spark, sf001)):
         text = plan(df)
         assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_snapshot_limits_each_series_before_the_shuffle(spark, sf001):
+    text = formatted(silver_gold.latest_snapshot(spark, sf001))
+    assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_run_replay_shuffles_twice(spark, sf001):
+    from marketlake.operators import history
+    from marketlake.plans import inputs
+
+    df = history.snapshot_history(inputs.bronze(spark, sf001))
+    assert plan(df).count("Exchange hashpartitioning") == 2
