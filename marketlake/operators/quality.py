@@ -128,6 +128,24 @@ def _key_profile(df: DataFrame, symbol: str, date: str, extra: dict[str, str]) -
     )
 
 
+def _symbol_rollup(profile: DataFrame, date: str) -> DataFrame:
+    """A (symbol, date) profile rolled up to one row per symbol value (NULL included).
+
+    Counting these rows counts distinct symbols without a distinct aggregate,
+    which Spark would plan by copying every row once per aggregate group.
+    """
+    return profile.groupBy("symbol").agg(
+        F.sum("_n").alias("_n"),
+        F.sum(F.when(F.col(date).isNull(), F.col("_n"))).alias("_null_key_date"),
+        F.sum("_nc").alias("_nc"),
+        F.sum("_nv").alias("_nv"),
+        F.sum(F.col("_n") - 1).alias("_surplus"),
+        _count_if(F.col("_n") > 1).alias("_repeated_keys"),
+        F.min(date).alias("_min"),
+        F.max(date).alias("_max"),
+    )
+
+
 def _status(checks: list[Column], failed: bool = False) -> Column:
     if failed:
         return F.lit(FAILED)
@@ -172,17 +190,17 @@ def bronze_report(batch: DataFrame, watchlist: DataFrame) -> DataFrame:
     if [c for c in BRONZE_REQUIRED if c not in batch.columns]:
         return _failed_report("bronze", BRONZE_REPORT_COLUMNS, _TYPES, batch.sparkSession)
     closes = batch.withColumn("close", F.when(F.isnan("close"), None).otherwise(F.col("close")))
-    profile = _key_profile(closes, "symbol", "date", {"_nc": "close", "_nv": "volume"})
+    profile = _symbol_rollup(_key_profile(closes, "symbol", "date", {"_nc": "close", "_nv": "volume"}), "date")
     counts = profile.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows_ingested"),
-        F.count_distinct("symbol").cast("bigint").alias("assets_processed"),
+        F.count("symbol").cast("bigint").alias("assets_processed"),
         F.coalesce(F.sum(F.when(F.col("symbol").isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("null_symbol"),
-        F.coalesce(F.sum(F.when(F.col("date").isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("null_trade_date"),
+        F.coalesce(F.sum("_null_key_date"), F.lit(0)).cast("bigint").alias("null_trade_date"),
         F.coalesce(F.sum("_nc"), F.lit(0)).cast("bigint").alias("null_close"),
         F.coalesce(F.sum("_nv"), F.lit(0)).cast("bigint").alias("null_volume"),
-        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("duplicated_trade_records"),
-        F.min("date").alias("min_trade_date"),
-        F.max("date").alias("max_trade_date"),
+        F.coalesce(F.sum("_surplus"), F.lit(0)).cast("bigint").alias("duplicated_trade_records"),
+        F.min("_min").alias("min_trade_date"),
+        F.max("_max").alias("max_trade_date"),
     )
     expected = expected_symbols(watchlist).agg(F.count(F.lit(1)).alias("expected_assets"))
     missing = _sorted_list(missing_symbols(watchlist, batch), "symbol", "missing_assets")
@@ -220,17 +238,18 @@ def silver_report(bronze: DataFrame, features: DataFrame, required: list[str] |
     required = names(FEATURES) if required is None else required
     if [c for c in required if c not in features.columns]:
         return _failed_report("silver", SILVER_REPORT_COLUMNS, _TYPES, features.sparkSession)
-    profile = _key_profile(features, "symbol", "trade_date", {"_nc": "close", "_nv": "volume"})
+    profile = _symbol_rollup(_key_profile(features, "symbol", "trade_date", {"_nc": "close", "_nv": "volume"}), "trade_date")
     counts = profile.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows_processed"),
-        *_symbol_counts("snapshot_rows", "assets_processed"),
+        F.count(F.lit(1)).cast("bigint").alias("snapshot_rows"),
+        F.count("symbol").cast("bigint").alias("assets_processed"),
         F.coalesce(F.sum(F.when(F.col("symbol").isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("null_symbol"),
-        F.coalesce(F.sum(F.when(F.col("trade_date").isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("null_trade_date"),
+        F.coalesce(F.sum("_null_key_date"), F.lit(0)).cast("bigint").alias("null_trade_date"),
         F.coalesce(F.sum("_nc"), F.lit(0)).cast("bigint").alias("null_close"),
         F.coalesce(F.sum("_nv"), F.lit(0)).cast("bigint").alias("null_volume"),
-        F.coalesce(_count_if(F.col("_n") > 1), F.lit(0)).cast("bigint").alias("duplicated_trade_records"),
-        F.min("trade_date").alias("min_trade_date"),
-        F.max("trade_date").alias("max_trade_date"),
+        F.coalesce(F.sum("_repeated_keys"), F.lit(0)).cast("bigint").alias("duplicated_trade_records"),
+        F.min("_min").alias("min_trade_date"),
+        F.max("_max").alias("max_trade_date"),
     )
     expected = distinct_values(bronze).agg(F.count(F.lit(1)).alias("expected_assets"))
     gone = bronze.select("symbol").distinct().subtract(features.select("symbol").distinct())
