@@ -332,16 +332,25 @@ def bronze_reports_by_run(bronze: DataFrame, watchlist: DataFrame, run_dates: li
         _count_if(F.col("close").isNull()).alias("_nc"),
         _count_if(F.col("volume").isNull()).alias("_nv"),
     )
-    counts = profile.groupBy("ingestion_date").agg(
+    per_symbol = profile.groupBy("ingestion_date", "symbol").agg(
+        F.sum("_n").alias("_n"),
+        F.sum(F.when(F.col("date").isNull(), F.col("_n"))).alias("_null_date"),
+        F.sum("_nc").alias("_nc"),
+        F.sum("_nv").alias("_nv"),
+        F.sum(F.col("_n") - 1).alias("_surplus"),
+        F.min("date").alias("_min"),
+        F.max("date").alias("_max"),
+    )
+    counts = per_symbol.groupBy("ingestion_date").agg(
         F.sum("_n").cast("bigint").alias("rows_ingested"),
-        F.count_distinct("symbol").cast("bigint").alias("assets_processed"),
+        F.count("symbol").cast("bigint").alias("assets_processed"),
         F.coalesce(F.sum(F.when(F.col("symbol").isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("null_symbol"),
-        F.coalesce(F.sum(F.when(F.col("date").isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("null_trade_date"),
+        F.coalesce(F.sum("_null_date"), F.lit(0)).cast("bigint").alias("null_trade_date"),
         F.sum("_nc").cast("bigint").alias("null_close"),
         F.sum("_nv").cast("bigint").alias("null_volume"),
-        F.sum(F.col("_n") - 1).cast("bigint").alias("duplicated_trade_records"),
-        F.min("date").alias("min_trade_date"),
-        F.max("date").alias("max_trade_date"),
+        F.sum("_surplus").cast("bigint").alias("duplicated_trade_records"),
+        F.min("_min").alias("min_trade_date"),
+        F.max("_max").alias("max_trade_date"),
     )
     expected = expected_symbols(watchlist)
     n_expected = expected.agg(F.count(F.lit(1))).scalar()
