@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 FEATURES = 1 << 18
 PREFIXES = (4, 5, 6)
-MAX_LABELLED = 8000
+MAX_LABELLED = 6000
 MIN_DOCUMENTS = 5
 MIN_DEVIATIONS = 4.0
 CLEAN_SHARE = 0.8
@@ -46,8 +46,10 @@ def word_features(word: str) -> list[int]:
 
 
 def text_features(text: str | None) -> np.ndarray:
-    """Features of the distinct words of a text, each as often as such words have it."""
-    return np.array([f for w in set((text or "").split()) for f in word_features(w)], np.int32)
+    """The features of a text's distinct words, as ``count * FEATURES + feature``; counts above five are five."""
+    found = [f for w in set((text or "").split()) for f in word_features(w)]
+    features, counts = np.unique(np.array(found, np.int64), return_counts=True)
+    return (np.minimum(counts, 5) * FEATURES + features).astype(np.int32)
 
 
 @dataclass(frozen=True)
@@ -81,15 +83,13 @@ def fit_ordinal(texts: list[np.ndarray], grades: np.ndarray, penalty: float = 1e
     classes = int(grades.max(initial=0)) + 1
     if classes < 2 or len(np.unique(grades)) < 2:
         return SeverityModel({}, (np.inf,))
-    sizes = np.array([len(t) for t in texts])
-    rows, features = np.repeat(np.arange(len(texts)), sizes), np.concatenate(texts)
-    pairs, counts = np.unique(rows.astype(np.int64) * FEATURES + features, return_counts=True)
-    rows, features = pairs // FEATURES, pairs % FEATURES
+    codes = np.concatenate(texts)
+    rows, features = np.repeat(np.arange(len(texts), dtype=np.int32), [len(t) for t in texts]), codes % FEATURES
     used = telling_features(features, grades[rows] > 0, grades > 0)
     place = np.full(FEATURES, -1)
     place[used] = np.arange(len(used))
     known = place[features] >= 0
-    rows, columns, values = rows[known], place[features[known]], np.minimum(counts[known], 5).astype(float)
+    rows, columns, values = rows[known], place[features[known]], (codes[known] // FEATURES).astype(float)
 
     # Clean texts count for CLEAN_SHARE of the whole, whatever their share of the labels.
     weight = np.where(grades == 0, CLEAN_SHARE / max(1, (grades == 0).sum()), (1 - CLEAN_SHARE) / max(1, (grades > 0).sum()))
@@ -133,34 +133,36 @@ def grade_flags(texts: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
     A toxic text is grade 2 when features found in toxic texts only make up more
     of it than of the median toxic text.
     """
-    seen = [np.bincount(np.concatenate([np.unique(t) for t, y in zip(texts, toxic, strict=True) if y == k] or [np.array([], np.int64)]), minlength=FEATURES) for k in (0, 1)]
+    seen = np.zeros((2, FEATURES), np.int64)
+    for codes, flag in zip(texts, toxic, strict=True):
+        seen[int(flag == 1), codes % FEATURES] += 1
     telling = (seen[0] == 0) & (seen[1] >= MIN_DOCUMENTS)
-    share = np.array([telling[t].mean() if len(t) else 0.0 for t in texts])
+    share = np.array([telling[codes % FEATURES].mean() if len(codes) else 0.0 for codes in texts])
     middle = np.median(share[toxic == 1]) if (toxic == 1).any() else 0.0
     return np.where(toxic == 1, np.where(share > middle, 2, 1), 0)
 
 
-def labelled_features(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> pd.DataFrame:
-    """(toxic, features) of at most ``max_labelled`` labelled documents, half of them toxic where there are enough."""
+def labelled_features(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> tuple[list[np.ndarray], np.ndarray]:
+    """Features and toxic flags of at most ``max_labelled`` labelled documents, half of them toxic where there are enough."""
     known = labels.filter("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = [known.filter(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled // 2) for k in (0, 1)]
     # Two integers for each of at most max_labelled rows: small enough to broadcast at any input size.
     rows = F.broadcast(chosen[0].union(chosen[1]))
 
-    @F.pandas_udf("array<int>")
+    @F.pandas_udf("binary")
     def features(texts: pd.Series) -> pd.Series:
-        return texts.map(text_features)
+        return texts.map(lambda t: text_features(t).tobytes())
 
-    return docs.select("doc_id", "text").join(rows, "doc_id").select("toxic", features("text").alias("features")).toPandas()
+    found = docs.select("doc_id", "text").join(rows, "doc_id").select("toxic", features("text").alias("features")).toArrow()
+    return [np.frombuffer(f.as_py(), np.int32) for f in found["features"]], found["toxic"].to_numpy()
 
 
 def fit_severity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> SeverityModel:
     """The model for documents whose ``labels`` (doc_id, toxic 0 or 1) are known; without both kinds of label nothing is toxic."""
-    found = labelled_features(docs, labels, max_labelled)
-    texts = [np.asarray(f, np.int64) for f in found["features"]]
+    texts, toxic = labelled_features(docs, labels, max_labelled)
     if not texts:
         return SeverityModel({}, (np.inf,))
-    return fit_ordinal(texts, grade_flags(texts, found["toxic"].to_numpy()))
+    return fit_ordinal(texts, grade_flags(texts, toxic))
 
 
 class _WordScores(dict):
