@@ -1,23 +1,25 @@
-"""Exact similarity join on word shingles, and the groups of near-duplicates it links.
+"""Similarity join on word shingles, and the groups of near-duplicates it links.
 
 A document is the set of its distinct word shingles. Two documents link when
-the Jaccard similarity of their sets reaches a threshold. The join is exact and
-compares few pairs:
+the Jaccard similarity of their sets reaches a threshold, as counted by an exact
+intersection. Few pairs are compared:
 
 1. Equal sets collapse into one, so exact copies cost nothing further.
 2. The hash space is cut into more parts than two linked sets can differ in, so
-   linked sets agree on a whole part. Sets that share one are candidates. The
-   number of parts depends on the size, in levels; a set near the top of its
-   level also appears in the next.
-3. Connected candidates are compared in size-banded tiles. In a tile, hashed
-   bitmaps bound the overlap of every pair from above by counting bits; pairs
-   that may reach the threshold, and are not connected yet, get an exact
-   intersection of their sorted arrays. A tile returns at most one link for
-   each member, never all pairs.
+   that sets of a linked pair agree on a given part with a chance of a third or
+   more. Sets that agree on one of 40 parts are candidates; a linked pair is
+   missed once in 10 million at the threshold and less above it, whatever the
+   size of the texts. The number of parts depends on the size, in levels; a set
+   near the top of its level also appears in the next.
+3. Connected candidates are compared in tiles. In a tile, hashed bitmaps bound
+   the overlap of every pair from above by counting bits; pairs that may reach
+   the threshold, and are not connected yet, get an exact intersection of their
+   sorted arrays. A tile returns at most one link for each member, never all
+   pairs. Groups too large for a tile are dealt over tiles by size band, as only
+   sets of the same or the next band can link, and by blocks within a band.
 4. Connected components over the links give the groups.
 
-Large candidate groups are dealt over many tiles by bytes, so no task holds a
-whole group.
+No task holds a whole group, however many copies it has.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm.components import connected_components
@@ -35,7 +37,10 @@ from marketlake.llm.storage import LAST_ID, order_id, stored, text_key
 from marketlake.llm.words import mix, shingle_hashes, word_hashes
 
 LEVEL = 1.5
-TILE_BYTES = 16 << 20
+PARTS_COMPARED = 40
+TILE_BYTES = 32 << 20
+TILE_SETS = 4000
+TILE = "array<struct<tile_band:int,i:int,j:int,below:int,upper:boolean>>"
 
 
 def shingle_set(text: str | None, words: int) -> np.ndarray:
@@ -45,28 +50,31 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
 
 
 def part_keys(shingles: np.ndarray, threshold: float) -> np.ndarray:
-    """Keys of which any two sets as similar as ``threshold`` share at least one."""
+    """Keys of which two sets as similar as ``threshold`` share at least one."""
     size = len(shingles)
     if not size:
         return shingles
     level = math.floor(math.log(size) / math.log(LEVEL) + 1e-9)
     keys = []
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(shingles), dtype=np.uint64)))
     for k in (level, level + 1):
         if k > level and size / threshold < LEVEL**k - 1e-6:
             break
         most_different = (1 - threshold) / (1 + threshold) * 2 * LEVEL ** (k + 1)
         parts = math.floor(most_different + 1e-6) + 1
-        owner = ((shingles >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-        bounds = np.searchsorted(owner, np.arange(parts + 1).astype(np.uint64))
-        full = np.flatnonzero(np.diff(bounds))
-        tag = np.uint64(k << 32)
-        keys.append(mix(mix(sums[bounds[full + 1]] - sums[bounds[full]]) + tag + full.astype(np.uint64)))
-        if len(full) < parts:
-            # Two sets may agree on nothing but empty parts; then both come here, and share one of their first shingles.
-            first = size - math.ceil(threshold * size - 1e-9) + 1
-            keys.append(mix(shingles[:first] + mix(np.array([tag], np.uint64))))
-    return np.concatenate(keys)
+        # Small sets have few parts, so they are cut anew until there are enough; one part is the whole set.
+        cuts = 1 if parts == 1 else -(-PARTS_COMPARED // parts)
+        seeds = mix(np.arange(cuts, dtype=np.uint64) + np.uint64(k << 8))
+        place = (mix(shingles[None, :] ^ seeds[:, None]) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+        place += np.arange(cuts, dtype=np.uint64)[:, None] * np.uint64(parts)
+        cut, member = np.nonzero(place < PARTS_COMPARED)
+        place = place[cut, member]
+        order = np.argsort(place, kind="stable")
+        place = place[order]
+        first = np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1]))) if len(place) else np.array([], np.int64)
+        if len(first):
+            sums = np.add.reduceat(mix(shingles)[member[order]], first)
+            keys.append(mix(mix(sums) + place[first] + np.uint64(k << 32)))
+    return np.concatenate(keys) if keys else shingles[:0]
 
 
 def _digest(docs: DataFrame, words: int, threshold: float) -> DataFrame:
@@ -131,35 +139,49 @@ def _links(docs: DataFrame, digests: DataFrame, groups: DataFrame, words: int, t
     """(a, b) links between set ids, enough to connect every pair as similar as ``threshold``."""
     sets = digests.filter("set_id is not null").groupBy("set_id").agg(F.min(F.struct("_id", "_key")).alias("row"), F.first("size").alias("size"))
     members = stored(sets.join(groups, F.col("set_id") == F.col("node")).select("set_id", "row.*", "size", "component"), "set-members")
-    bytes_ = members.groupBy("component").agg((F.sum("size") * 8).alias("bytes"))
-    blocks = stored(bytes_.select(F.col("component").alias("_component"), F.ceil(F.col("bytes") / TILE_BYTES).alias("blocks")), "set-blocks")
-    members = members.join(blocks, F.col("component") == F.col("_component"))
     band = F.floor(F.log(F.col("size").cast("double")) / F.lit(math.log(1 / threshold)) + 1e-9).cast("int")
-    members = members.select(
-        F.col("_id").alias("_row_id"), F.col("_key").alias("_row_key"), "set_id", "component", band.alias("band"), "blocks",
-        F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int").alias("block"),
+    members = members.withColumn("band", band)
+    # Blocks of each band of a group; a group that fits one tile has none.
+    by_band = members.groupBy("component", "band").agg((F.sum("size") * 8).alias("bytes"), F.count("*").alias("sets"))
+    needed = F.ceil(F.greatest(F.col("bytes") / TILE_BYTES, F.col("sets") / TILE_SETS)).cast("int")
+    fits = (F.sum("bytes") <= TILE_BYTES) & (F.sum("sets") <= TILE_SETS)
+    blocks = by_band.groupBy("component").agg(
+        F.when(~fits, F.map_from_entries(F.collect_list(F.struct("band", needed.alias("blocks"))))).alias("blocks")
     )
+    blocks = stored(blocks.select(F.col("component").alias("_component"), "blocks"), "set-blocks")
+    members = members.join(blocks, F.col("component") == F.col("_component")).select(
+        F.col("_id").alias("_row_id"), F.col("_key").alias("_row_key"), "set_id", "component", "band", "blocks",
+    )
+    # A tile compares a block of a band with a block of that band, or with one of the band below.
+    own = F.pmod(F.xxhash64("set_id"), F.col("blocks")[F.col("band")]).cast("int")
+
+    def tiles(step: int, make) -> Column:
+        count = F.try_element_at("blocks", F.col("band") + step)
+        return F.when(count > 0, F.transform(F.sequence(F.lit(0), count - 1), make)).otherwise(F.array().cast(TILE))
+
+    def tile(band: Column, i: Column, j: Column, below: int, upper: bool) -> Column:
+        return F.struct(band.alias("tile_band"), i.alias("i"), j.alias("j"), F.lit(below).alias("below"), F.lit(upper).alias("upper"))
+
+    members = members.withColumn("tiles", F.when(F.col("blocks").isNull(), F.array(tile(F.lit(0), F.lit(0), F.lit(0), 0, True))).otherwise(
+        F.concat(
+            tiles(0, lambda o: tile(F.col("band"), F.least(own, o), F.greatest(own, o), 0, True)),
+            tiles(-1, lambda o: tile(F.col("band"), own, o, 1, True)),
+            tiles(1, lambda o: tile(F.col("band") + 1, o, own, 1, False)),
+        )
+    )).drop("blocks", "band")
 
     texts = docs.select(order_id().alias("_id"), text_key().alias("_key"), "text")
     same_row = (F.col("_id") == F.col("_row_id")) & (F.col("_key") == F.col("_row_key"))
     texts = texts.join(members, same_row).drop("_id", "_key", "_row_id", "_row_key")
 
     def add_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["set_id", "component", "band", "blocks", "block"]
+        names = ["set_id", "component", "tiles"]
         for batch in batches:
             sets = [shingle_set(t.as_py(), words).tobytes() for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([*[batch.column(n) for n in names], pa.array(sets, pa.binary())], [*names, "shingles"])
 
-    with_sets = texts.mapInArrow(add_sets, "set_id bigint, component bigint, band int, blocks bigint, block int, shingles binary")
-    # A tile compares one block of a band with one block of that band or of the band below.
-    others = F.sequence(F.lit(0), (F.col("blocks") - 1).cast("int"))
-    at_home = F.transform(others, lambda o: F.struct(
-        F.col("band").alias("tile_band"), F.least(F.col("block"), o).alias("i"), F.greatest(F.col("block"), o).alias("j"), F.lit(0).alias("below"), F.lit(True).alias("upper")))
-    as_upper = F.transform(others, lambda o: F.struct(
-        F.col("band").alias("tile_band"), F.col("block").alias("i"), o.alias("j"), F.lit(1).alias("below"), F.lit(True).alias("upper")))
-    as_lower = F.transform(others, lambda o: F.struct(
-        (F.col("band") + 1).alias("tile_band"), o.alias("i"), F.col("block").alias("j"), F.lit(1).alias("below"), F.lit(False).alias("upper")))
-    dealt = with_sets.select("set_id", "component", "shingles", F.inline(F.concat(at_home, as_upper, as_lower)))
+    with_sets = texts.mapInArrow(add_sets, f"set_id bigint, component bigint, tiles {TILE}, shingles binary")
+    dealt = with_sets.select("set_id", "component", "shingles", F.inline("tiles"))
 
     def link_tile(table: pa.Table) -> pa.Table:
         upper = np.array(table["upper"])
