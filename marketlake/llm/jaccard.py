@@ -29,18 +29,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm.components import connected_components
 from marketlake.llm.storage import LAST_ID, order_id, stored, text_key
+from marketlake.llm.tiles import TILE_KEYS, TILES, deal_tiles
 from marketlake.llm.words import mix, shingle_hashes, word_hashes
 
 LEVEL = 1.5
 PARTS_COMPARED = 40
 TILE_BYTES = 32 << 20
 TILE_SETS = 4000
-TILE = "array<struct<tile_band:int,i:int,j:int,below:int,upper:boolean>>"
 
 
 def shingle_set(text: str | None, words: int) -> np.ndarray:
@@ -141,34 +141,8 @@ def _links(docs: DataFrame, digests: DataFrame, groups: DataFrame, words: int, t
     members = stored(sets.join(groups, F.col("set_id") == F.col("node")).select("set_id", "row.*", "size", "component"), "set-members")
     band = F.floor(F.log(F.col("size").cast("double")) / F.lit(math.log(1 / threshold)) + 1e-9).cast("int")
     members = members.withColumn("band", band)
-    # Blocks of each band of a group; a group that fits one tile has none.
-    by_band = members.groupBy("component", "band").agg((F.sum("size") * 8).alias("bytes"), F.count("*").alias("sets"))
-    needed = F.ceil(F.greatest(F.col("bytes") / TILE_BYTES, F.col("sets") / TILE_SETS)).cast("int")
-    fits = (F.sum("bytes") <= TILE_BYTES) & (F.sum("sets") <= TILE_SETS)
-    blocks = by_band.groupBy("component").agg(
-        F.when(~fits, F.map_from_entries(F.collect_list(F.struct("band", needed.alias("blocks"))))).alias("blocks")
-    )
-    blocks = stored(blocks.select(F.col("component").alias("_component"), "blocks"), "set-blocks")
-    members = members.join(blocks, F.col("component") == F.col("_component")).select(
-        F.col("_id").alias("_row_id"), F.col("_key").alias("_row_key"), "set_id", "component", "band", "blocks",
-    )
-    # A tile compares a block of a band with a block of that band, or with one of the band below.
-    own = F.pmod(F.xxhash64("set_id"), F.col("blocks")[F.col("band")]).cast("int")
-
-    def tiles(step: int, make) -> Column:
-        count = F.try_element_at("blocks", F.col("band") + step)
-        return F.when(count > 0, F.transform(F.sequence(F.lit(0), count - 1), make)).otherwise(F.array().cast(TILE))
-
-    def tile(band: Column, i: Column, j: Column, below: int, upper: bool) -> Column:
-        return F.struct(band.alias("tile_band"), i.alias("i"), j.alias("j"), F.lit(below).alias("below"), F.lit(upper).alias("upper"))
-
-    members = members.withColumn("tiles", F.when(F.col("blocks").isNull(), F.array(tile(F.lit(0), F.lit(0), F.lit(0), 0, True))).otherwise(
-        F.concat(
-            tiles(0, lambda o: tile(F.col("band"), F.least(own, o), F.greatest(own, o), 0, True)),
-            tiles(-1, lambda o: tile(F.col("band"), own, o, 1, True)),
-            tiles(1, lambda o: tile(F.col("band") + 1, o, own, 1, False)),
-        )
-    )).drop("blocks", "band")
+    members = deal_tiles(members, "component", "set_id", F.col("size") * 8, TILE_BYTES, TILE_SETS)
+    members = members.withColumnsRenamed({"_id": "_row_id", "_key": "_row_key"}).drop("size")
 
     texts = docs.select(order_id().alias("_id"), text_key().alias("_key"), "text")
     same_row = (F.col("_id") == F.col("_row_id")) & (F.col("_key") == F.col("_row_key"))
@@ -180,7 +154,7 @@ def _links(docs: DataFrame, digests: DataFrame, groups: DataFrame, words: int, t
             sets = [shingle_set(t.as_py(), words).tobytes() for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([*[batch.column(n) for n in names], pa.array(sets, pa.binary())], [*names, "shingles"])
 
-    with_sets = texts.mapInArrow(add_sets, f"set_id bigint, component bigint, tiles {TILE}, shingles binary")
+    with_sets = texts.mapInArrow(add_sets, f"set_id bigint, component bigint, tiles {TILES}, shingles binary")
     dealt = with_sets.select("set_id", "component", "shingles", F.inline("tiles"))
 
     def link_tile(table: pa.Table) -> pa.Table:
@@ -192,7 +166,7 @@ def _links(docs: DataFrame, digests: DataFrame, groups: DataFrame, words: int, t
         links = link_sets(np.array(table["set_id"]), sets, threshold, upper if below else None)
         return pa.table({"a": pa.array([x[0] for x in links], pa.int64()), "b": pa.array([x[1] for x in links], pa.int64())})
 
-    return dealt.groupBy("component", "tile_band", "i", "j", "below").applyInArrow(link_tile, "a bigint, b bigint")
+    return dealt.groupBy("component", *TILE_KEYS).applyInArrow(link_tile, "a bigint, b bigint")
 
 
 def similarity_groups(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
