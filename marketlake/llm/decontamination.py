@@ -166,6 +166,7 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def cut_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` with every benchmark passage cut out of ``text``, the rest of the text unchanged."""
+    names = docs.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -180,8 +181,8 @@ def cut_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                         at = words[s["stop"] - 1][1]
                     text = b"".join([*kept, raw[at:]]).decode("utf-8", "replace")
                 texts.append(text)
-            columns = [pa.array(texts, pa.string()) if n == "text" else batch.column(n) for n in docs.columns]
-            yield pa.RecordBatch.from_arrays(columns, docs.columns)
+            columns = [pa.array(texts, pa.string()) if n == "text" else batch.column(n) for n in names]
+            yield pa.RecordBatch.from_arrays(columns, names)
 
     return benchmark_hits(docs, benchmark).mapInArrow(cut, docs.schema)
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Iterator
+from itertools import islice
 from zlib import crc32
 
 import numpy as np
@@ -86,7 +87,8 @@ class WordEncoder:
 
     def _learn(self, words: set[str]) -> None:
         if len(self.known) > CACHED_WORDS:
-            self.known = {"": b""}
+            # Frequent words came first, so the older half is the better one.
+            self.known = dict(islice(self.known.items(), CACHED_WORDS // 2))
         new = [w for w in words if w not in self.known]
         # A closing run of punctuation is split off by the tokenizer anyway.
         cut = {w: w.rstrip(self._PUNCTUATION) for w in new}
