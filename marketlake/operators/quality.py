@@ -43,7 +43,7 @@ def distinct_values(df: DataFrame, column: str = "symbol") -> DataFrame:
 
 def null_counts(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     """One row: for each output name, rows whose mapped column is NULL."""
-    return df.agg(*[_count_if(F.col(c).isNull()).alias(out) for out, c in columns.items()])
+    return df.agg(*[F.coalesce(_count_if(F.col(c).isNull()), F.lit(0)).cast("bigint").alias(out) for out, c in columns.items()])
 
 
 def key_groups(df: DataFrame, keys: list[str]) -> DataFrame:

@@ -27,7 +27,9 @@ from marketlake.operators import quality, ranking
 from marketlake.operators.bars import resolve_bars
 from marketlake.schemas import ALERTS, BRONZE, FEATURES, RANKING
 from marketlake.session import cut_lineage
-from marketlake.sources import catalog, lake as lk, vendor
+from marketlake.sources import catalog, vendor
+from marketlake.sources import lake as lk
+from marketlake.sources.tables import align
 
 log = logging.getLogger(__name__)
 
@@ -85,7 +87,7 @@ def failure_report(
 ) -> DataFrame:
     """The short report of a failed layer run, naming the step that failed."""
     message = error if isinstance(error, str) else f"{type(error).__name__}: {error}"
-    row = (pipeline, layer, run_ts.isoformat(), step, "FAILED", "FAILED", message[:2000])
+    row = (pipeline, layer, run_ts.isoformat(), step, "FAILED", "FAILED", message)
     return spark.createDataFrame([row], FAILURE_REPORT_SCHEMA)
 
 
@@ -130,17 +132,20 @@ def bronze_job(
         # would answer differently when called again.
         batch = cut_lineage(batch)
         vendor.require_rows(batch)
-        if fetch is None:
-            # Export rows of requested symbols whose date text cannot be parsed.
-            _quarantine_unparseable(export, watchlist, lake, run.run_date)
         run.step = "Bronze data exportation"
-        # A rerun of the same run (same run_ts) finds its committed rows and
-        # does not append them again; a job's write commits all or nothing.
+        # A rerun of the same run (same run_ts) appends only the rows that the
+        # earlier try did not store, so the full batch is there once.
         stored = lk.read_bronze_lake(spark, lake).where(
             (F.col("ingestion_date") == F.lit(run.run_date)) & (F.col("ingestion_timestamp") == F.lit(run_ts))
         )
         if stored.isEmpty():
+            if fetch is None:
+                # Export rows of requested symbols whose date text cannot be parsed.
+                _quarantine_unparseable(export, watchlist, lake, run.run_date)
             lk.append_partition(batch, lake.bronze, BRONZE, run.run_date)
+        else:
+            missing = cut_lineage(align(batch, BRONZE).exceptAll(stored.drop("ingestion_date")))
+            lk.append_partition(missing, lake.bronze, BRONZE, run.run_date)
         run.write_report(quality.bronze_report(batch, watchlist))
         return lk.read_bronze_lake(spark, lake).where(
             (F.col("ingestion_date") == F.lit(run.run_date)) & (F.col("ingestion_timestamp") == F.lit(run_ts))

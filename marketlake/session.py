@@ -53,15 +53,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def cluster_settings(input_bytes: int, target_partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
     """Spark settings sized for a run over ``input_bytes`` of bronze Parquet.
 
-    Shuffle partitions start at one per ``target_partition_bytes`` of input,
-    capped at 50,000: the first shuffle carries bars already reduced map-side
-    (repeated versions collapse), so it moves well under the input size, and
-    map-output tracking grows with map tasks x reduce partitions. AQE
+    Shuffle partitions start at one per ``target_partition_bytes`` of input, so
+    each stays of that size however large the input is; raise the target, and
+    the executors' memory, where there would be too many to track. AQE
     coalesces partitions where the data is smaller still (after bar
     resolution, per-symbol series) and splits skewed ones; broadcasts stay
     under an explicit size bound.
     """
-    partitions = min(50_000, max(200, -(-input_bytes // target_partition_bytes)))
+    partitions = max(200, -(-input_bytes // target_partition_bytes))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -37,6 +37,11 @@ class Lake:
     def bronze(self) -> str:
         return self.data("bronze")
 
+    @property
+    def streamed_bronze(self) -> str:
+        """Streams land apart: a folder with a stream's log shows readers nothing but that stream's files."""
+        return f"{self.root.rstrip('/')}/bronze/streamed"
+
     @property
     def silver(self) -> str:
         return self.data("silver")
@@ -91,7 +96,8 @@ def read_dataset(
 
 
 def read_bronze_lake(spark: SparkSession, lake: Lake) -> DataFrame:
-    return read_dataset(spark, lake.bronze, BRONZE)
+    """All bronze rows, landed by jobs and by streams."""
+    return read_dataset(spark, lake.bronze, BRONZE).union(read_dataset(spark, lake.streamed_bronze, BRONZE))
 
 
 def read_silver_lake(spark: SparkSession, lake: Lake) -> DataFrame:

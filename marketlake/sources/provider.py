@@ -69,7 +69,7 @@ def _fetch_partition(provider: Provider, start: dt.date, end: dt.date) -> Callab
                         continue
                     yield provider_frame_to_bars(frame, symbol)[FETCH_SCHEMA.fieldNames()]
                 except Exception as error:
-                    yield _error_row(symbol, f"{type(error).__name__}: {error}"[:2000])
+                    yield _error_row(symbol, f"{type(error).__name__}: {error}")
 
     return run
 

@@ -24,7 +24,7 @@ def read_bronze_stream(spark: SparkSession, path: str, max_files_per_trigger: in
 
 
 def land_bronze(stream: DataFrame, lake: lk.Lake, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append the stream to the bronze dataset, partitioned by ingestion_date.
+    """Append the stream to the lake's streamed bronze rows, partitioned by ingestion_date.
 
     The file sink commits each micro-batch in its metadata log together with
     the checkpointed source offsets, so a restart neither loses nor repeats
@@ -38,4 +38,4 @@ def land_bronze(stream: DataFrame, lake: lk.Lake, checkpoint: str, available_now
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start(lk.Lake(lake.root).bronze)
+    return writer.start(lake.streamed_bronze)

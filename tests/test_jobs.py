@@ -17,6 +17,7 @@ from marketlake.plans import inputs, jobs
 from marketlake.schemas import ALERTS, BRONZE
 from marketlake.sources import catalog, vendor
 from marketlake.sources import lake as lk
+from marketlake.streaming.bronze import land_bronze, read_bronze_stream
 from tests.helpers import bag
 
 AS_OF = dt.date(2026, 3, 13)
@@ -227,3 +228,28 @@ def test_bronze_rerun_of_same_run_does_not_duplicate(spark, odd, scratch):
     first = jobs.bronze_job(spark, lake, export, watch, AS_OF, RUN_TS).count()
     again = jobs.bronze_job(spark, lake, export, watch, AS_OF, RUN_TS).count()
     assert first == again == lk.read_bronze_lake(spark, lake).count()
+
+
+def test_rerun_after_a_partial_write_stores_the_full_batch(spark, tmp_path):
+    """Bars made up for the test: one of four rows was stored before the first try stopped."""
+    run_ts = dt.datetime(2026, 3, 6, 23, 0)
+    lake = lk.Lake(str(tmp_path / "lake"))
+    days = [(f"2026-03-0{d}", 10.0, 11.0, 9.0, 10.0 + d, 10.0, 100.0, "ABCD") for d in range(1, 5)]
+    export = spark.createDataFrame(days, "date string, open double, high double, low double, close double, adj_close double, volume double, symbol string")
+    watchlist = spark.createDataFrame([("ABCD", "US")], "symbol string, market string")
+    full = jobs.bronze_job(spark, lk.Lake(str(tmp_path / "other")), export, watchlist, run_ts.date(), run_ts)
+    lk.append_partition(full.limit(1).drop("ingestion_date"), lake.bronze, BRONZE, run_ts.date())
+    for _ in range(2):
+        stored = jobs.bronze_job(spark, lake, export, watchlist, run_ts.date(), run_ts)
+        assert sorted(r["close"] for r in stored.collect()) == [11.0, 12.0, 13.0, 14.0]
+
+
+def test_streamed_rows_do_not_hide_rows_of_jobs(spark, tmp_path):
+    """Rows from a job before and after a stream are all readable."""
+    lake = lk.Lake(str(tmp_path / "lake"))
+    row = lambda symbol: spark.createDataFrame([(dt.date(2026, 3, 2), 10.0, symbol, dt.date(2026, 3, 6))], "date date, close double, symbol string, ingestion_date date")
+    lk.append_partition(row("AAAA"), lake.bronze, BRONZE)
+    row("BBBB").write.parquet(str(tmp_path / "arriving"))
+    land_bronze(read_bronze_stream(spark, str(tmp_path / "arriving")), lake, str(tmp_path / "checkpoint")).awaitTermination()
+    lk.append_partition(row("CCCC"), lake.bronze, BRONZE)
+    assert sorted(r["symbol"] for r in lk.read_bronze_lake(spark, lake).collect()) == ["AAAA", "BBBB", "CCCC"]
