@@ -49,14 +49,15 @@ def frequent_words(docs: DataFrame) -> np.ndarray:
 
 def suffix_groups(words: np.ndarray, frequent: np.ndarray, depth: int) -> np.ndarray:
     """For each suffix of at least ``depth`` words, the hash of its prefix up to the first word that is not frequent."""
-    count = len(words) - depth + 1
-    common = np.isin(words, frequent)
-    prefix, open_ = mix(words[:count]), common[:count].copy()
+    padded = np.append(frequent, np.uint64(0))
+    common = padded[np.searchsorted(frequent, words)] == words
+    prefix = mix(words[: len(words) - depth + 1])
+    open_ = np.flatnonzero(common[: len(prefix)])
     for i in range(1, depth):
-        if not open_.any():
+        if not len(open_):
             break
-        prefix = np.where(open_, mix(prefix + words[i : i + count]), prefix)
-        open_ &= common[i : i + count]
+        prefix[open_] = mix(prefix[open_] + words[open_ + i])
+        open_ = open_[common[open_ + i]]
     return prefix
 
 

@@ -45,11 +45,22 @@ def word_hashes(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
-    """Hash of every run of ``size`` word hashes; fewer words make one run, none make none."""
+    """Hash of every run of ``size`` word hashes; fewer words make one run, none make none.
+
+    Runs of 1, 2, 4 and more words are hashed by joining two neighbours of half
+    the length; those that add up to ``size`` make the result.
+    """
     if not len(words):
         return words
     size = min(size, len(words))
-    runs = np.zeros(len(words) - size + 1, np.uint64)
-    for i in range(size):
-        runs = mix(runs * _BASE + words[i : i + len(runs)] + np.uint64(size))
-    return runs
+    count = len(words) - size + 1
+    runs, at = np.full(count, size, np.uint64), 0
+    part, width = words, 1
+    while True:
+        if size & width:
+            runs = mix(runs * _BASE + part[at : at + count])
+            at += width
+        if 2 * width > size:
+            return runs
+        part = mix(part[:-width] * _BASE + part[width:])
+        width *= 2
