@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm.recurrence import bucket_count, covered, joined_marks, shared_keys, with_marks
+from marketlake.llm.recurrence import bucket_count, covered, read_marks, shared_keys, with_marks
 from marketlake.llm.words import mix, shingle_hashes, word_hashes
 
 DEPTH = 13
@@ -88,7 +88,7 @@ def remove_repeated_passages(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
             counts, removed, texts = [], [], []
             for text, marks in zip(batch.column("text"), batch.column("marks"), strict=True):
                 raw = (text.as_py() or "").encode("utf-8", "replace")
-                words, gone = raw.split(), joined_marks(marks)
+                words, gone = raw.split(), read_marks(marks)
                 counts.append(len(words))
                 removed.append(0)
                 if len(gone):

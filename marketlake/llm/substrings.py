@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm.recurrence import bucket_count, joined_marks, shared_keys, with_marks
+from marketlake.llm.recurrence import BLOCKS, bucket_count, gather_marks, pack_marks, read_column, read_marks, shared_keys, with_marks
 from marketlake.llm.suffixes import suffix_order
 from marketlake.llm.words import mix
 
@@ -89,11 +89,10 @@ def repeated_starts(texts: list[bytes], ids: np.ndarray) -> tuple[np.ndarray, np
     return found, begins
 
 
-def _sort_shard(table: pa.Table) -> pa.Table:
-    """Runs of places at which strings begin that a smaller id holds, by row."""
-    joined = lambda name, kind: np.concatenate([np.frombuffer(x.as_py(), kind) for x in table[name]])
-    ids, row_keys, counts = joined("ids", np.int64), joined("row_keys", np.int64), joined("counts", np.int32)
-    places, sizes = joined("places", np.int32), joined("sizes", np.int32)
+def _sort_shard(table: pa.Table, shards: int) -> pa.Table:
+    """Runs of places at which strings begin that a smaller id holds, packed by document."""
+    ids, row_keys, counts = read_column(table, "ids", np.int64), read_column(table, "row_keys", np.int64), read_column(table, "counts", np.int32)
+    places, sizes = read_column(table, "places", np.int32), read_column(table, "sizes", np.int32)
     text, ends = b"".join(x.as_py() for x in table["around"]), np.cumsum(sizes, dtype=np.int64)
     row = np.repeat(np.arange(len(ids)), counts)
     numbers: dict[bytes, int] = {}
@@ -111,9 +110,7 @@ def _sort_shard(table: pa.Table) -> pa.Table:
     at, start = np.nonzero(change == 1)
     _, stop = np.nonzero(change == -1)
     runs = np.stack((places[at] + start, places[at] + stop), axis=1).astype(np.int32)
-    rows, first = np.unique(row[at], return_index=True)
-    marks = [m.tobytes() for m in np.split(runs, first[1:])] if len(rows) else []
-    return pa.table({"_id": ids[rows], "_key": row_keys[rows], "marks": pa.array(marks, pa.binary())})
+    return pack_marks(ids, row_keys, row[at], runs.view(np.uint64).ravel(), shards)
 
 
 def repeated_strings(docs: DataFrame) -> DataFrame:
@@ -131,7 +128,7 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
         for batch in batches:
             by_shard: dict[int, list] = {}
             for row, key, text, marks in zip(*(batch.column(c) for c in ("_id", "_key", "text", "marks")), strict=True):
-                raw, shared = _bytes(text), joined_marks(marks)
+                raw, shared = _bytes(text), read_marks(marks)
                 places, hashes = anchors(raw)
                 known = np.isin(hashes, shared)
                 places, dealt = places[known], (mix(hashes[known]) >> np.uint64(20)) % np.uint64(shards)
@@ -150,8 +147,8 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
 
     around = candidates.filter("marks is not null").select("_id", "_key", "text", "marks")
     dealt = around.mapInArrow(surroundings, "shard int, ids binary, row_keys binary, counts binary, places binary, sizes binary, around binary")
-    runs = dealt.groupBy("shard").applyInArrow(_sort_shard, "_id bigint, _key bigint, marks binary")
-    return with_marks(docs, runs.groupBy("_id", "_key").agg(F.collect_set("marks").alias("marks")), "repeated-strings")
+    runs = dealt.groupBy("shard").applyInArrow(lambda table: _sort_shard(table, shards), BLOCKS)
+    return with_marks(docs, gather_marks(runs), "repeated-strings")
 
 
 def remove_repeated_strings(docs: DataFrame) -> DataFrame:
@@ -167,11 +164,10 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
         for batch in batches:
             results = []
             for text, marks in zip(batch.column("text"), batch.column("marks"), strict=True):
-                raw, parts = _bytes(text), [np.frombuffer(m, np.int32).reshape(-1, 2) for m in marks.as_py() or []]
+                raw, runs = _bytes(text), read_marks(marks).view(np.int32).reshape(-1, 2)
                 change = np.zeros(len(raw) + 1, np.int64)
-                for runs in parts:
-                    np.add.at(change, runs[:, 0], 1)
-                    np.add.at(change, runs[:, 1] - 1 + LENGTH, -1)
+                np.add.at(change, runs[:, 0], 1)
+                np.add.at(change, runs[:, 1] - 1 + LENGTH, -1)
                 gone = np.cumsum(change[:-1]) > 0
                 spans = int((np.diff(np.concatenate(([False], gone)).astype(np.int8)) == 1).sum())
                 results.append((len(raw), int(gone.sum()), spans, raw[~gone].tobytes()))
