@@ -64,6 +64,20 @@ def anchors(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return places, hashes[places]
 
 
+def anchored_strings(places: np.ndarray, hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """First and last start of the ``LENGTH``-byte strings that each anchor of a text of ``size`` bytes stands for.
+
+    A string belongs to its leftmost smallest anchor, so strings that reach a smaller
+    neighbour are left to that one. Every string has an anchor that keeps it.
+    """
+    first, last = np.maximum(places - (LENGTH - ANCHOR), 0), np.minimum(places, size - LENGTH)
+    after = np.flatnonzero(hashes[:-1] <= hashes[1:]) + 1
+    first[after] = np.maximum(first[after], places[after - 1] + 1)
+    before = np.flatnonzero(hashes[1:] < hashes[:-1])
+    last[before] = np.minimum(last[before], places[before + 1] - (LENGTH - ANCHOR) - 1)
+    return first, last
+
+
 def _bytes(text: pa.Scalar) -> np.ndarray:
     return np.frombuffer((text.as_py() or "").encode("utf-8", "replace"), np.uint8)
 
@@ -130,9 +144,10 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
             for row, key, text, marks in zip(*(batch.column(c) for c in ("_id", "_key", "text", "marks")), strict=True):
                 raw, shared = _bytes(text), read_marks(marks)
                 places, hashes = anchors(raw)
-                known = np.isin(hashes, shared)
-                places, dealt = places[known], (mix(hashes[known]) >> np.uint64(20)) % np.uint64(shards)
-                begin, end = np.maximum(places - (LENGTH - ANCHOR), 0), np.minimum(places + LENGTH, len(raw))
+                begin, last = anchored_strings(places, hashes, len(raw))
+                known = np.isin(hashes, shared) & (begin <= last)
+                dealt = (mix(hashes[known]) >> np.uint64(20)) % np.uint64(shards)
+                begin, end = begin[known], last[known] + LENGTH
                 data = raw.tobytes()
                 for shard in np.unique(dealt):
                     here = np.flatnonzero(dealt == shard)

@@ -4,6 +4,8 @@ import random
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from marketlake.llm import embeddings, jaccard, lines, passages, substrings
 from marketlake.llm.suffixes import suffix_order
@@ -73,6 +75,14 @@ def test_suffixes_sorted_with_a_queue_on_disk(text):
     assert found == sorted(found)
 
 
+@given(st.one_of(st.binary(max_size=400), st.lists(st.sampled_from(b"ab "), max_size=400).map(bytes)))
+def test_every_string_has_an_anchor(text):
+    places, hashes = substrings.anchors(np.frombuffer(text, np.uint8))
+    first, last = substrings.anchored_strings(places, hashes, len(text))
+    starts = {at for a, b in zip(first.tolist(), last.tolist(), strict=True) for at in range(a, b + 1)}
+    assert starts == set(range(len(text) - substrings.LENGTH + 1))
+
+
 @pytest.mark.parametrize("tile_sets", [2, 4000])
 def test_similarity_groups(docs, texts, monkeypatch, tile_sets):
     monkeypatch.setattr(jaccard, "TILE_SETS", tile_sets)
