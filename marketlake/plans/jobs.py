@@ -47,6 +47,7 @@ class Run:
     pipeline: str = PIPELINE
     step: str = "start"
     started: float = field(default_factory=time.monotonic)
+    tried_at: dt.datetime = field(default_factory=lambda: dt.datetime.now(dt.timezone.utc))
 
     @property
     def run_date(self) -> dt.date:
@@ -217,7 +218,7 @@ def silver_job(
             # Only each series' newest rows feed the snapshot's features.
             snapshot = feat.snapshot_from_bars(bars)
             run.step = "Silver data exportation"
-            lk.append_partition(snapshot, lake.silver, FEATURES, run.run_date)
+            lk.append_partition(snapshot, lake.silver, FEATURES, run.run_date, stored_at=run.tried_at)
             run.write_report(quality.silver_report(source, bars, required=quality.SILVER_METRIC_COLUMNS))
         finally:
             bars.unpersist()
@@ -229,8 +230,7 @@ def silver_job(
 def stored_snapshot(spark: SparkSession, lake: lk.Lake, run_date: dt.date | None = None) -> DataFrame:
     """The silver snapshot of one run date (default: the latest stored).
 
-    Reruns on the same date append to the same partition, so a symbol is
-    reduced to its row with the latest trade_date.
+    Of several tries on one date the newest counts.
     """
     silver = lk.read_silver_lake(spark, lake)
     day = F.lit(run_date) if run_date is not None else silver.agg(F.max("ingestion_date")).scalar()
@@ -271,8 +271,9 @@ def gold_job(
         run.step = "Market Alerts creation"
         alerts = al.raise_alerts(source)
         run.step = "Gold data exportation"
-        lk.append_partition(ranked, lake.ranking, RANKING, run.run_date)
-        lk.append_partition(alerts, lake.alerts, ALERTS, run.run_date)
+        # The ranking comes last: with it, readers turn to this try.
+        lk.append_partition(alerts, lake.alerts, ALERTS, run.run_date, stored_at=run.tried_at)
+        lk.append_partition(ranked, lake.ranking, RANKING, run.run_date, stored_at=run.tried_at)
         stored_ranking = lk.read_ranking_lake(spark, lake).where(F.col("ingestion_date") == F.lit(run.run_date))
         stored_alerts = lk.read_alerts_lake(spark, lake).where(F.col("ingestion_date") == F.lit(run.run_date))
         run.write_report(quality.gold_report(stored_ranking, stored_alerts))

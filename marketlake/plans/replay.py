@@ -133,7 +133,5 @@ def replay_silver(
             .partitionBy("ingestion_date")
             .parquet(lake.silver)
         )
-    stored = spark.read.schema(with_partition(FEATURES)).parquet(lake.silver) if fs.exists(spark, lake.silver) else (
-        spark.createDataFrame([], with_partition(FEATURES))
-    )
+    stored = lk.read_silver_lake(spark, lake)
     return stored.select(F.col("ingestion_date").alias("run_date"), *FEATURES.fieldNames())

@@ -10,6 +10,10 @@ Layout under a root folder (any Hadoop path)::
 
 Datasets are appended, cast to their declared schema on write and read back
 with it, so an empty dataset reads as zero rows with the full schema.
+
+Silver and gold rows also carry ``stored_at``, one time for each try of a job.
+A rerun appends its rows beside those of the try before and removes nothing;
+readers see only the newest try of each date.
 """
 
 from __future__ import annotations
@@ -26,6 +30,9 @@ from marketlake.sources import fs
 from marketlake.sources.tables import align
 
 
+STORED_AT = "stored_at"
+
+
 @dataclass(frozen=True)
 class Lake:
     root: str
@@ -71,17 +78,21 @@ def append_partition(
     schema: T.StructType,
     run_date: dt.date | None = None,
     partition: str = PARTITION_COLUMN,
+    stored_at: dt.datetime | None = None,
 ) -> None:
     """Append ``df`` cast to ``schema``, partitioned by ``partition``.
 
     With ``run_date`` every row goes under that partition value; otherwise
     ``df`` must carry the partition column. Rows are rebalanced first so a
     large run is written by many tasks into reasonably sized files.
+    ``stored_at`` marks the rows as one try of a silver or gold job.
     """
     if run_date is not None:
         out = align(df, schema).withColumn(partition, F.lit(run_date).cast("date"))
     else:
         out = align(df, with_partition(schema, partition))
+    if stored_at is not None:
+        out = out.withColumn(STORED_AT, F.lit(stored_at).cast("timestamp"))
     out.hint("rebalance").write.mode("append").partitionBy(partition).parquet(path)
 
 
@@ -100,16 +111,30 @@ def read_bronze_lake(spark: SparkSession, lake: Lake) -> DataFrame:
     return read_dataset(spark, lake.bronze, BRONZE).union(read_dataset(spark, lake.streamed_bronze, BRONZE))
 
 
+def _tries(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    return read_dataset(spark, path, T.StructType([*schema.fields, T.StructField(STORED_AT, T.TimestampType())]))
+
+
+def _newest_try(rows: DataFrame, tries: DataFrame) -> DataFrame:
+    """``rows`` of the newest try that ``tries`` holds of their date; rows stored without a time count as the oldest."""
+    newest = tries.groupBy(F.col(PARTITION_COLUMN).alias("_date")).agg(F.max(STORED_AT).alias("_newest"))
+    joined = rows.join(newest, F.col(PARTITION_COLUMN).eqNullSafe(F.col("_date")), "left")
+    return joined.where(F.col(STORED_AT).eqNullSafe(F.col("_newest"))).drop(STORED_AT, "_date", "_newest")
+
+
 def read_silver_lake(spark: SparkSession, lake: Lake) -> DataFrame:
-    return read_dataset(spark, lake.silver, FEATURES)
+    """Every date's snapshot, as its newest try stored it."""
+    return _newest_try(_tries(spark, lake.silver, FEATURES), _tries(spark, lake.silver, FEATURES))
 
 
 def read_ranking_lake(spark: SparkSession, lake: Lake) -> DataFrame:
-    return read_dataset(spark, lake.ranking, RANKING)
+    """Every date's ranking, as its newest try stored it."""
+    return _newest_try(_tries(spark, lake.ranking, RANKING), _tries(spark, lake.ranking, RANKING))
 
 
 def read_alerts_lake(spark: SparkSession, lake: Lake) -> DataFrame:
-    return read_dataset(spark, lake.alerts, ALERTS)
+    """Every date's alerts, of the try that stored its newest ranking: a try may raise no alerts."""
+    return _newest_try(_tries(spark, lake.alerts, ALERTS), _tries(spark, lake.ranking, RANKING))
 
 
 def write_report(report: DataFrame, lake: Lake, layer: str, run_date: dt.date) -> str:

@@ -253,3 +253,19 @@ def test_streamed_rows_do_not_hide_rows_of_jobs(spark, tmp_path):
     land_bronze(read_bronze_stream(spark, str(tmp_path / "arriving")), lake, str(tmp_path / "checkpoint")).awaitTermination()
     lk.append_partition(row("CCCC"), lake.bronze, BRONZE)
     assert sorted(r["symbol"] for r in lk.read_bronze_lake(spark, lake).collect()) == ["AAAA", "BBBB", "CCCC"]
+
+
+def test_rerun_on_the_same_date_replaces_snapshot_ranking_and_alerts(spark, scratch):
+    """Bars made up for the test: a volatile series whose closes are corrected to a calm one before the rerun."""
+    lake = lk.Lake(scratch)
+    schema = "symbol string, date date, close double, volume bigint, ingestion_timestamp timestamp"
+
+    def run(closes):
+        rows = [("A", dt.date(2026, 1, d), close, 10, dt.datetime(2026, 1, 20, 23)) for d, close in enumerate(closes, start=1)]
+        snapshot = jobs.silver_job(spark, lake, RUN_TS, bronze=spark.createDataFrame(rows, schema))
+        ranked = jobs.gold_job(spark, lake, RUN_TS)
+        return [r["close"] for r in snapshot.collect()], ranked.count(), lk.read_alerts_lake(spark, lake).count()
+
+    assert run([8.0, 10.0] * 5) == ([10.0], 1, 1)
+    assert run([9.0] * 10) == ([9.0], 1, 0)
+    assert lk.read_silver_lake(spark, lake).count() == 1
