@@ -63,8 +63,12 @@ class Run:
         ]
 
     def write_report(self, report: DataFrame) -> DataFrame:
+        """Store the report. The data is stored by now, so a failure here is logged and does not fail the job."""
         full = report.select(*self.metadata("SUCCESS"), "*")
-        lk.write_report(full, self.lake, self.layer, self.run_date)
+        try:
+            lk.write_report(full, self.lake, self.layer, self.run_date)
+        except Exception:
+            log.exception("could not write the report of the %s run", self.layer)
         return report
 
     def write_failure(self, error: BaseException) -> None:

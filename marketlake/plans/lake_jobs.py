@@ -163,8 +163,10 @@ def failure_report(spark: SparkSession, folder: str) -> DataFrame:
     lake = _new_lake(spark, "failure-report")
     export, watchlist = inputs.legacy(spark, folder), inputs.watchlist(spark, folder)
     for run in failed:
+        # Collected timestamps are naive, in the local time of this process.
+        started_at = run["started_at"].astimezone(dt.timezone.utc)
         try:
-            jobs.bronze_job(spark, lake, export, watchlist, run["logical_date"], run["started_at"])
+            jobs.bronze_job(spark, lake, export, watchlist, run["logical_date"], started_at)
         except NoDataFetched:
             pass
     schema = T.StructType.fromDDL(jobs.FAILURE_REPORT_SCHEMA)

@@ -269,3 +269,11 @@ def test_rerun_on_the_same_date_replaces_snapshot_ranking_and_alerts(spark, scra
     assert run([8.0, 10.0] * 5) == ([10.0], 1, 1)
     assert run([9.0] * 10) == ([9.0], 1, 0)
     assert lk.read_silver_lake(spark, lake).count() == 1
+
+
+def test_snapshot_is_stored_although_its_report_cannot_be(spark, tmp_path):
+    """A bar made up for the test; a file lies where the reports' folder should be."""
+    (tmp_path / "silver").mkdir()
+    (tmp_path / "silver" / "validation").write_text("in the way")
+    bars = spark.createDataFrame([("A", dt.date(2026, 1, 5), 10.0, 1, dt.datetime(2026, 1, 5, 23))], "symbol string, date date, close double, volume bigint, ingestion_timestamp timestamp")
+    assert jobs.silver_job(spark, lk.Lake(str(tmp_path)), RUN_TS, bronze=bars).count() == 1
