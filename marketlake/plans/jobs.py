@@ -126,7 +126,7 @@ def bronze_job(
     """
 
     def body(run: Run) -> DataFrame:
-        run.step = "Market data fetching"
+        run.step = "fetch bars"
         if fetch is not None:
             fetched = fetch(watchlist, as_of)
         else:
@@ -137,7 +137,7 @@ def bronze_job(
         # would answer differently when called again.
         batch = cut_lineage(batch)
         vendor.require_rows(batch)
-        run.step = "Bronze data exportation"
+        run.step = "store bronze rows"
         # A rerun of the same run (same run_ts) appends only the rows that the
         # earlier try did not store, so the full batch is there once.
         stored = lk.read_bronze_lake(spark, lake).where(
@@ -212,16 +212,16 @@ def silver_job(
     """
 
     def body(run: Run) -> DataFrame:
-        run.step = "Bronze data loading"
+        run.step = "read bronze"
         source = bronze if bronze is not None else lk.read_bronze_lake(spark, lake)
-        run.step = "Bronze data deduplication"
+        run.step = "resolve bars"
         # Both the snapshot and the report read the resolved bars.
         bars = resolve_bars(source).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            run.step = "Market_features creation"
+            run.step = "build snapshot"
             # Only each series' newest rows feed the snapshot's features.
             snapshot = feat.snapshot_from_bars(bars)
-            run.step = "Silver data exportation"
+            run.step = "store snapshot"
             lk.append_partition(snapshot, lake.silver, FEATURES, run.run_date, stored_at=run.tried_at)
             run.write_report(quality.silver_report(source, bars, required=quality.SILVER_METRIC_COLUMNS))
         finally:
@@ -260,7 +260,7 @@ def gold_job(
         raise ValueError(f"scope must be 'latest' or 'all', not {scope!r}")
 
     def body(run: Run) -> DataFrame:
-        run.step = "Silver data loading"
+        run.step = "read snapshot"
         if snapshot is not None:
             source = snapshot
         elif scope == "all":
@@ -270,11 +270,11 @@ def gold_job(
         # Ranking and alerts both read the snapshot (one row per symbol and
         # run): materialise it once instead of re-deriving it for each.
         source = cut_lineage(source)
-        run.step = "Asset Ranking creation"
+        run.step = "rank assets"
         ranked = ranking.asset_ranking(source)
-        run.step = "Market Alerts creation"
+        run.step = "raise alerts"
         alerts = al.raise_alerts(source)
-        run.step = "Gold data exportation"
+        run.step = "store ranking and alerts"
         # The ranking comes last: with it, readers turn to this try.
         lk.append_partition(alerts, lake.alerts, ALERTS, run.run_date, stored_at=run.tried_at)
         lk.append_partition(ranked, lake.ranking, RANKING, run.run_date, stored_at=run.tried_at)

@@ -51,7 +51,7 @@ def test_bronze_job_with_no_data_fails_with_report(spark, odd, scratch):
     with pytest.raises(vendor.NoDataFetched):
         jobs.bronze_job(spark, lake, export, watch, dt.date(2030, 1, 1), RUN_TS)
     (report,) = _reports(scratch, "bronze")
-    assert report["status"] == "FAILED" and report["current_step"] == "Market data fetching"
+    assert report["status"] == "FAILED" and report["current_step"] == "fetch bars"
     assert lk.read_bronze_lake(spark, lake).count() == 0
     assert not glob.glob(f"{scratch}/bronze/quarantine")
 
