@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marketlake.operators.quality import BRONZE_REPORT_SCHEMA
 from marketlake.plans import inputs
+from marketlake.schemas import with_partition
 from marketlake.session import work_folder
 from marketlake.sources import fs
 from marketlake.sources import lake as lk
