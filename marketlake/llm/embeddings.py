@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.components import connected_components
 from marketlake.llm.storage import LAST_ID, order_id, stored
-from marketlake.llm.tiles import TILE_KEYS, deal_tiles
+from marketlake.llm.tiles import TILE_KEYS, deal_tiles, tile_sides
 
 PROJECTIONS = 32
 WINDOW = 1.5
@@ -77,13 +77,13 @@ def similar_pairs(vectors: np.ndarray, threshold: float, upper: np.ndarray | Non
 
 def _link_tile(threshold: float):
     def link(table: pa.Table) -> pa.Table:
-        upper, below = np.array(table["upper"]), table["below"][0].as_py()
+        upper = tile_sides(table)
         nodes, weights = np.array(table["node"]), np.array(table["copies"])
         found = np.zeros(len(nodes), np.int64)
         nearest = np.arange(len(nodes))
-        if len(nodes) > 1 and not (below and (upper.all() or not upper.any())):
+        if len(nodes) > 1 and (upper is None or (upper.any() and not upper.all())):
             vectors = np.array(table["embedding"].to_pylist(), np.float64)
-            a, b = similar_pairs(vectors, threshold, upper if below else None)
+            a, b = similar_pairs(vectors, threshold, upper)
             found = np.bincount(a, weights[b], len(nodes)) + np.bincount(b, weights[a], len(nodes))
             # Linking every vector to the first of its group keeps all groups whole.
             changed = True

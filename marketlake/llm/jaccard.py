@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.components import connected_components
 from marketlake.llm.storage import LAST_ID, order_id, stored, text_key
-from marketlake.llm.tiles import TILE_KEYS, TILES, deal_tiles
+from marketlake.llm.tiles import TILE_KEYS, TILES, deal_tiles, tile_sides
 from marketlake.llm.words import mix, shingle_hashes, word_hashes
 
 LEVEL = 1.5
@@ -158,12 +158,11 @@ def _links(docs: DataFrame, digests: DataFrame, groups: DataFrame, words: int, t
     dealt = with_sets.select("set_id", "component", "shingles", F.inline("tiles"))
 
     def link_tile(table: pa.Table) -> pa.Table:
-        upper = np.array(table["upper"])
-        below = table["below"][0].as_py()
-        if table.num_rows < 2 or (below and (upper.all() or not upper.any())):
+        upper = tile_sides(table)
+        if table.num_rows < 2 or (upper is not None and (upper.all() or not upper.any())):
             return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
         sets = [np.frombuffer(s.as_py(), np.uint64) for s in table["shingles"]]
-        links = link_sets(np.array(table["set_id"]), sets, threshold, upper if below else None)
+        links = link_sets(np.array(table["set_id"]), sets, threshold, upper)
         return pa.table({"a": pa.array([x[0] for x in links], pa.int64()), "b": pa.array([x[1] for x in links], pa.int64())})
 
     return dealt.groupBy("component", *TILE_KEYS).applyInArrow(link_tile, "a bigint, b bigint")

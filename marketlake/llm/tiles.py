@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,15 +21,16 @@ TILES = "array<struct<tile_band:int,i:int,j:int,below:int,upper:boolean>>"
 TILE_KEYS = ("tile_band", "i", "j", "below")
 
 
-def _tile(band: Column, i: Column, j: Column, below: int, upper: bool) -> Column:
-    return F.struct(band.alias("tile_band"), i.alias("i"), j.alias("j"), F.lit(below).alias("below"), F.lit(upper).alias("upper"))
+def _tile(band: Column, i: Column, j: Column, below: int, upper: Column) -> Column:
+    return F.struct(band.alias("tile_band"), i.alias("i"), j.alias("j"), F.lit(below).alias("below"), upper.cast("boolean").alias("upper"))
 
 
 def deal_tiles(members: DataFrame, group: str, member: str, size: Column, max_bytes: int, max_members: int) -> DataFrame:
     """``members`` with ``tiles``, the tiles each belongs to; ``band`` is used up.
 
-    In a tile with ``below`` = 1, ``upper`` members meet only the others; in all
-    other tiles everyone meets everyone.
+    Where ``upper`` is null, everyone in the tile meets everyone. Elsewhere two
+    blocks meet, and the members with ``upper`` meet only those without, so any
+    two members meet in one tile at most.
     """
     by_band = members.groupBy(group, "band").agg(F.sum(size).alias("bytes"), F.count("*").alias("members"))
     needed = F.ceil(F.greatest(F.col("bytes") / max_bytes, F.col("members") / max_members)).cast("int")
@@ -42,9 +45,14 @@ def deal_tiles(members: DataFrame, group: str, member: str, size: Column, max_by
         return F.when(count > 0, F.transform(F.sequence(F.lit(0), count - 1), make)).otherwise(F.array().cast(TILES))
 
     dealt = F.concat(
-        meet(0, lambda o: _tile(F.col("band"), F.least(own, o), F.greatest(own, o), 0, True)),
-        meet(-1, lambda o: _tile(F.col("band"), own, o, 1, True)),
-        meet(1, lambda o: _tile(F.col("band") + 1, o, own, 1, False)),
+        meet(0, lambda o: _tile(F.col("band"), F.least(own, o), F.greatest(own, o), 0, F.when(own != o, own < o))),
+        meet(-1, lambda o: _tile(F.col("band"), own, o, 1, F.lit(True))),
+        meet(1, lambda o: _tile(F.col("band") + 1, o, own, 1, F.lit(False))),
     )
-    whole = F.array(_tile(F.lit(0), F.lit(0), F.lit(0), 0, True))
+    whole = F.array(_tile(F.lit(0), F.lit(0), F.lit(0), 0, F.lit(None)))
     return joined.withColumn("tiles", F.when(F.col("blocks").isNull(), whole).otherwise(dealt)).drop("_group", "blocks", "band")
+
+
+def tile_sides(table: pa.Table) -> np.ndarray | None:
+    """``upper`` of the members of one tile; None where everyone meets everyone."""
+    return None if table["upper"].null_count else np.array(table["upper"])

@@ -121,7 +121,9 @@ def test_recurring_lines_go_but_copies_stay(spark):
     assert found[200]["text"] is None and found[201]["text"] == ""
 
 
-def test_vectors_link_by_cosine_within_a_label(spark):
+@pytest.mark.parametrize("tile_vectors", [8, 1500])
+def test_vectors_link_by_cosine_within_a_label(spark, monkeypatch, tile_vectors):
+    monkeypatch.setattr(embeddings, "TILE_VECTORS", tile_vectors)
     rng = np.random.default_rng(2)
     centres = rng.standard_normal((12, 16))
     vectors = [(k, (centres[k % 12] + rng.standard_normal(16) * 0.12).tolist(), k % 2) for k in range(120)]
@@ -132,6 +134,7 @@ def test_vectors_link_by_cosine_within_a_label(spark):
     unit = np.array([v[1] for v in sound]) / np.linalg.norm([v[1] for v in sound], axis=1, keepdims=True)
     label = np.array([v[2] for v in sound])
     links = ((unit @ unit.T >= 0.93) & (label[:, None] == label)).sum(axis=1) - 1
+    assert all(found[v[0]]["n_links"] <= n for v, n in zip(sound, links, strict=True))
     reached = sum(found[v[0]]["n_links"] for v in sound)
     assert 0.9 * links.sum() <= reached <= links.sum()
     assert all(found[i]["n_links"] == 0 and found[i]["kept"] for i in (201, 202, 203, 204, 205))
