@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from marketlake.llm.components import connected_components
 from marketlake.llm.storage import LAST_ID, order_id, stored, text_key
 from marketlake.llm.tiles import TILE_KEYS, TILES, deal_tiles, tile_sides
-from marketlake.llm.words import mix, shingle_hashes, word_hashes
+from marketlake.llm.words import WORD, mix, shingle_hashes, word_hashes
 
 LEVEL = 1.5
 PARTS_COMPARED = 40
@@ -168,6 +168,19 @@ def _links(docs: DataFrame, digests: DataFrame, groups: DataFrame, words: int, t
     return dealt.groupBy("component", *TILE_KEYS).applyInArrow(link_tile, "a bigint, b bigint")
 
 
+def similar_rows(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
+    """(_id, _key, size, component) of every row of ``docs``; rows that links connect share a component.
+
+    ``size`` is the number of shingles. A null or wordless text has no component.
+    ``_id`` and ``_key`` name the row (see ``storage``).
+    """
+    digests = stored(_digest(docs, words, threshold), "shingle-digests")
+    links = _links(docs, digests, _candidate_groups(digests), words, threshold)
+    groups = connected_components(links, "a", "b")
+    rows = digests.select("_id", "_key", "size", "set_id").join(groups, F.col("set_id") == F.col("node"), "left")
+    return stored(rows.select("_id", "_key", "size", F.coalesce("component", "set_id").alias("component")), "set-components")
+
+
 def similarity_groups(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
     """(_id, _key, n_shingles, component_id) of every row of ``docs``.
 
@@ -177,11 +190,7 @@ def similarity_groups(docs: DataFrame, words: int = 5, threshold: float = 0.8) -
     such rows has a null component_id. ``_id`` and ``_key`` name the row (see
     ``storage``); identical rows give identical results.
     """
-    digests = stored(_digest(docs, words, threshold), "shingle-digests")
-    links = _links(docs, digests, _candidate_groups(digests), words, threshold)
-    groups = connected_components(links, "a", "b")
-    rows = digests.select("_id", "_key", "size", "set_id").join(groups, F.col("set_id") == F.col("node"), "left")
-    rows = stored(rows.select("_id", "_key", "size", F.coalesce("component", "set_id").alias("component")), "set-components")
+    rows = similar_rows(docs, words, threshold)
     first = rows.filter("component is not null").groupBy("component").agg(F.min("_id").alias("first"))
     first = stored(first.select(F.col("component").alias("_component"), "first"), "first-members")
     found = rows.join(first, F.col("component") == F.col("_component"), "left")
@@ -190,13 +199,19 @@ def similarity_groups(docs: DataFrame, words: int = 5, threshold: float = 0.8) -
 
 
 def keep_first(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the smallest doc_id, unchanged."""
-    groups = similarity_groups(docs, words, threshold)
-    first = groups.filter(F.col("component_id").eqNullSafe(F.nullif("_id", F.lit(LAST_ID)))).groupBy("_id").agg(F.min("_key").alias("_key"))
-    kept = stored(first.select(F.col("_id").alias("_first_id"), F.col("_key").alias("_first_key")), "first-documents")
-    rows = docs.withColumns({"_id": order_id(), "_key": text_key()})
+    """One document of each group of near-duplicates: the one with the smallest doc_id, unchanged.
+
+    Only the texts decide what is a duplicate: rows that share a doc_id, or have
+    none, all stay if their texts differ. Every row without words stays.
+    """
+    grouped = similar_rows(docs, words, threshold).filter("component is not null")
+    first = grouped.groupBy("component").agg(F.min(F.struct("_id", "_key")).alias("row"))
+    kept = stored(first.select(F.col("row._id").alias("_first_id"), F.col("row._key").alias("_first_key")), "first-documents")
+    has_words = F.coalesce(F.col("text").rlike(WORD), F.lit(False))
+    rows = docs.filter(has_words).withColumns({"_id": order_id(), "_key": text_key()})
     same = (F.col("_id") == F.col("_first_id")) & (F.col("_key") == F.col("_first_key"))
-    return rows.join(kept, same, "left_semi").dropDuplicates(["_id", "_key"]).select(*docs.columns)
+    firsts = rows.join(kept, same, "left_semi").dropDuplicates(["_id", "_key"]).select(*docs.columns)
+    return firsts.union(docs.filter(~has_words))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

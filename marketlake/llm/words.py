@@ -7,6 +7,8 @@ import numpy as np
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True
+# Matches in a text that has a word.
+WORD = r"[^ \x09-\x0D]"
 
 
 def mix(x: np.ndarray) -> np.ndarray:

@@ -109,6 +109,14 @@ def test_one_document_of_each_group_stays(docs):
     assert {4, 5, 7, 8, 9, 21, 23} <= set(kept)
 
 
+def test_unlike_documents_stay_whatever_their_ids(spark):
+    unlike = [f"{w}one {w}two {w}three {w}four {w}five {w}six" for w in "abcdef"]
+    rows = [(None, unlike[0]), (None, unlike[1]), (None, unlike[1]), (5, unlike[2]), (5, unlike[3]), (5, unlike[4]), (6, unlike[4]), (3, unlike[5])]
+    rows += [(None, None), (None, ""), (None, " \n"), (5, None), (5, None)]
+    kept = jaccard.keep_first(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    same(kept.collect(), rows[:2] + rows[3:6] + rows[7:])
+
+
 def test_recurring_lines_go_but_copies_stay(spark):
     body = lambda k: " ".join(f"word{chr(97 + k)}{chr(97 + j)}" for j in range(20))
     rows = [(k, f"Posted on 2024-01-{k:02d} by the web team today\n{body(k)}\n") for k in range(12)]
