@@ -76,22 +76,45 @@ def plain_address(url: Column) -> Column:
     return F.when(url.contains("://"), F.concat(F.lit("//"), url_host(url), rest))
 
 
-def declared_target(url: Column, html: Column) -> Column:
-    """The address a page redirects to or names as canonical, made absolute; null without one."""
-    link = F.regexp_extract(html, r"""(?i)<link\b(?=[^>]*\brel=["']?canonical\b)[^>]*\bhref=["']?([^"'\s>]+)""", 1)
-    refresh = F.regexp_extract(html, r"""(?i)<meta\b(?=[^>]*\bhttp-equiv=["']?refresh\b)[^>]*\burl=["']?([^"'\s>]+)""", 1)
-    target = F.coalesce(F.nullif(refresh, F.lit("")), F.nullif(link, F.lit("")))
+def declared_links(html: Column) -> Column:
+    """Every address that a page redirects to or names as canonical, as written there."""
+    link = r"""(?i)<link\b(?=[^>]*\brel=["']?canonical\b)[^>]*\bhref=["']?([^"'\s>]+)"""
+    refresh = r"""(?i)<meta\b(?=[^>]*\bhttp-equiv=["']?refresh\b)[^>]*\burl=["']?([^"'\s>]+)"""
+    found = F.concat(F.regexp_extract_all(html, F.lit(refresh), 1), F.regexp_extract_all(html, F.lit(link), 1))
+    return F.transform(found, lambda target: F.replace(target, F.lit("&amp;"), F.lit("&")))
+
+
+def _without_dots(path: Column) -> Column:
+    """``path``, which starts with a slash, with its ``.`` and ``..`` segments followed."""
+    segments = F.split(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), "/", -1)
+    step = lambda done, s: (
+        F.when(s == "..", F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(0)))).when(s == ".", done).otherwise(F.concat(done, F.array(s)))
+    )
+    followed = F.aggregate(F.slice(segments, F.lit(2), F.size(segments)), F.array().cast("array<string>"), step)
+    return F.concat(F.lit("/"), F.array_join(followed, "/"))
+
+
+def absolute_address(url: Column, target: Column) -> Column:
+    """``target`` as a link on the page ``url``; null if it leads to no other page."""
     root = F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*)", 1)
-    return F.when(target.startswith("//"), F.concat(F.lit("https:"), target)).when(
-        target.startswith("/"), F.concat(root, target)
-    ).when(target.contains("://"), target)
+    folder = F.regexp_replace(url_path(url), "[^/]*$", "")
+    path, rest = F.regexp_extract(target, r"(?s)^([^?#]*)", 1), F.regexp_extract(target, r"(?s)^[^?#]*(.*)$", 1)
+    below = F.concat(F.when(folder == "", "/").otherwise(folder), path)
+    return (
+        F.when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), F.when(target.contains("://"), target))
+        .when(target.startswith("//"), F.concat(F.lit("https:"), target))
+        .when(target.startswith("#") | (root == ""), None)
+        .when(target.startswith("?"), F.concat(root, url_path(url), target))
+        .otherwise(F.concat(root, _without_dots(F.when(target.startswith("/"), path).otherwise(below)), rest))
+    )
 
 
 def alias_edges(pages: DataFrame) -> DataFrame:
     """``(url, target)`` of every redirect and canonical link that the pages declare, and of each URL's plain form."""
-    declared = pages.select("url", declared_target(F.col("url"), F.col("html")).alias("target"))
-    named = declared.filter("target is not null")
-    plain = declared.select("url").union(named.select("target")).select("url", plain_address(F.col("url")).alias("target"))
+    declared = pages.select("url", F.explode(declared_links(F.col("html"))).alias("link"))
+    named = declared.select("url", absolute_address(F.col("url"), F.col("link")).alias("target")).filter("target is not null")
+    named = stored(named, "declared-links")
+    plain = pages.select("url").union(named.select("target")).select("url", plain_address(F.col("url")).alias("target"))
     return named.union(plain).filter("url <> target")
 
 

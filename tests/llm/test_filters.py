@@ -50,6 +50,18 @@ def test_block_reaches_aliases(spark):
     assert {r["url"]: r["verdict"] for r in urls.judge_urls(pages, edges).collect()} == {"http://a.org/1": "block", "http://a.org/3": "allow"}
 
 
+def test_every_declared_link_is_an_alias(spark):
+    canonical = lambda *links: "".join(f'<link rel="canonical" href="{link}">' for link in links)
+    rows = [
+        ("http://a.org/d/e/p?x=1", '<meta http-equiv="refresh" content="0; url=next.html">' + canonical("../q", "?id=3&amp;n=1", "/r/../s?t=../u")),
+        ("http://a.org", canonical("s/./t/..", "mailto:someone", "#top", "//b.org/v")), ("http://a.org/none", None),
+    ]
+    edges = urls.alias_edges(spark.createDataFrame(rows, "url string, html string")).collect()
+    found = {(r["url"], r["target"]) for r in edges if not r["target"].startswith("//")}
+    first = {"http://a.org/d/e/next.html", "http://a.org/d/q", "http://a.org/d/e/p?id=3&n=1", "http://a.org/s?t=../u"}
+    assert found == {(rows[0][0], t) for t in first} | {(rows[1][0], t) for t in ("http://a.org/s/", "https://b.org/v")}
+
+
 def test_benchmark_passages(spark):
     passage = " ".join(f"w{k}" for k in range(20))
     benchmark = spark.createDataFrame([(1, passage), (2, "tiny item"), (3, None), (4, "")], "item_id int, text string")
