@@ -126,8 +126,10 @@ def judge_urls(pages: DataFrame, edges: DataFrame, rules: Sequence[UrlRule] = SI
     allowed. Columns of these four names are replaced.
     """
     groups = connected_components(edges, "url", "target")
+    # Plain forms only tie URLs together. They have no scheme, so a "://" in them belongs to an address in their path.
+    real = groups.filter(~F.col("node").startswith("//"))
     rule = longest_rule(url_host(F.col("node")), url_path(F.col("node")), rules)
-    decided = groups.select("component", rule["verdict"].alias("found")).filter("found is not null")
+    decided = real.select("component", rule["verdict"].alias("found")).filter("found is not null")
     # "allow" sorts before "block", so the smallest verdict gives allow its precedence.
     verdicts = stored(decided.groupBy("component").agg(F.min("found").alias("_alias_verdict")), "alias-verdicts")
     by_url = groups.join(verdicts, "component").select(F.col("node").alias("_node"), "_alias_verdict")

@@ -62,6 +62,12 @@ def test_every_declared_link_is_an_alias(spark):
     assert found == {(rows[0][0], t) for t in first} | {(rows[1][0], t) for t in ("http://a.org/s/", "https://b.org/v")}
 
 
+def test_addresses_within_a_path_fit_no_rule(spark):
+    pages = spark.createDataFrame([("https://archive.org/web/https://example.com/en/a", ""), ("https://example.com/en/a", "")], "url string, html string")
+    found = {r["url"]: (r["rule"], r["verdict"]) for r in urls.judge_urls(pages, urls.alias_edges(pages)).collect()}
+    assert found == {pages.first()["url"]: (None, "allow"), "https://example.com/en/a": ("example.com/en/", "block")}
+
+
 def test_benchmark_passages(spark):
     passage = " ".join(f"w{k}" for k in range(20))
     benchmark = spark.createDataFrame([(1, passage), (2, "tiny item"), (3, None), (4, "")], "item_id int, text string")
