@@ -7,9 +7,9 @@ In a line of eight words or more, one of the four parts may vary as well, so
 A template that recurs in enough documents is boilerplate, and its lines are
 dropped everywhere.
 
-A document that consists mostly of recurring lines is a copy of other documents
-rather than a page with boilerplate. It stays whole, for document deduplication
-to decide.
+Copies of one document repeat all of its lines, which makes none of them
+boilerplate. So near-copies count as one document, and their lines stay for
+document deduplication to decide.
 """
 
 from __future__ import annotations
@@ -17,12 +17,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.llm.components import connected_components
 from marketlake.llm.storage import order_id, stored, text_key
 
 MIN_DOCUMENTS = 10
 LEADING = 2
 PARTS = 4
 MIN_WORDS_TO_VARY = 8
+SHINGLE_WORDS = 5
+SKETCH = 64
+SKETCH_KEYS = 8
+ALIKE = 0.8
 
 
 def text_lines(text: Column) -> Column:
@@ -51,30 +56,76 @@ def template_keys(line: Column) -> Column:
     return F.when(F.trim(line) == "", F.array().cast("array<bigint>")).otherwise(F.transform(F.array(words), keys)[0])
 
 
-def recurring_templates(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """(template, documents) of the templates found in at least ``min_documents`` rows of ``docs``."""
-    keys = F.array_distinct(F.flatten(F.transform(text_lines(F.col("text")), template_keys)))
-    counts = docs.select(F.explode(keys).alias("template")).groupBy("template").agg(F.count("*").alias("documents"))
-    return counts.filter(F.col("documents") >= min_documents)
+def text_sketch(text: Column) -> Column:
+    """The smallest hashes of the text's word shingles, sorted: a fair sample that similar texts share."""
+    words = F.split(F.trim(F.regexp_replace(F.lower(text), r"\s+", " ")), " ")
+
+    def shingles(w: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(w) - (SHINGLE_WORDS - 1), F.lit(1)))
+        return F.transform(starts, lambda i: F.xxhash64(F.slice(w, i, SHINGLE_WORDS)))
+
+    return F.slice(F.sort_array(F.array_distinct(F.transform(F.array(words), shingles)[0])), 1, SKETCH)
+
+
+def copied_documents(texts: DataFrame) -> DataFrame:
+    """(_text, document) of every distinct text, by its key; near-copies have the same ``document``.
+
+    Texts that share one of their smallest hashes are compared with the first of
+    them. They are near-copies if their sketches put the Jaccard similarity of
+    their shingles at ``ALIKE`` or more; for texts of few shingles that is exact.
+    """
+    sketches = texts.select(text_key().alias("_text"), text_sketch(F.col("text")).alias("sketch"))
+    sketches = stored(sketches.groupBy("_text").agg(F.first("sketch").alias("sketch")), "text-sketches")
+    keys = sketches.select("_text", F.explode(F.slice("sketch", 1, SKETCH_KEYS)).alias("key"))
+    hubs = keys.groupBy(F.col("key").alias("_shared")).agg(F.min("_text").alias("hub"))
+    pairs = keys.join(stored(hubs, "sketch-hubs"), F.col("key") == F.col("_shared")).filter("_text <> hub").select("_text", "hub").distinct()
+    others = sketches.select(F.col("_text").alias("_hub"), F.col("sketch").alias("other"))
+    pairs = stored(pairs, "sketch-pairs").join(sketches, "_text").join(others, F.col("hub") == F.col("_hub"))
+    sample = F.slice(F.sort_array(F.array_union("sketch", "other")), 1, SKETCH)
+    common = F.array_intersect(F.array_intersect("sketch", "other"), sample)
+    groups = connected_components(pairs.filter(F.size(common) >= ALIKE * F.size(sample)), "_text", "hub")
+    found = sketches.select("_text").join(groups, F.col("_text") == F.col("node"), "left")
+    return stored(found.select("_text", F.coalesce("component", "_text").alias("document")), "copied-texts")
+
+
+def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+    """(_id, _key, at, template) of the lines of ``docs`` whose template recurs in at least ``min_documents`` documents.
+
+    Near-copies of one document count as one. ``_id`` and ``_key`` name the row
+    (see ``storage``), ``at`` is the line's place in it.
+    """
+    keys = F.transform(text_lines(F.col("text")), template_keys)
+    counts = docs.select(F.explode(F.array_distinct(F.flatten(keys))).alias("template")).groupBy("template").agg(F.count("*").alias("rows"))
+    # Rows are no fewer than documents, so only these templates can recur often enough.
+    frequent = stored(counts.filter(F.col("rows") >= min_documents).select(F.col("template").alias("_template")), "frequent-templates")
+    lines = docs.select(order_id().alias("_id"), text_key().alias("_key"), F.posexplode(keys).alias("at", "keys"))
+    lines = lines.select("_id", "_key", "at", F.explode("keys").alias("template"))
+    found = stored(lines.join(frequent, F.col("template") == F.col("_template")).drop("_template"), "frequent-lines")
+
+    holders = stored(found.select(F.col("_key").alias("_holder")).distinct(), "line-holders")
+    texts = docs.select("text").join(holders, text_key() == F.col("_holder"), "left_semi")
+    held = found.select("template", "_key").distinct().join(copied_documents(texts), F.col("_key") == F.col("_text"))
+    documents = held.select("template", "document").distinct().groupBy("template").agg(F.count("*").alias("documents"))
+    recurring = documents.filter(F.col("documents") >= min_documents).select(F.col("template").alias("_template"))
+    return found.join(stored(recurring, "line-templates"), F.col("template") == F.col("_template"), "left_semi")
 
 
 def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """``docs`` with boilerplate lines removed from ``text``, and ``_n_lines`` and ``_n_dropped``.
 
     Every row is returned once, and its other columns are unchanged. A null text
-    stays null, with no lines. Lines that stay keep their order and their blanks.
+    stays null, with no lines; a text of nothing but boilerplate becomes empty.
+    Lines that stay keep their order and their blanks.
     """
-    templates = stored(recurring_templates(docs, min_documents).select("template"), "line-templates")
-    rows = docs.withColumns({"_id": order_id(), "_key": text_key()})
-    lines = rows.select("_id", "_key", F.posexplode(F.transform(text_lines(F.col("text")), template_keys)).alias("at", "keys"))
-    found = lines.select("_id", "_key", "at", F.explode("keys").alias("key")).join(templates, F.col("key") == F.col("template"))
+    found = recurring_lines(docs, min_documents)
     drops = stored(
         found.groupBy(F.col("_id").alias("_drop_id"), F.col("_key").alias("_drop_key")).agg(F.collect_set("at").alias("_drops")), "line-drops"
     )
+    rows = docs.withColumns({"_id": order_id(), "_key": text_key()})
     joined = rows.join(drops, (F.col("_id") == F.col("_drop_id")) & (F.col("_key") == F.col("_drop_key")), "left")
     all_lines = text_lines(F.col("text"))
     kept = F.array_join(F.filter(all_lines, lambda line, i: ~F.array_contains("_drops", i)), "\n")
-    boilerplate = F.col("_drops").isNotNull() & (2 * F.length(kept) >= F.length("text"))
+    boilerplate = F.col("_drops").isNotNull()
     return joined.select(
         *[F.when(boilerplate, kept).otherwise(F.col("text")).alias("text") if c == "text" else docs[c] for c in docs.columns],
         F.coalesce(F.size(all_lines), F.lit(0)).cast("bigint").alias("_n_lines"),

@@ -129,6 +129,18 @@ def test_recurring_lines_go_but_copies_stay(spark):
     assert found[200]["text"] is None and found[201]["text"] == ""
 
 
+def test_short_pages_lose_their_recurring_lines_and_near_copies_keep_theirs(spark):
+    line = "Read more about this and other news on our pages"
+    unlike = lambda k, n: " ".join(f"w{chr(97 + k)}{chr(97 + j // 26)}{chr(97 + j % 26)}" for j in range(n))
+    rows = [(k, f"{line}\n{unlike(k, 7)}") for k in range(12)] + [(50, line)]
+    copied = [unlike(20 + k, 25) for k in range(4)]
+    rows += [(100 + k, "\n".join([*copied, f"edit{chr(97 + k)}"])) for k in range(12)]
+    found = {r["doc_id"]: r for r in lines.drop_recurring_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert [found[k]["text"] for k in range(12)] == [unlike(k, 7) for k in range(12)]
+    assert found[50]["text"] == "" and found[50]["_n_dropped"] == 1
+    assert all(found[i]["text"] == t and found[i]["_n_dropped"] == 0 for i, t in rows[13:])
+
+
 @pytest.mark.parametrize("tile_vectors", [8, 1500])
 def test_vectors_link_by_cosine_within_a_label(spark, monkeypatch, tile_vectors):
     monkeypatch.setattr(embeddings, "TILE_VECTORS", tile_vectors)
