@@ -25,11 +25,11 @@ from marketlake.operators import alerts as al
 from marketlake.operators import features as feat
 from marketlake.operators import quality, ranking
 from marketlake.operators.bars import resolve_bars
-from marketlake.schemas import ALERTS, BRONZE, FEATURES, RANKING
+from marketlake.plans import replay
+from marketlake.schemas import FEATURES
 from marketlake.session import cut_lineage
-from marketlake.sources import catalog, vendor
+from marketlake.sources import catalog, vendor, versions
 from marketlake.sources import lake as lk
-from marketlake.sources.tables import align
 
 log = logging.getLogger(__name__)
 
@@ -116,11 +116,11 @@ def bronze_job(
     run_ts: dt.datetime,
     fetch: Callable[[DataFrame, dt.date], DataFrame] | None = None,
 ) -> DataFrame:
-    """Fetch six months up to ``as_of`` for the watchlist, stamp, append, report.
+    """Fetch six months up to ``as_of`` for the watchlist, stamp, store, report.
 
     Bars come from the vendor ``export``, or from ``fetch(watchlist, as_of)``
     when given (for example ``provider.fetch_from_provider`` bound to a quote
-    provider, with its error rows split off). Returns the batch as appended.
+    provider, with its error rows split off). Returns the batch as stored.
     Raises ``NoDataFetched`` (after writing a failure report) when no symbol
     returned data; nothing is written then.
     """
@@ -138,23 +138,14 @@ def bronze_job(
         batch = cut_lineage(batch)
         vendor.require_rows(batch)
         run.step = "store bronze rows"
-        # A rerun of the same run (same run_ts) appends only the rows that the
-        # earlier try did not store, so the full batch is there once.
-        stored = lk.read_bronze_lake(spark, lake).where(
-            (F.col("ingestion_date") == F.lit(run.run_date)) & (F.col("ingestion_timestamp") == F.lit(run_ts))
-        )
-        if stored.isEmpty():
-            if fetch is None:
-                # Export rows of requested symbols whose date text cannot be parsed.
-                _quarantine_unparseable(export, watchlist, lake, run.run_date)
-            lk.append_partition(batch, lake.bronze, BRONZE, run.run_date)
-        else:
-            missing = cut_lineage(align(batch, BRONZE).exceptAll(stored.drop("ingestion_date")))
-            lk.append_partition(missing, lake.bronze, BRONZE, run.run_date)
+        name = lk.run_name(run_ts)
+        if fetch is None and lk.read_run(spark, lake, run.run_date, name).isEmpty():
+            # Export rows of requested symbols whose date text cannot be parsed.
+            _quarantine_unparseable(export, watchlist, lake, run.run_date)
+        # A rerun of the same run takes the place of what the earlier try stored.
+        lk.land_run(batch, lake, run.run_date, name)
         run.write_report(quality.bronze_report(batch, watchlist))
-        return lk.read_bronze_lake(spark, lake).where(
-            (F.col("ingestion_date") == F.lit(run.run_date)) & (F.col("ingestion_timestamp") == F.lit(run_ts))
-        )
+        return lk.read_run(spark, lake, run.run_date, name)
 
     return _guarded(Run(spark, lake, "bronze", run_ts), body)
 
@@ -183,16 +174,16 @@ def finish_stopped_run(
 
     The rows carry the stopped run's own start time as ingestion_timestamp and
     land in its date partition, so the finished run looks as if it had never
-    stopped. ``owed`` has a ``symbol`` column (see restart_stopped_run).
-    Returns the rows appended.
+    stopped. ``owed`` has a ``symbol`` column (see restart_stopped_run); asking
+    for the same symbols again replaces their rows. Returns the rows stored.
     """
     fetched = vendor.fetch_history(export, owed, logical_date)
     batch = fetched.withColumn("ingestion_timestamp", F.lit(started_at).cast("timestamp"))
-    run_date = lk.utc_date(started_at)
-    lk.append_partition(batch, lake.bronze, BRONZE, run_date)
-    return lk.read_bronze_lake(spark, lake).where(
-        (F.col("ingestion_date") == F.lit(run_date)) & (F.col("ingestion_timestamp") == F.lit(started_at))
-    )
+    # Symbols in any order, and repeated ones, make the same name.
+    symbols = owed.select("symbol").distinct().agg(F.sum(F.xxhash64("symbol").cast("decimal(38, 0)"))).first()[0]
+    run_date, name = lk.utc_date(started_at), f"{lk.run_name(started_at)}-{versions.digest([str(symbols)])}"
+    lk.land_run(batch, lake, run_date, name)
+    return lk.read_run(spark, lake, run_date, name)
 
 
 def silver_job(
@@ -201,29 +192,45 @@ def silver_job(
     run_ts: dt.datetime,
     bronze: DataFrame | None = None,
 ) -> DataFrame:
-    """Deduplicate all of bronze, compute features, append each symbol's latest row, report.
-
-    The stored snapshot needs the features of each symbol's latest row only,
-    which depend on its 31 newest bars; those are selected per symbol (a
-    top-k that Spark also applies before the shuffle) and the features are
-    computed on them. The report reads the resolved bars, which carry every
-    column it checks. ``bronze`` defaults to the lake's bronze dataset.
-    Returns the snapshot as stored for this run.
+    """Deduplicate all of bronze, compute features, store each symbol's latest row, report.
+
+    By default the job keeps the resolved bars of the lake's bronze under
+    ``silver/bars`` and reads only ingestion dates that are new or have changed.
+    Symbols without a bar from those dates keep the row of the snapshot before. With
+    ``bronze`` the job resolves those rows instead, all of them.
+
+    A latest row depends on its symbol's 31 newest bars only; those are selected
+    per symbol (a top-k that Spark also applies before the shuffle). The report
+    reads the resolved bars, which carry every column it checks. Returns the
+    snapshot as stored for this run.
     """
 
     def body(run: Run) -> DataFrame:
         run.step = "read bronze"
-        source = bronze if bronze is not None else lk.read_bronze_lake(spark, lake)
+        if bronze is not None:
+            state, kept, changed = f"given-{lk.run_name(run.tried_at)}", None, None
+            resolved = resolve_bars(bronze)
+        else:
+            store = f"{lake.root.rstrip('/')}/silver/bars"
+            states = lk.bronze_states(spark, lake)
+            replay.merge_runs(spark, lk.read_bronze_lake(spark, lake), store, states=states)
+            state = replay.state_of(states)
+            kept, changed = replay.unchanged_rows(spark, lake, store)
+            resolved = replay.read_merged(spark, store)
         run.step = "resolve bars"
         # Both the snapshot and the report read the resolved bars.
-        bars = resolve_bars(source).persist(StorageLevel.MEMORY_AND_DISK)
+        bars = resolved.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             run.step = "build snapshot"
-            # Only each series' newest rows feed the snapshot's features.
-            snapshot = feat.snapshot_from_bars(bars)
+            if kept is None:
+                snapshot = feat.snapshot_from_bars(bars)
+            else:
+                series = bars.join(changed, bars["symbol"].eqNullSafe(changed["symbol"]), "left_semi")
+                snapshot = kept.unionByName(feat.snapshot_from_bars(series))
             run.step = "store snapshot"
-            lk.append_partition(snapshot, lake.silver, FEATURES, run.run_date, stored_at=run.tried_at)
-            run.write_report(quality.silver_report(source, bars, required=quality.SILVER_METRIC_COLUMNS))
+            versions.write(snapshot, lake.silver, FEATURES, {run.run_date: state})
+            # Resolving bars loses no symbol, so the bars stand for bronze where bronze was not read.
+            run.write_report(quality.silver_report(bars if bronze is None else bronze, bars, required=quality.SILVER_METRIC_COLUMNS))
         finally:
             bars.unpersist()
         return stored_snapshot(spark, lake, run.run_date)
@@ -248,7 +255,7 @@ def gold_job(
     snapshot: DataFrame | None = None,
     scope: str = "latest",
 ) -> DataFrame:
-    """Rank the snapshot and raise alerts; append both under one run date; report.
+    """Rank the snapshot and raise alerts; store both under one run date; report.
 
     ``snapshot`` defaults to silver: ``scope="latest"`` reads the newest
     run's snapshot, ``scope="all"`` every snapshot ever stored (each symbol
@@ -275,9 +282,10 @@ def gold_job(
         run.step = "raise alerts"
         alerts = al.raise_alerts(source)
         run.step = "store ranking and alerts"
-        # The ranking comes last: with it, readers turn to this try.
-        lk.append_partition(alerts, lake.alerts, ALERTS, run.run_date, stored_at=run.tried_at)
-        lk.append_partition(ranked, lake.ranking, RANKING, run.run_date, stored_at=run.tried_at)
+        silver = versions.newest(versions.parts(spark, lake.silver)).get(run.run_date)
+        # With the state of the snapshot behind them, a later refresh knows whether they still hold.
+        own = snapshot is None and scope == "latest" and silver is not None
+        lk.store_gold(ranked, alerts, lake, {run.run_date: silver.state if own else f"given-{lk.run_name(run.tried_at)}"})
         stored_ranking = lk.read_ranking_lake(spark, lake).where(F.col("ingestion_date") == F.lit(run.run_date))
         stored_alerts = lk.read_alerts_lake(spark, lake).where(F.col("ingestion_date") == F.lit(run.run_date))
         run.write_report(quality.gold_report(stored_ranking, stored_alerts))
@@ -324,8 +332,8 @@ def import_vendor_export(
     """Backfill a vendor export into bronze under ``ingestion_date = load_date``.
 
     Rows whose date text cannot be parsed go, raw and with a reason, to
-    ``bronze/quarantine``; accepted rows are appended with no ingestion time,
-    since the export carries none. Accepted and quarantined counts are
+    ``bronze/quarantine``; accepted rows are stored with no ingestion time,
+    since the export carries none, in place of an earlier import on that date. Accepted and quarantined counts are
     recorded as a JSON report under ``bronze/imports``. Returns the accepted
     rows as stored.
     """
@@ -335,8 +343,8 @@ def import_vendor_export(
         quarantined.withColumn("ingestion_date", F.lit(load_date).cast("date"))
         .write.mode("append").partitionBy("ingestion_date").parquet(quarantine_path)
     )
-    lk.append_partition(accepted, lake.bronze, BRONZE, load_date)
-    stored = lk.read_bronze_lake(spark, lake).where(F.col("ingestion_date") == F.lit(load_date))
+    lk.land_run(accepted, lake, load_date, "import")
+    stored = lk.read_run(spark, lake, load_date, "import")
     parsed = vendor.with_parsed_dates(export)
     counts = parsed.agg(
         F.count(F.col("date")).alias("accepted_rows"),

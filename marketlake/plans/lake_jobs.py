@@ -19,11 +19,12 @@ from pyspark.sql import types as T
 from marketlake.operators import alerts as al
 from marketlake.operators import features, quality, ranking
 from marketlake.operators.bars import resolve_bars
-from marketlake.plans import inputs, jobs
+from marketlake.plans import inputs, jobs, replay
 from marketlake.plans.vendor_export import DEFAULT_AS_OF
-from marketlake.schemas import ALERTS, BRONZE, FEATURES, RANKING, names
-from marketlake.session import work_folder
-from marketlake.sources import catalog, lake as lk
+from marketlake.schemas import BRONZE, FEATURES, RANKING, names
+from marketlake.session import cut_lineage, work_folder
+from marketlake.sources import catalog, versions
+from marketlake.sources import lake as lk
 from marketlake.sources.vendor import NoDataFetched
 
 
@@ -58,7 +59,7 @@ def write_silver(spark: SparkSession, folder: str, run_date: dt.date | None = No
     bronze = inputs.bronze(spark, folder)
     run_date = run_date or _latest_ingestion_date(bronze)
     lake = _new_lake(spark, "write-silver")
-    lk.append_partition(features.snapshot_from_bars(resolve_bars(bronze)), lake.silver, FEATURES, run_date)
+    versions.write(features.snapshot_from_bars(resolve_bars(bronze)), lake.silver, FEATURES, {run_date: "given"})
     return lk.read_silver_lake(spark, lake)
 
 
@@ -66,10 +67,10 @@ def write_gold(spark: SparkSession, folder: str, run_date: dt.date | None = None
     """Ranking and alerts appended under ``run_date``; the ranking read back."""
     bronze = inputs.bronze(spark, folder)
     run_date = run_date or _latest_ingestion_date(bronze)
-    snapshot = features.snapshot_from_bars(resolve_bars(bronze))
+    # Ranking and alerts both derive from the snapshot: compute it once.
+    snapshot = cut_lineage(features.snapshot_from_bars(resolve_bars(bronze)))
     lake = _new_lake(spark, "write-gold")
-    lk.append_partition(ranking.asset_ranking(snapshot), lake.ranking, RANKING, run_date)
-    lk.append_partition(al.raise_alerts(snapshot), lake.alerts, ALERTS, run_date)
+    lk.store_gold(ranking.asset_ranking(snapshot), al.raise_alerts(snapshot), lake, {run_date: "given"})
     return lk.read_ranking_lake(spark, lake)
 
 
@@ -113,6 +114,7 @@ def _database() -> str:
 def lake_refresh(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """The daily chain over price_bars plus a new batch from the vendor export."""
     lake = _new_lake(spark, "lake-refresh")
+    database = _database()
     stored = jobs.lake_refresh(
         spark,
         lake,
@@ -121,8 +123,10 @@ def lake_refresh(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_O
         as_of,
         default_run_ts(as_of),
         earlier_bronze=inputs.bronze(spark, folder),
-        database=_database(),
+        database=database,
     )
+    # Made for this call; the tables are external, so their files stay.
+    spark.sql(f"DROP DATABASE `{database}` CASCADE")
     return stored.select(*names(RANKING))
 
 
@@ -136,7 +140,32 @@ def recover_partitions(spark: SparkSession, folder: str) -> DataFrame:
     catalog.register_gold_tables(spark, lake, database)
     jobs.gold_job(spark, lake, default_run_ts(run_date), snapshot=_snapshot(spark, folder))
     catalog.recover_partitions(spark, database)
-    return catalog.partitions(spark, database)
+    found = cut_lineage(catalog.partitions(spark, database))
+    # Made above for this call; the tables are external, so their files stay.
+    spark.sql(f"DROP DATABASE `{database}` CASCADE")
+    return found
+
+
+def late_run_backfill(spark: SparkSession, folder: str, late: dt.date | None = None) -> DataFrame:
+    """A lake built without one run, into which that run then comes late, twice; the rankings it holds at the end.
+
+    ``late`` is the run's ingestion date, by default the middle one. Every ranking
+    from that date on is renewed, so all are as if the run had come on time.
+    """
+    bronze = inputs.bronze(spark, folder)
+    lake = _new_lake(spark, "late-run")
+    # One value per run: a few hundred in a year of daily runs.
+    dates = sorted(r[0] for r in bronze.select("ingestion_date").distinct().collect())
+    late = late or (dates[len(dates) // 2] if dates else None)
+    on_time = {d: "run" for d in dates if d != late}
+    if on_time:
+        versions.write(bronze, lake.runs, BRONZE, on_time)
+        replay.refresh_history(spark, lake)
+    if late in dates:
+        for _ in range(2):
+            lk.land_run(bronze.where(F.col("ingestion_date") == F.lit(late)), lake, late, "run")
+            replay.refresh_history(spark, lake)
+    return lk.read_ranking_lake(spark, lake).select(F.col("ingestion_date").alias("run_date"), *names(RANKING))
 
 
 def legacy_bars_import(spark: SparkSession, folder: str, load_date: dt.date = DEFAULT_AS_OF) -> DataFrame:

@@ -1,63 +1,74 @@
-"""Resumable run-by-run jobs over the bronze history.
-
-``merge_runs`` keeps a stored deduplicated bar table current by merging
-each bronze run into it, one run at a time (``merge_run`` is the same
-upsert on DataFrames); ``replay_silver`` writes the
-snapshot every run would have stored, one silver partition per run date.
-Both record progress in the lake itself, so after a stop they resume at the
-first run not yet done and reach the same final state.
+"""Jobs that keep stored tables current with bronze, whatever arrives when.
+
+Bronze is looked at by ingestion date. Each date has a state, a name of the rows it
+holds now. What was derived from a date is stored with that state, so a job finds what
+is new or changed by comparing names: a run that comes late, a second run on a date or
+a corrected batch counts as much as today's run, and a job that was stopped goes on
+where it was.
+
+``merge_runs`` keeps the table of resolved bars; ``refresh_history`` keeps every
+date's snapshot, ranking and alerts as if all runs had come on time.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.operators import history
+from marketlake.operators import alerts as al
+from marketlake.operators import history, ranking
 from marketlake.operators.bars import dedup_bars, project_bars
-from marketlake.schemas import BARS, FEATURES, with_partition
-from marketlake.sources import fs
+from marketlake.schemas import BARS, FEATURES, names
+from marketlake.session import cut_lineage
+from marketlake.sources import fs, versions
 from marketlake.sources import lake as lk
 
-DELTAS = "runs"
-BASES = "compacted"
 COMPACT_EVERY = 10
 
 
-def _committed(spark: SparkSession, folder: str, key: str) -> list[dt.date]:
-    """Dates of the committed (``_SUCCESS``) sub-folders ``key=YYYY-MM-DD``."""
-    done = []
-    for name in fs.child_dirs(spark, folder):
-        if name.startswith(f"{key}=") and fs.exists(spark, f"{folder}/{name}/_SUCCESS"):
-            done.append(dt.date.fromisoformat(name.split("=", 1)[1]))
-    return sorted(done)
+def run_states(bronze: DataFrame) -> dict[dt.date, str]:
+    """The state of each ingestion date, from its rows: their number and a sum of their hashes, in any order."""
+    rows = bronze.groupBy("ingestion_date").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*bronze.columns).cast("decimal(38, 0)")).alias("hashes")
+    )
+    # One row per ingestion date: a few hundred in a year of daily runs.
+    return {r["ingestion_date"]: versions.digest([str(r["n"]), str(r["hashes"])]) for r in rows.orderBy("ingestion_date").collect()}
+
 
+def _merged(spark: SparkSession, root: str) -> dict[dt.date, versions.Part]:
+    return versions.newest(versions.parts(spark, f"{root}/runs"))
 
-def merged_runs(spark: SparkSession, root: str) -> list[dt.date]:
-    """Ingestion dates already merged into the table at ``root``."""
-    return _committed(spark, f"{root}/{DELTAS}", "ingestion_date")
+
+def merged_runs(spark: SparkSession, root: str) -> dict[dt.date, str]:
+    """The ingestion dates merged into the table at ``root``, with their states."""
+    return {date: p.state for date, p in _merged(spark, root).items()}
 
 
 def read_merged(spark: SparkSession, root: str) -> DataFrame:
-    """The stored bar table: newest compacted base plus the runs merged after it.
+    """The stored bar table: the newest base whose dates are unchanged, and the dates merged since.
 
     Each key resolves to its best row under dedup_bars' order, so the result
     is what a table updated in place would hold.
     """
-    done = merged_runs(spark, root)
-    if not done:
-        return spark.createDataFrame([], BARS)
-    bases = [b for b in _committed(spark, f"{root}/{BASES}", "upto") if b <= done[-1]]
-    deltas = spark.read.schema(with_partition(BARS)).parquet(f"{root}/{DELTAS}")
-    deltas = deltas.where(F.col("ingestion_date").isin(*done))
-    if bases:
-        base = spark.read.schema(BARS).parquet(f"{root}/{BASES}/upto={bases[-1].isoformat()}")
-        rows = base.unionByName(deltas.where(F.col("ingestion_date") > F.lit(bases[-1])).drop("ingestion_date"))
-    else:
-        rows = deltas.drop("ingestion_date")
-    return dedup_bars(rows)
+    merged = _merged(spark, root)
+    for members in reversed(fs.glob(spark, f"{root}/compacted/*.json")):
+        held = json.loads(fs.read_text(spark, members))
+        if held.items() <= {d.isoformat(): p.version for d, p in merged.items()}.items():
+            since = [p for d, p in merged.items() if d.isoformat() not in held]
+            base = spark.read.schema(BARS).parquet(members.removesuffix(".json"))
+            return dedup_bars(base.unionByName(versions.read(spark, f"{root}/runs", since, BARS).drop("ingestion_date")))
+    return dedup_bars(versions.read(spark, f"{root}/runs", merged.values(), BARS).drop("ingestion_date"))
+
+
+def compact(spark: SparkSession, root: str) -> None:
+    """Write the table whole, as a base that later reads start from."""
+    merged = {d.isoformat(): p.version for d, p in _merged(spark, root).items()}
+    base = f"{root}/compacted/{versions.new_version()}"
+    read_merged(spark, root).hint("rebalance").write.parquet(base)
+    fs.write_text(spark, f"{base}.json", json.dumps(merged))
 
 
 def merge_run(current: DataFrame, run_rows: DataFrame) -> DataFrame:
@@ -77,61 +88,94 @@ def merge_runs(
     root: str,
     stop_after: int | None = None,
     compact_every: int = COMPACT_EVERY,
+    states: dict[dt.date, str] | None = None,
 ) -> DataFrame:
-    """Merge every bronze run not yet merged, in ascending ingestion_date.
-
-    A merge stores only the run's own best row per key, under
-    ``runs/ingestion_date=D`` (committed atomically, rewritten identically if
-    the run is merged again), so it costs the size of the run, not of the
-    table. Every ``compact_every`` runs the table is written whole as a base
-    that later reads start from. ``stop_after`` merges at most that many runs
-    (a bounded step, for example per scheduler tick). Returns the table.
+    """Merge every ingestion date that is new or has changed, in ascending order.
+
+    A merge stores only the date's own best row per key, so it costs the size of
+    the date, not of the table. Every ``compact_every`` merges the table is written
+    whole as a base that later reads start from. ``stop_after`` merges at most
+    that many dates (a bounded step, for example per scheduler tick). ``states``
+    names what each date holds (``lake.bronze_states`` reads it from the file
+    names); by default the rows are read once to find out. Returns the table.
     """
     done = merged_runs(spark, root)
-    last = done[-1] if done else None
-    pending = bronze.select("ingestion_date").distinct().where(F.col("ingestion_date").isNotNull())
-    if last is not None:
-        pending = pending.where(F.col("ingestion_date") > F.lit(last))
-    # Run dates are a few hundred values per year of daily runs.
-    dates = [r[0] for r in pending.orderBy("ingestion_date").collect()]
-    if stop_after is not None:
-        dates = dates[:stop_after]
-    for day in dates:
-        run_best = dedup_bars(project_bars(bronze.where(F.col("ingestion_date") == F.lit(day))))
-        run_best.hint("rebalance").write.mode("overwrite").parquet(f"{root}/{DELTAS}/ingestion_date={day.isoformat()}")
-        if compact_every and len(merged_runs(spark, root)) % compact_every == 0:
-            read_merged(spark, root).hint("rebalance").write.mode("overwrite").parquet(
-                f"{root}/{BASES}/upto={day.isoformat()}"
-            )
+    pending = [(d, s) for d, s in (states or run_states(bronze)).items() if done.get(d) != s]
+    for count, (day, state) in enumerate(pending[:stop_after], start=1):
+        best = dedup_bars(project_bars(bronze.where(F.col("ingestion_date") == F.lit(day))))
+        versions.write(best, f"{root}/runs", BARS, {day: state})
+        if compact_every and count % compact_every == 0:
+            compact(spark, root)
     return read_merged(spark, root)
 
 
+def _so_far(states: dict[dt.date, str]) -> dict[dt.date, str]:
+    """For each date a name of everything bronze holds up to it."""
+    out, before = {}, ""
+    for date, state in sorted(states.items()):
+        before = out[date] = versions.digest([before, state])
+    return out
+
+
+def state_of(states: dict[dt.date, str]) -> str:
+    """A name of everything bronze holds, as snapshots over all of it carry."""
+    return [*_so_far(states).values(), "empty"][len(states) - 1 if states else 0]
+
+
+def unchanged_rows(spark: SparkSession, lake: lk.Lake, root: str) -> tuple[DataFrame | None, DataFrame | None]:
+    """The newest snapshot's rows that still hold, and the symbols whose bars changed since it was stored.
+
+    ``root`` is the bar table. Both are None when no stored snapshot covers all
+    dates merged before it.
+    """
+    merged = versions.parts(spark, f"{root}/runs")
+    last = max((p for p in versions.parts(spark, lake.silver) if not p.state.startswith("given")), default=None)
+    if last is None or not any(p.version < last.version for p in merged) or any(p.date > last.date for p in merged if p.version < last.version):
+        return None, None
+    renewed = {p.date for p in merged if p.version > last.version}
+    # A date that changed counts with its earlier rows too: bars may be gone from it.
+    changed = versions.read(spark, f"{root}/runs", [p for p in merged if p.date in renewed], BARS).select("symbol").distinct()
+    rows = versions.read(spark, lake.silver, [last], FEATURES).drop("ingestion_date")
+    return rows.join(changed, rows["symbol"].eqNullSafe(changed["symbol"]), "left_anti"), changed
+
+
 def replay_silver(
-    spark: SparkSession,
-    bronze: DataFrame,
-    lake: lk.Lake,
-    runs_per_job: int = 50,
+    spark: SparkSession, bronze: DataFrame, lake: lk.Lake, runs_per_job: int = 50, states: dict[dt.date, str] | None = None
 ) -> DataFrame:
-    """Write, for every bronze run date D not yet in silver, the snapshot as of D.
+    """Store, for every ingestion date D, the snapshot over the bronze rows up to D.
 
-    Partitions are written with dynamic overwrite, a batch of run dates per
-    job, so a partition is either complete or absent; a rerun skips the dates
-    already present. Returns all of silver with ``run_date``.
+    Dates whose snapshot rests on the rows that bronze holds now are left alone,
+    so a stopped replay resumes, and a run that arrives late renews its own and every later
+    snapshot. Returns all of silver with ``run_date``.
     """
-    written = set(lk.partition_dates(spark, lake.silver))
-    dates = history.run_dates(bronze)
-    todo = [(d, i) for i, d in enumerate(dates, start=1) if d not in written]
+    wanted = _so_far(states or run_states(bronze))
+    stored = versions.newest(versions.parts(spark, lake.silver))
+    dates = list(wanted)
+    todo = [(d, i) for i, d in enumerate(dates, start=1) if d not in stored or stored[d].state != wanted[d]]
     for start in range(0, len(todo), runs_per_job):
-        chunk = todo[start:start + runs_per_job]
-        snaps = history.snapshot_history(bronze, first_run=chunk[0][1], last_run=chunk[-1][1], dates=dates)
-        chunk_dates = [d for d, _ in chunk]
-        part = snaps.where(F.col("run_date").isin(chunk_dates))
-        (
-            part.withColumnRenamed("run_date", "ingestion_date")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("ingestion_date")
-            .parquet(lake.silver)
+        chunk = todo[start : start + runs_per_job]
+        upto = bronze.where(F.col("ingestion_date") <= F.lit(chunk[-1][0]))
+        snaps = history.snapshot_history(upto, first_run=chunk[0][1], dates=dates[: chunk[-1][1]])
+        versions.write(snaps.withColumnRenamed("run_date", "ingestion_date"), lake.silver, FEATURES, {d: wanted[d] for d, _ in chunk})
+    return lk.read_silver_lake(spark, lake).select(F.col("ingestion_date").alias("run_date"), *names(FEATURES))
+
+
+def refresh_history(spark: SparkSession, lake: lk.Lake) -> list[dt.date]:
+    """Bring every stored snapshot, ranking and alert up to date with the lake's bronze.
+
+    Returns the dates whose gold rows were renewed: none when nothing changed, else
+    the first changed date and all after it.
+    """
+    replay_silver(spark, lk.read_bronze_lake(spark, lake), lake, states=lk.bronze_states(spark, lake))
+    silver = versions.newest(versions.parts(spark, lake.silver))
+    gold = versions.newest(versions.parts(spark, lake.ranking))
+    stale = [p for d, p in silver.items() if d not in gold or gold[d].state != p.state]
+    if stale:
+        snapshots = cut_lineage(versions.read(spark, lake.silver, stale, FEATURES))
+        lk.store_gold(
+            ranking.asset_ranking(snapshots, within=["ingestion_date"]),
+            al.raise_alerts(snapshots, keep=["ingestion_date"]),
+            lake,
+            {p.date: p.state for p in stale},
         )
-    stored = lk.read_silver_lake(spark, lake)
-    return stored.select(F.col("ingestion_date").alias("run_date"), *FEATURES.fieldNames())
+    return sorted(p.date for p in stale)

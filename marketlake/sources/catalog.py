@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from marketlake.schemas import ALERTS, PARTITION_COLUMN, RANKING
-from marketlake.sources.lake import Lake
+from marketlake.sources import versions
+from marketlake.sources.lake import Lake, alert_parts
 
 DEFAULT_DATABASE = "market_gold"
 
@@ -33,16 +34,39 @@ def register_gold_tables(spark: SparkSession, lake: Lake, database: str = DEFAUL
     return names
 
 
+def _lake(spark: SparkSession, database: str) -> Lake:
+    """The lake that the registered tables read."""
+    about = spark.sql(f"DESCRIBE TABLE EXTENDED `{database}`.`asset_ranking`")
+    ranking = about.where("col_name = 'Location'").first()["data_type"]
+    return Lake(ranking.removesuffix("/gold/data/asset_ranking"))
+
+
 def recover_partitions(spark: SparkSession, database: str = DEFAULT_DATABASE) -> list[str]:
-    """Register partitions written since the last refresh, for both gold tables.
+    """Point each date's partition of both gold tables to the newest rows stored for it.
 
-    Raises if either table is missing, so a failed refresh is never silent.
+    So a table shows what the lake's own readers show, also after a rerun. Raises
+    if either table is missing, so a failed refresh is never silent.
     """
+    lake = _lake(spark, database)
+    newest = {
+        "asset_ranking": list(versions.newest(versions.parts(spark, lake.ranking)).values()),
+        "market_alerts": alert_parts(spark, lake),
+    }
     done = []
-    for name in ("asset_ranking", "market_alerts"):
-        table = f"{database}.{name}"
-        spark.catalog.recoverPartitions(table)
-        done.append(table)
+    for name, parts in newest.items():
+        table = f"`{database}`.`{name}`"
+        known = {r[0].split("=")[1] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+        for part in parts:
+            partition = f"PARTITION (`{PARTITION_COLUMN}` = '{part.date}')"
+            if part.date.isoformat() in known:
+                spark.sql(f"ALTER TABLE {table} {partition} SET LOCATION '{part.folder}'")
+            else:
+                spark.sql(f"ALTER TABLE {table} ADD {partition} LOCATION '{part.folder}'")
+        # A rerun may raise no alerts where the try before did.
+        for date in known - {p.date.isoformat() for p in parts}:
+            spark.sql(f"ALTER TABLE {table} DROP PARTITION (`{PARTITION_COLUMN}` = '{date}')")
+        spark.catalog.refreshTable(table)
+        done.append(f"{database}.{name}")
     return done
 
 

@@ -27,6 +27,22 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """Full paths that match ``pattern``, sorted."""
+    fs, p = _fs_path(spark, pattern)
+    return sorted(str(s.getPath().toString()) for s in fs.globStatus(p) or [])
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small text file written by ``write_text``."""
+    fs, p = _fs_path(spark, path)
+    stream = fs.open(p)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small marker file, replacing it if present."""
     fs, p = _fs_path(spark, path)

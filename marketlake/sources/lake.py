@@ -2,18 +2,21 @@
 
 Layout under a root folder (any Hadoop path)::
 
-    bronze/data/ingestion_date=D/...            every fetched bar, per run
-    silver/data/ingestion_date=D/...            each symbol's latest feature row
-    gold/data/asset_ranking/ingestion_date=D/...
-    gold/data/market_alerts/ingestion_date=D/...
+    bronze/runs/...                             every fetched bar, per run
+    bronze/data/ingestion_date=D/...            bars appended in bulk
+    bronze/streamed/ingestion_date=D/...        bars landed by streams
+    silver/data/...                             each symbol's latest feature row
+    gold/data/asset_ranking/...
+    gold/data/market_alerts/...
     <layer>/validation/ingestion_date=D/...     quality reports, JSON lines
 
-Datasets are appended, cast to their declared schema on write and read back
-with it, so an empty dataset reads as zero rows with the full schema.
+Datasets are cast to their declared schema on write and read back with it, so
+an empty dataset reads as zero rows with the full schema.
 
-Silver and gold rows also carry ``stored_at``, one time for each try of a job.
-A rerun appends its rows beside those of the try before and removes nothing;
-readers see only the newest try of each date.
+Runs, snapshots, rankings and alerts are stored in versions (see
+``sources.versions``): a rerun takes the place of what it stored before, and of
+nothing else. A run's ``state`` is its name; that of a snapshot and of gold names
+the bronze rows behind them.
 """
 
 from __future__ import annotations
@@ -26,13 +29,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlake.schemas import ALERTS, BRONZE, FEATURES, PARTITION_COLUMN, RANKING, with_partition
-from marketlake.sources import fs
+from marketlake.sources import fs, versions
 from marketlake.sources.tables import align
 
 
-STORED_AT = "stored_at"
-
-
 @dataclass(frozen=True)
 class Lake:
     root: str
@@ -44,6 +44,10 @@ class Lake:
     def bronze(self) -> str:
         return self.data("bronze")
 
+    @property
+    def runs(self) -> str:
+        return f"{self.root.rstrip('/')}/bronze/runs"
+
     @property
     def streamed_bronze(self) -> str:
         """Streams land apart: a folder with a stream's log shows readers nothing but that stream's files."""
@@ -78,22 +82,18 @@ def append_partition(
     schema: T.StructType,
     run_date: dt.date | None = None,
     partition: str = PARTITION_COLUMN,
-    stored_at: dt.datetime | None = None,
 ) -> None:
     """Append ``df`` cast to ``schema``, partitioned by ``partition``.
 
     With ``run_date`` every row goes under that partition value; otherwise
-    ``df`` must carry the partition column. Rows are rebalanced first so a
-    large run is written by many tasks into reasonably sized files.
-    ``stored_at`` marks the rows as one try of a silver or gold job.
+    ``df`` must carry the partition column. Rows are rebalanced by date first, so
+    a large date is written by many tasks and a small one into few files.
     """
     if run_date is not None:
         out = align(df, schema).withColumn(partition, F.lit(run_date).cast("date"))
     else:
         out = align(df, with_partition(schema, partition))
-    if stored_at is not None:
-        out = out.withColumn(STORED_AT, F.lit(stored_at).cast("timestamp"))
-    out.hint("rebalance").write.mode("append").partitionBy(partition).parquet(path)
+    out.hint("rebalance", partition).write.mode("append").partitionBy(partition).parquet(path)
 
 
 def read_dataset(
@@ -106,35 +106,90 @@ def read_dataset(
     return spark.read.schema(full).parquet(path)
 
 
-def read_bronze_lake(spark: SparkSession, lake: Lake) -> DataFrame:
-    """All bronze rows, landed by jobs and by streams."""
-    return read_dataset(spark, lake.bronze, BRONZE).union(read_dataset(spark, lake.streamed_bronze, BRONZE))
+def run_name(started: dt.datetime) -> str:
+    """A run's name: its start in microseconds since 1970 (UTC)."""
+    if started.tzinfo is None:
+        started = started.replace(tzinfo=dt.timezone.utc)
+    return str((started - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1))
+
+
+def land_run(df: DataFrame, lake: Lake, run_date: dt.date, run: str) -> None:
+    """Store a run's bronze rows in place of those it landed before, if any.
+
+    A name with a dash (``<run>-<part>``) adds a part to a run; landing the whole run later replaces its parts too.
+    """
+    versions.write(df, lake.runs, BRONZE, {run_date: run})
+
+
+def landed_runs(spark: SparkSession, lake: Lake) -> list[versions.Part]:
+    """The partitions that hold the runs as they were last landed."""
+    last = {(p.date, p.state): p for p in versions.parts(spark, lake.runs)}
+    return [p for p in last.values() if p.version >= last.get((p.date, p.state.split("-")[0]), p).version]
+
 
+def read_run(spark: SparkSession, lake: Lake, run_date: dt.date, run: str) -> DataFrame:
+    """The rows of one landed run, its parts left out."""
+    return versions.read(spark, lake.runs, [p for p in landed_runs(spark, lake) if (p.date, p.state) == (run_date, run)], BRONZE)
 
-def _tries(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return read_dataset(spark, path, T.StructType([*schema.fields, T.StructField(STORED_AT, T.TimestampType())]))
 
+def read_bronze_lake(spark: SparkSession, lake: Lake, dates: list[dt.date] | None = None) -> DataFrame:
+    """All bronze rows (of ``dates``, if given): landed runs, bulk appends and streams.
 
-def _newest_try(rows: DataFrame, tries: DataFrame) -> DataFrame:
-    """``rows`` of the newest try that ``tries`` holds of their date; rows stored without a time count as the oldest."""
-    newest = tries.groupBy(F.col(PARTITION_COLUMN).alias("_date")).agg(F.max(STORED_AT).alias("_newest"))
-    joined = rows.join(newest, F.col(PARTITION_COLUMN).eqNullSafe(F.col("_date")), "left")
-    return joined.where(F.col(STORED_AT).eqNullSafe(F.col("_newest"))).drop(STORED_AT, "_date", "_newest")
+    Appended rows with the start time of a run that was landed whole are that run's
+    earlier, perhaps partial, try and don't count.
+    """
+    runs = [p for p in landed_runs(spark, lake) if dates is None or p.date in dates]
+    loose = read_dataset(spark, lake.bronze, BRONZE).union(read_dataset(spark, lake.streamed_bronze, BRONZE))
+    if dates is not None:
+        loose = loose.where(F.col(PARTITION_COLUMN).isin(*dates))
+    whole = [int(p.state) for p in runs if p.state.isdigit()]
+    if whole:
+        loose = loose.where(~F.coalesce(F.unix_micros("ingestion_timestamp").isin(*whole), F.lit(False)))
+    return versions.read(spark, lake.runs, runs, BRONZE).union(loose)
+
+
+def bronze_states(spark: SparkSession, lake: Lake) -> dict[dt.date, str]:
+    """For each ingestion date a name of its stored files, which changes when rows arrive or are replaced."""
+    files: dict[dt.date, list[str]] = {}
+    for p in landed_runs(spark, lake):
+        files.setdefault(p.date, []).append(f"{p.version} {p.state}")
+    for folder in (lake.bronze, lake.streamed_bronze):
+        for path in fs.glob(spark, f"{folder}/{PARTITION_COLUMN}=*/*.parquet"):
+            date, name = path.split("/")[-2:]
+            files.setdefault(dt.date.fromisoformat(date.split("=")[1]), []).append(name)
+    return {date: versions.digest(sorted(found)) for date, found in sorted(files.items())}
+
+
+def _read_newest(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    return versions.read(spark, path, versions.newest(versions.parts(spark, path)).values(), schema)
 
 
 def read_silver_lake(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Every date's snapshot, as its newest try stored it."""
-    return _newest_try(_tries(spark, lake.silver, FEATURES), _tries(spark, lake.silver, FEATURES))
+    """Every date's snapshot, as last stored."""
+    return _read_newest(spark, lake.silver, FEATURES)
 
 
 def read_ranking_lake(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Every date's ranking, as its newest try stored it."""
-    return _newest_try(_tries(spark, lake.ranking, RANKING), _tries(spark, lake.ranking, RANKING))
+    """Every date's ranking, as last stored."""
+    return _read_newest(spark, lake.ranking, RANKING)
+
+
+def store_gold(ranking: DataFrame, alerts: DataFrame, lake: Lake, states: dict[dt.date, str]) -> None:
+    """Store rankings and alerts of the same dates as one version."""
+    # The ranking comes last: with it, readers turn to this version.
+    version = versions.write(alerts, lake.alerts, ALERTS, states)
+    versions.write(ranking, lake.ranking, RANKING, states, version)
+
+
+def alert_parts(spark: SparkSession, lake: Lake) -> list[versions.Part]:
+    """The alerts stored with each date's newest ranking: there may be none."""
+    ranked = versions.newest(versions.parts(spark, lake.ranking))
+    return [p for p in versions.parts(spark, lake.alerts) if p.date in ranked and p.version == ranked[p.date].version]
 
 
 def read_alerts_lake(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Every date's alerts, of the try that stored its newest ranking: a try may raise no alerts."""
-    return _newest_try(_tries(spark, lake.alerts, ALERTS), _tries(spark, lake.ranking, RANKING))
+    """Every date's alerts, as stored with its newest ranking."""
+    return versions.read(spark, lake.alerts, alert_parts(spark, lake), ALERTS)
 
 
 def write_report(report: DataFrame, lake: Lake, layer: str, run_date: dt.date) -> str:
@@ -161,13 +216,3 @@ def read_reports(spark: SparkSession, lake: Lake, layer: str, schema: T.StructTy
     if not fs.exists(spark, path):
         return spark.createDataFrame([], full)
     return spark.read.schema(full).json(path)
-
-
-def partition_dates(spark: SparkSession, path: str, partition: str = PARTITION_COLUMN) -> list[dt.date]:
-    """Partition values present under a dataset folder, from the folder names."""
-    prefix = f"{partition}="
-    out = []
-    for name in fs.child_dirs(spark, path):
-        if name.startswith(prefix):
-            out.append(dt.date.fromisoformat(name[len(prefix):]))
-    return sorted(out)
