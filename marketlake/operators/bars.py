@@ -10,11 +10,11 @@ from marketlake.functions import nan_to_null
 KEYS = ["symbol", "trade_date"]
 
 
-def project_bars(bronze: DataFrame) -> DataFrame:
+def project_bars(bronze: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Narrow bronze to the five columns silver uses, one row per input row.
 
     ``date`` becomes ``trade_date``; a NaN close becomes NULL. ``close`` is used,
-    never ``adj_close``.
+    never ``adj_close``. ``keep`` names further columns to carry through.
     """
     return bronze.select(
         F.col("symbol").cast("string").alias("symbol"),
@@ -22,6 +22,7 @@ def project_bars(bronze: DataFrame) -> DataFrame:
         nan_to_null(F.col("close").cast("double")).alias("close"),
         F.col("volume").cast("bigint").alias("volume"),
         F.col("ingestion_timestamp").cast("timestamp").alias("ingestion_timestamp"),
+        *keep,
     )
 
 
@@ -46,9 +47,9 @@ def preference() -> Column:
 def dedup_bars(bars: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """One whole winning row per ``(symbol, trade_date)``; NULL keys group together.
 
-    A ``max`` over the preference struct instead of a ranking window: it is a
-    plain hash aggregate, so each map task already reduces its repeated
-    versions before the shuffle, and a hot symbol spreads over its dates.
+    A ``max`` over the preference struct instead of a ranking window: each map
+    task already reduces its repeated versions before the shuffle, and a hot
+    symbol spreads over its dates.
     The result is independent of input order and idempotent.
     """
     keys = keys or KEYS

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlake.operators.alerts import ALERT_TYPES, SEVERITIES
-from marketlake.schemas import BRONZE_REQUIRED, FEATURES, names
+from marketlake.schemas import ALERTS, BRONZE_REQUIRED, FEATURES, RANKING, names
 from marketlake.sources.tables import expected_symbols
 
 SUCCESS, WARNING, FAILED = "SUCCESS", "WARNING", "FAILED"
@@ -91,15 +91,6 @@ def snapshot_count(features: DataFrame) -> DataFrame:
     )
 
 
-def _symbol_counts(with_null: str, without_null: str) -> list[Column]:
-    distinct = F.count_distinct("symbol")
-    has_null = F.max(F.col("symbol").isNull().cast("int"))
-    return [
-        (distinct + F.coalesce(has_null, F.lit(0))).cast("bigint").alias(with_null),
-        distinct.cast("bigint").alias(without_null),
-    ]
-
-
 def missing_symbols(expected: DataFrame, actual: DataFrame) -> DataFrame:
     """Expected non-NULL symbols that equal no non-NULL actual symbol, exactly."""
     return expected_symbols(expected).join(distinct_values(actual), on="symbol", how="left_anti")
@@ -155,6 +146,27 @@ def _status(checks: list[Column], failed: bool = False) -> Column:
     return F.when(nonzero, F.lit(WARNING)).otherwise(F.lit(SUCCESS))
 
 
+# What stored reports say of each checked table: its columns (with types in bronze) and the required ones it lacks.
+TABLES = "array<struct<table_name:string,columns:array<struct<name:string,type:string>>,missing_columns:array<string>>>"
+REQUIRED = {"market_features": names(FEATURES), "asset_ranking": names(RANKING), "market_alerts": names(ALERTS)}
+
+
+def missing_columns(df: DataFrame, required: list[str]) -> list[str]:
+    """Required names that ``df`` lacks, in required order."""
+    return [c for c in required if c not in df.columns]
+
+
+def describe_tables(tables: dict[str, DataFrame]) -> Column:
+    """The ``tables`` part of a stored report; reads no data. Tables not in ``REQUIRED`` are bronze."""
+    found = []
+    for name, df in tables.items():
+        types = name not in REQUIRED
+        columns = [F.struct(F.lit(f.name), F.lit(f.dataType.simpleString() if types else None).cast("string")) for f in df.schema.fields]
+        missing = missing_columns(df, REQUIRED.get(name, BRONZE_REQUIRED))
+        found.append(F.struct(F.lit(name), F.array(*columns), F.array(*[F.lit(c) for c in missing]).cast("array<string>")))
+    return F.array(*found).cast(TABLES).alias("tables")
+
+
 BRONZE_REPORT_COLUMNS = [
     "layer", "status", "rows_ingested", "expected_assets", "assets_processed", "missing_assets",
     "null_symbol", "null_trade_date", "null_close", "null_volume", "duplicated_trade_records",
@@ -273,12 +285,15 @@ GOLD_REPORT_COLUMNS = ["layer", "status", "ranking_rows", "ranking_assets", "ale
 def gold_report(ranking: DataFrame, alerts: DataFrame) -> DataFrame:
     """Quality of the ranking and the alerts together; one row.
 
-    WARNING when any of the thirteen checks is non-zero.
+    WARNING when any of the thirteen checks is non-zero; FAILED when either table
+    lacks a column.
     """
+    if missing_columns(ranking, REQUIRED["asset_ranking"]) or missing_columns(alerts, REQUIRED["market_alerts"]):
+        return _failed_report("gold", GOLD_REPORT_COLUMNS, _TYPES, ranking.sparkSession)
     by_rank = key_groups(ranking, ["rank_position"])
+    assets = ranking.select("symbol").distinct().agg(F.count("symbol").alias("ranking_assets"))
     rank_counts = ranking.agg(
         F.count(F.lit(1)).alias("ranking_rows"),
-        F.count_distinct("symbol").cast("bigint").alias("ranking_assets"),
         F.coalesce(_count_if(F.col("symbol").isNull()), F.lit(0)).alias("null_ranking_symbol"),
         F.coalesce(_count_if(F.col("trade_date").isNull()), F.lit(0)).alias("null_ranking_trade_date"),
         F.coalesce(_count_if(F.col("score_final").isNull()), F.lit(0)).alias("null_ranking_score"),
@@ -298,7 +313,6 @@ def gold_report(ranking: DataFrame, alerts: DataFrame) -> DataFrame:
     bad_type = F.col("alert_type").isNotNull() & ~F.col("alert_type").isin(*ALERT_TYPES)
     alert_counts = alert_keys.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).alias("alert_rows"),
-        _symbol_counts("assets_with_alert", "_named_alert_assets")[0],
         F.coalesce(F.sum(F.when(F.col("symbol").isNull(), F.col("_n"))), F.lit(0)).alias("null_alert_symbol"),
         F.coalesce(F.sum(F.when(F.col("trade_date").isNull(), F.col("_n"))), F.lit(0)).alias("null_alert_trade_date"),
         F.coalesce(F.sum(F.when(F.col("alert_type").isNull(), F.col("_n"))), F.lit(0)).alias("null_alert_type"),
@@ -307,7 +321,8 @@ def gold_report(ranking: DataFrame, alerts: DataFrame) -> DataFrame:
         F.coalesce(F.sum("_bad_severity"), F.lit(0)).alias("invalid_severity"),
         F.coalesce(_count_if(F.col("_n") > 1), F.lit(0)).alias("duplicated_alerts"),
     )
-    folded = _fold([rank_counts, dup_ranks, alert_counts])
+    alerted = alerts.select("symbol").distinct().agg(F.count(F.lit(1)).alias("assets_with_alert"))
+    folded = _fold([rank_counts, assets, dup_ranks, alert_counts, alerted])
     checks = [F.col(c) > 0 for c in GOLD_CHECKS]
     return folded.select(
         F.lit("gold").alias("layer"),

@@ -6,12 +6,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlake.operators import alerts as al
 from marketlake.operators import features, quality, ranking, runs
 from marketlake.operators.bars import resolve_bars
 from marketlake.plans import inputs
-from marketlake.session import cut_lineage
+from marketlake.session import cut_lineage, work_folder
+from marketlake.sources import lake as lk
+from marketlake.sources import vendor
 
 NULL_COLUMNS = {"null_symbol": "symbol", "null_trade_date": "date", "null_close": "close", "null_volume": "volume"}
 
@@ -61,20 +64,57 @@ def missing_assets(spark: SparkSession, folder: str, run_date: dt.date | None =
     return quality.missing_symbols(inputs.watchlist(spark, folder), batch)
 
 
+def _stored(report: DataFrame, layer: str, run_date: dt.date) -> DataFrame:
+    """The report stored as JSON in a fresh lake, read back."""
+    return lk.stored_report(report, lk.Lake(work_folder(report.sparkSession, f"{layer}-report")), layer, run_date)
+
+
 def bronze_report(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
-    batch = latest_batch(inputs.bronze(spark, folder), run_date)
-    return quality.bronze_report(batch, inputs.watchlist(spark, folder))
+    bronze = inputs.bronze(spark, folder)
+    run_date = run_date or inputs.latest_run_date(bronze)
+    return _stored(quality.bronze_report(latest_batch(bronze, run_date), inputs.watchlist(spark, folder)), "bronze", run_date)
 
 
 def silver_report(spark: SparkSession, folder: str) -> DataFrame:
     bronze = inputs.bronze(spark, folder)
-    return quality.silver_report(bronze, resolve_bars(bronze), required=quality.SILVER_METRIC_COLUMNS)
+    report = quality.silver_report(bronze, resolve_bars(bronze), required=quality.SILVER_METRIC_COLUMNS)
+    return _stored(report, "silver", inputs.latest_run_date(bronze))
 
 
 def gold_report(spark: SparkSession, folder: str) -> DataFrame:
     # Ranking and alerts both derive from the snapshot: compute it once.
-    snapshot = cut_lineage(features.snapshot_from_bars(resolve_bars(inputs.bronze(spark, folder))))
-    return quality.gold_report(ranking.asset_ranking(snapshot), al.raise_alerts(snapshot))
+    bronze = inputs.bronze(spark, folder)
+    snapshot = cut_lineage(features.snapshot_from_bars(resolve_bars(bronze)))
+    report = quality.gold_report(ranking.asset_ranking(snapshot), al.raise_alerts(snapshot))
+    return _stored(report, "gold", inputs.latest_run_date(bronze))
+
+
+def quality_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The reports of all three layers for the latest run, stored as JSON and read back, one row per checked table.
+
+    Each names the table's columns and the required ones it lacks. A table that
+    lacks one is FAILED, and its report is stored without metrics.
+    """
+    bronze, watchlist = inputs.bronze(spark, folder), inputs.watchlist(spark, folder)
+    run_date = inputs.latest_run_date(bronze)
+    lake = lk.Lake(work_folder(spark, "quality-reports"))
+    batch, export = latest_batch(bronze, run_date).drop("ingestion_date"), vendor.normalize_columns(inputs.legacy(spark, folder))
+    bars = resolve_bars(bronze)
+    history = features.market_features(bars)
+    snapshot = cut_lineage(features.snapshot_from_bars(bars))
+    ranked, alerts = ranking.asset_ranking(snapshot), al.raise_alerts(snapshot)
+    reports = [
+        ("bronze", quality.bronze_report(batch, watchlist), {"price_bars": batch}),
+        ("bronze", quality.bronze_report(export, watchlist), {"legacy_bars": export}),
+        ("silver", quality.silver_report(bronze, history), {"market_features": history}),
+        ("gold", quality.gold_report(ranked, alerts), {"asset_ranking": ranked, "market_alerts": alerts}),
+    ]
+    for layer, report, tables in reports:
+        lk.write_report(report.select("*", quality.describe_tables(tables)), lake, layer, run_date)
+    schema = T.StructType.fromDDL(f"layer string, status string, tables {quality.TABLES}")
+    stored = [lk.read_reports(spark, lake, layer, schema) for layer in ("bronze", "silver", "gold")]
+    tables = stored[0].union(stored[1]).union(stored[2]).select("layer", "status", F.explode("tables").alias("t"))
+    return tables.select("layer", "t.table_name", F.col("t.columns.name").alias("columns"), "t.missing_columns", "status")
 
 
 def partition_inventory(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlake.operators import alerts as al
 from marketlake.operators import history, quality, ranking
 from marketlake.plans import inputs
-from marketlake.session import cut_lineage
+from marketlake.plans.replay import merge_runs, replay_silver
+from marketlake.session import cut_lineage, work_folder
+from marketlake.sources import lake as lk
 
 
 def snapshot_history_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,27 +35,23 @@ def alerts_all_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_report_all_runs(spark: SparkSession, folder: str) -> DataFrame:
     # Ranking and alerts both derive from the replayed snapshots: compute them once.
-    rows = cut_lineage(snapshot_history_rows(spark, folder).drop("run_date"))
-    return quality.gold_report(ranking.asset_ranking(rows), al.raise_alerts(rows))
+    bronze = inputs.bronze(spark, folder)
+    rows = cut_lineage(history.snapshot_history(bronze).drop("run_date"))
+    report = quality.gold_report(ranking.asset_ranking(rows), al.raise_alerts(rows))
+    return lk.stored_report(report, lk.Lake(work_folder(spark, "gold-report")), "gold", inputs.latest_run_date(bronze))
 
 
 def snapshot_history(spark: SparkSession, folder: str) -> DataFrame:
     """Silver replayed run by run into a fresh lake; every run's snapshot read back."""
-    from marketlake.plans.replay import replay_silver
-    from marketlake.session import work_folder
-    from marketlake.sources.lake import Lake
-
-    return replay_silver(spark, inputs.bronze(spark, folder), Lake(work_folder(spark, "snapshot-history")))
+    return replay_silver(spark, inputs.bronze(spark, folder), lk.Lake(work_folder(spark, "snapshot-history")))
 
 
 def dedup_bars_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze runs merged one at a time into a stored bar table; the final table."""
-    from marketlake.plans.replay import merge_runs
-    from marketlake.session import work_folder
-
     return merge_runs(spark, inputs.bronze(spark, folder), work_folder(spark, "dedup-upsert"))
 
 
 def gold_scope_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Per run: gold over the latest snapshot versus over every stored snapshot."""
-    return history.gold_scope_comparison(snapshot_history_rows(spark, folder))
+    # The comparison reads the snapshots three times.
+    return history.gold_scope_comparison(cut_lineage(snapshot_history_rows(spark, folder)))

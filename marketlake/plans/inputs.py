@@ -7,7 +7,10 @@ used as quote provider, ``watchlist`` the configured symbols, and
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlake.sources import tables
 
@@ -30,3 +33,9 @@ def scheduler_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 def fetch_attempts(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read_fetch_attempts(spark, tables.table_path(folder, "fetch_attempts"))
+
+
+def latest_run_date(bronze: DataFrame) -> dt.date:
+    """The newest bronze run date; today's UTC date when bronze is empty."""
+    latest = bronze.agg(F.max("ingestion_date")).first()[0]
+    return latest if latest is not None else dt.datetime.now(dt.timezone.utc).date()

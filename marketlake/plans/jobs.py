@@ -26,7 +26,7 @@ from marketlake.operators import features as feat
 from marketlake.operators import quality, ranking
 from marketlake.operators.bars import resolve_bars
 from marketlake.plans import replay
-from marketlake.schemas import FEATURES
+from marketlake.schemas import FAILED_CALLS, FEATURES
 from marketlake.session import cut_lineage
 from marketlake.sources import catalog, vendor, versions
 from marketlake.sources import lake as lk
@@ -62,9 +62,12 @@ class Run:
             F.lit(round(time.monotonic() - self.started, 3)).alias("ingestion_duration_seconds"),
         ]
 
-    def write_report(self, report: DataFrame) -> DataFrame:
-        """Store the report. The data is stored by now, so a failure here is logged and does not fail the job."""
-        full = report.select(*self.metadata("SUCCESS"), "*")
+    def write_report(self, report: DataFrame, **tables: DataFrame) -> DataFrame:
+        """Store the report, with the schemas of the ``tables`` it is about.
+
+        The data is stored by now, so a failure here is logged and does not fail the job.
+        """
+        full = report.select(*self.metadata("SUCCESS"), "*", quality.describe_tables(tables))
         try:
             lk.write_report(full, self.lake, self.layer, self.run_date)
         except Exception:
@@ -114,13 +117,14 @@ def bronze_job(
     watchlist: DataFrame,
     as_of: dt.date,
     run_ts: dt.datetime,
-    fetch: Callable[[DataFrame, dt.date], DataFrame] | None = None,
+    fetch: Callable[[DataFrame, dt.date], DataFrame | tuple[DataFrame, DataFrame]] | None = None,
 ) -> DataFrame:
     """Fetch six months up to ``as_of`` for the watchlist, stamp, store, report.
 
     Bars come from the vendor ``export``, or from ``fetch(watchlist, as_of)``
     when given (for example ``provider.fetch_from_provider`` bound to a quote
-    provider, with its error rows split off). Returns the batch as stored.
+    provider). ``fetch`` may return a pair, as ``provider.split_fetch`` does: the
+    error rows are then stored beside the batch, also when no symbol returned data. Returns the batch as stored.
     Raises ``NoDataFetched`` (after writing a failure report) when no symbol
     returned data; nothing is written then.
     """
@@ -129,6 +133,9 @@ def bronze_job(
         run.step = "fetch bars"
         if fetch is not None:
             fetched = fetch(watchlist, as_of)
+            if isinstance(fetched, tuple):
+                fetched, errors = fetched
+                store_failed_calls(errors.select("symbol", F.lit("error").alias("outcome"), F.col("error").alias("error_text")), lake, run_ts)
         else:
             fetched = vendor.fetch_history(export, watchlist, as_of)
         batch = fetched.withColumn("ingestion_timestamp", F.lit(run_ts).cast("timestamp"))
@@ -144,12 +151,18 @@ def bronze_job(
             _quarantine_unparseable(export, watchlist, lake, run.run_date)
         # A rerun of the same run takes the place of what the earlier try stored.
         lk.land_run(batch, lake, run.run_date, name)
-        run.write_report(quality.bronze_report(batch, watchlist))
+        run.write_report(quality.bronze_report(batch, watchlist), price_bars=batch)
         return lk.read_run(spark, lake, run.run_date, name)
 
     return _guarded(Run(spark, lake, "bronze", run_ts), body)
 
 
+def store_failed_calls(calls: DataFrame, lake: lk.Lake, run_ts: dt.datetime) -> None:
+    """Keep a run's failed provider calls, with their whole error texts, beside its bronze batch."""
+    timed = calls if "requested_at" in calls.columns else calls.withColumn("requested_at", F.lit(run_ts).cast("timestamp"))
+    versions.write(timed, lake.failed_calls, FAILED_CALLS, {lk.utc_date(run_ts): lk.run_name(run_ts)})
+
+
 def _quarantine_unparseable(export: DataFrame, watchlist: DataFrame, lake: lk.Lake, run_date: dt.date) -> None:
     """Set aside the requested symbols' rows whose date text cannot be parsed."""
     _, quarantined = vendor.split_by_date_validity(export)
@@ -230,7 +243,7 @@ def silver_job(
             run.step = "store snapshot"
             versions.write(snapshot, lake.silver, FEATURES, {run.run_date: state})
             # Resolving bars loses no symbol, so the bars stand for bronze where bronze was not read.
-            run.write_report(quality.silver_report(bars if bronze is None else bronze, bars, required=quality.SILVER_METRIC_COLUMNS))
+            run.write_report(quality.silver_report(bars if bronze is None else bronze, bars, required=quality.SILVER_METRIC_COLUMNS), market_features=snapshot)
         finally:
             bars.unpersist()
         return stored_snapshot(spark, lake, run.run_date)
@@ -288,7 +301,7 @@ def gold_job(
         lk.store_gold(ranked, alerts, lake, {run.run_date: silver.state if own else f"given-{lk.run_name(run.tried_at)}"})
         stored_ranking = lk.read_ranking_lake(spark, lake).where(F.col("ingestion_date") == F.lit(run.run_date))
         stored_alerts = lk.read_alerts_lake(spark, lake).where(F.col("ingestion_date") == F.lit(run.run_date))
-        run.write_report(quality.gold_report(stored_ranking, stored_alerts))
+        run.write_report(quality.gold_report(stored_ranking, stored_alerts), asset_ranking=ranked, market_alerts=alerts)
         return stored_ranking
 
     return _guarded(Run(spark, lake, "gold", run_ts), body)

@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlake.operators import alerts as al
-from marketlake.operators import features, quality, ranking
+from marketlake.operators import analysis, features, quality, ranking
 from marketlake.operators.bars import resolve_bars
 from marketlake.plans import inputs, jobs, replay
 from marketlake.plans.vendor_export import DEFAULT_AS_OF
-from marketlake.schemas import BRONZE, FEATURES, RANKING, names
+from marketlake.schemas import BRONZE, FAILED_CALLS, FEATURES, RANKING, names
 from marketlake.session import cut_lineage, work_folder
 from marketlake.sources import catalog, versions
 from marketlake.sources import lake as lk
@@ -37,12 +37,6 @@ def _new_lake(spark: SparkSession, name: str) -> lk.Lake:
     return lk.Lake(work_folder(spark, name))
 
 
-def _latest_ingestion_date(bronze: DataFrame) -> dt.date:
-    """The newest bronze run date; today's UTC date when bronze is empty."""
-    latest = bronze.agg(F.max("ingestion_date")).first()[0]
-    return latest if latest is not None else dt.datetime.now(dt.timezone.utc).date()
-
-
 def _snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return features.snapshot_from_bars(resolve_bars(inputs.bronze(spark, folder)))
 
@@ -57,7 +51,7 @@ def write_bronze(spark: SparkSession, folder: str) -> DataFrame:
 def write_silver(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
     """The snapshot appended under ``run_date`` (default: the latest bronze run), read back."""
     bronze = inputs.bronze(spark, folder)
-    run_date = run_date or _latest_ingestion_date(bronze)
+    run_date = run_date or inputs.latest_run_date(bronze)
     lake = _new_lake(spark, "write-silver")
     versions.write(features.snapshot_from_bars(resolve_bars(bronze)), lake.silver, FEATURES, {run_date: "given"})
     return lk.read_silver_lake(spark, lake)
@@ -66,7 +60,7 @@ def write_silver(spark: SparkSession, folder: str, run_date: dt.date | None = No
 def write_gold(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
     """Ranking and alerts appended under ``run_date``; the ranking read back."""
     bronze = inputs.bronze(spark, folder)
-    run_date = run_date or _latest_ingestion_date(bronze)
+    run_date = run_date or inputs.latest_run_date(bronze)
     # Ranking and alerts both derive from the snapshot: compute it once.
     snapshot = cut_lineage(features.snapshot_from_bars(resolve_bars(bronze)))
     lake = _new_lake(spark, "write-gold")
@@ -77,7 +71,7 @@ def write_gold(spark: SparkSession, folder: str, run_date: dt.date | None = None
 def write_report(spark: SparkSession, folder: str) -> DataFrame:
     """The latest bronze run's report stored as JSON and read back."""
     bronze = inputs.bronze(spark, folder)
-    run_date = _latest_ingestion_date(bronze)
+    run_date = inputs.latest_run_date(bronze)
     report = quality.bronze_report(bronze.where(F.col("ingestion_date") == F.lit(run_date)), inputs.watchlist(spark, folder))
     lake = _new_lake(spark, "write-report")
     lk.write_report(report, lake, "bronze", run_date)
@@ -134,7 +128,7 @@ def recover_partitions(spark: SparkSession, folder: str) -> DataFrame:
     """Gold written for the latest bronze run after its tables were registered;
     the partitions the catalog lists once they are recovered."""
     bronze = inputs.bronze(spark, folder)
-    run_date = _latest_ingestion_date(bronze)
+    run_date = inputs.latest_run_date(bronze)
     lake = _new_lake(spark, "recover-partitions")
     database = _database()
     catalog.register_gold_tables(spark, lake, database)
@@ -175,6 +169,16 @@ def legacy_bars_import(spark: SparkSession, folder: str, load_date: dt.date = DE
     return stored.select(*names(BRONZE))
 
 
+def failing_symbols(spark: SparkSession, folder: str) -> DataFrame:
+    """Symbols the provider keeps failing on. Every failed call is stored in the lake, by run, with its whole text."""
+    attempts = inputs.fetch_attempts(spark, folder)
+    # A run's calls lie under the date it started on; there is one row per run.
+    started = attempts.groupBy("run_id").agg(F.to_date(F.min("requested_at")).alias("ingestion_date"))
+    failed = attempts.where("outcome <> 'ok'").join(F.broadcast(started), "run_id").withColumn(versions.STATE, F.col("run_id").cast("string"))
+    versions.write(failed, _new_lake(spark, "failing-symbols").failed_calls, FAILED_CALLS, None)
+    return analysis.failing_symbols(attempts)
+
+
 def failure_report(spark: SparkSession, folder: str) -> DataFrame:
     """Failed scheduler runs replayed with the vendor export as provider.
 

@@ -79,6 +79,16 @@ ALERTS = T.StructType(
     ]
 )
 
+# Provider calls that brought no bars.
+FAILED_CALLS = T.StructType(
+    [
+        T.StructField("symbol", T.StringType()),
+        T.StructField("requested_at", T.TimestampType()),
+        T.StructField("outcome", T.StringType()),
+        T.StructField("error_text", T.StringType()),
+    ]
+)
+
 WATCHLIST = T.StructType(
     [
         T.StructField("symbol", T.StringType()),

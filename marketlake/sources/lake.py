@@ -3,6 +3,7 @@
 Layout under a root folder (any Hadoop path)::
 
     bronze/runs/...                             every fetched bar, per run
+    bronze/failed_calls/...                     provider calls that brought no bars, per run
     bronze/data/ingestion_date=D/...            bars appended in bulk
     bronze/streamed/ingestion_date=D/...        bars landed by streams
     silver/data/...                             each symbol's latest feature row
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlake.schemas import ALERTS, BRONZE, FEATURES, PARTITION_COLUMN, RANKING, with_partition
+from marketlake.schemas import ALERTS, BRONZE, FAILED_CALLS, FEATURES, PARTITION_COLUMN, RANKING, with_partition
 from marketlake.sources import fs, versions
 from marketlake.sources.tables import align
 
@@ -48,6 +49,10 @@ class Lake:
     def runs(self) -> str:
         return f"{self.root.rstrip('/')}/bronze/runs"
 
+    @property
+    def failed_calls(self) -> str:
+        return f"{self.root.rstrip('/')}/bronze/failed_calls"
+
     @property
     def streamed_bronze(self) -> str:
         """Streams land apart: a folder with a stream's log shows readers nothing but that stream's files."""
@@ -209,6 +214,18 @@ def write_report(report: DataFrame, lake: Lake, layer: str, run_date: dt.date) -
     return path
 
 
+def read_failed_calls(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The failed provider calls of every run, as last stored."""
+    last = {(p.date, p.state): p for p in versions.parts(spark, lake.failed_calls)}
+    return versions.read(spark, lake.failed_calls, last.values(), FAILED_CALLS)
+
+
+def stored_report(report: DataFrame, lake: Lake, layer: str, run_date: dt.date) -> DataFrame:
+    """``report`` as read back from its JSON document."""
+    write_report(report, lake, layer, run_date)
+    return read_reports(report.sparkSession, lake, layer, report.schema).select(*report.columns)
+
+
 def read_reports(spark: SparkSession, lake: Lake, layer: str, schema: T.StructType) -> DataFrame:
     """Reports of a layer, parsed with the report's own schema."""
     full = with_partition(T.StructType([f for f in schema.fields if f.name != PARTITION_COLUMN]))

@@ -47,14 +47,17 @@ def digest(values: Iterable[str]) -> str:
     return hashlib.sha256("\n".join(values).encode()).hexdigest()[:20]
 
 
-def write(df: DataFrame, path: str, schema: T.StructType, states: dict[dt.date, str], version: str | None = None) -> str:
+def write(df: DataFrame, path: str, schema: T.StructType, states: dict[dt.date, str] | None, version: str | None = None) -> str:
     """Store ``df`` as a version with the dates in ``states``, and their states.
 
     Rows go under their own partition column; without one, all go under the only
-    date. Dates without rows keep their earlier version.
+    date. Dates without rows keep their earlier version. Without ``states``, ``df``
+    carries them too.
     """
     version = version or new_version()
-    if PARTITION_COLUMN in df.columns:
+    if states is None:
+        out = align(df, T.StructType([*with_partition(schema).fields, T.StructField(STATE, T.StringType())]))
+    elif PARTITION_COLUMN in df.columns:
         # One row per date, listed by the caller.
         known = df.sparkSession.createDataFrame(list(states.items()), f"{PARTITION_COLUMN} date, {STATE} string")
         out = align(df, with_partition(schema)).join(F.broadcast(known), PARTITION_COLUMN)
