@@ -24,12 +24,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from marketlake.llm.storage import order_id, text_key
+from marketlake.llm.storage import order_id, stored, text_key
 
 SEQUENCE = 4096
 DIMENSIONS, BITS = 3, 16
 END_ID = 2
-CACHED_WORDS = 300_000
+CACHED_WORDS = 600_000
+# Texts encoded together, so that the words they share are looked up in the tokenizer once.
+ENCODED_CHARS = 2_000_000
 
 PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
@@ -83,13 +85,11 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
         self.by_word = ids("some words\nhere") == ids("some") + ids("words") + ids("here")
+        # Where the tokenizer ignores case, words that differ in the case of A-Z are kept once.
+        self.lower = ids("ABCDEFGHIJKLM NOPQRSTUVWXYZ") == ids("abcdefghijklm nopqrstuvwxyz")
         self.known: dict[str, bytes] = {"": b""}
 
-    def _learn(self, words: set[str]) -> None:
-        if len(self.known) > CACHED_WORDS:
-            # Frequent words came first, so the older half is the better one.
-            self.known = dict(islice(self.known.items(), CACHED_WORDS // 2))
-        new = [w for w in words if w not in self.known]
+    def _learn(self, new: set[str]) -> None:
         # A closing run of punctuation is split off by the tokenizer anyway.
         cut = {w: w.rstrip(self._PUNCTUATION) for w in new}
         cut = {w: (stem, w[len(stem) :]) for w, stem in cut.items() if stem != w and stem.isalpha()}
@@ -101,18 +101,32 @@ class WordEncoder:
             self.known.update((w, ids[a:b].tobytes()) for w, a, b in zip(need, bounds[:-1], bounds[1:], strict=True))
         self.known.update((w, self.known[stem] + self.known[tail]) for w, (stem, tail) in cut.items())
 
-    def encode(self, text: str | None) -> bytes:
-        """Little-endian 32-bit ids."""
-        if not text:
-            return b""
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Each text's ids, little-endian and 32-bit."""
         if not self.by_word:
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        words = text.replace("\n", " ").split(" ")
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            self._learn(set(words))
-            return b"".join([self.known[w] for w in words])
+            found = (self.tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts)
+            return [np.array(ids, "<u4").tobytes() for ids in found]
+        if self.lower:
+            texts = [(text or "").encode("utf-8", "replace").lower().decode() for text in texts]
+        words = [(text or "").replace("\n", " ").split(" ") for text in texts]
+        if len(self.known) > CACHED_WORDS:
+            # Frequent words came first, so the older half is the better one.
+            self.known = dict(islice(self.known.items(), CACHED_WORDS // 2))
+        self._learn(set().union(*words).difference(self.known))
+        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+
+    def encode_rows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, bytes]]:
+        """(doc_id, ids) of rows (doc_id, text), some texts at a time."""
+        held: list[tuple[int | None, str | None]] = []
+        size = 0
+        for batch in batches:
+            for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
+                held.append((doc_id.as_py(), text.as_py()))
+                size += len(held[-1][1] or "")
+                if size >= ENCODED_CHARS:
+                    yield from zip([i for i, _ in held], self.encode([t for _, t in held]), strict=True)
+                    held, size = [], 0
+        yield from zip([i for i, _ in held], self.encode([t for _, t in held]), strict=True)
 
 
 _encoders: dict[int, WordEncoder] = {}
@@ -170,17 +184,15 @@ def pack_documents(docs: DataFrame, definition: str, length: int = SEQUENCE, end
     def curve(texts: pd.Series) -> pd.Series:
         return pd.Series(hilbert_keys(content_points(texts.tolist())))
 
-    # The sort keys are few bytes, so the range bounds are sampled without tokenising anything.
+    # Stored, as the rows are read twice: to sample the bounds of the ranges, and to sort.
     keyed = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", curve("text").alias("_curve"), order_id().alias("_id"), text_key().alias("_key"))
     order = ["_curve", "_id", "_key"]
-    ordered = keyed.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
+    ordered = stored(keyed, "curve-keys").repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value)
         end = np.array([end_id], "<u4").tobytes()
-        documents = (
-            (doc_id.as_py(), encoder.encode(text.as_py()) + end) for b in batches for doc_id, text in zip(b.column(0), b.column(1), strict=True)
-        )
+        documents = ((doc_id, ids + end) for doc_id, ids in encoder.encode_rows(batches))
         names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
         types = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
         rows = []
