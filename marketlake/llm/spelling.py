@@ -35,6 +35,8 @@ LEAF_WORDS = 128
 # Letters share a dimension where their code points agree in the low bits: a-z never do, accented letters may.
 LETTERS = 32
 STEPS = 2
+# Letters of candidate pairs that are compared at once.
+VERIFY_LETTERS = 4_000_000
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -55,22 +57,28 @@ def word_counts(docs: DataFrame, min_letters: int = MIN_LETTERS, min_count: int
     return words.groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= min_count)
 
 
-def code_points(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Every word's code points in a row, filled up with zeros, and its length."""
-    length = np.array([len(w) for w in words], np.int64)
-    width = int(length.max(initial=1))
-    return np.array(words, f"<U{width}").view(np.uint32).reshape(len(words), width), length
+def code_points(words: list[str]) -> np.ndarray:
+    """The code points of words, a row each, filled up with zeros."""
+    width = max(map(len, words), default=1)
+    return np.array(words, f"<U{width}").view(np.uint32).reshape(len(words), width)
 
 
-def letter_counts(points: np.ndarray, length: np.ndarray) -> np.ndarray:
+def letter_counts(words: list[str], length: np.ndarray) -> np.ndarray:
     """How often each letter occurs in each word, and its length."""
-    counts = np.zeros((len(points), LETTERS + 1), np.int16)
-    rows, at = np.nonzero(points)
-    np.add.at(counts, (rows, points[rows, at] % LETTERS), 1)
+    counts = np.zeros((len(words), LETTERS + 1), np.int32)
+    # Words of one length at a time, so that a very long one widens no other's row.
+    order = np.argsort(length, kind="stable")
+    for rows in np.split(order, np.flatnonzero(np.diff(length[order])) + 1):
+        points = code_points([words[i] for i in rows])
+        np.add.at(counts, (rows[:, None], points % LETTERS), 1)
     counts[:, LETTERS] = length
     return counts
 
 
+def lengths(words: list[str]) -> np.ndarray:
+    return np.fromiter(map(len, words), np.int64, len(words))
+
+
 def build_tree(counts: np.ndarray, leaf: int, low: np.ndarray | None = None, high: np.ndarray | None = None) -> Node:
     """A k-d tree with at most ``leaf`` points in a leaf, unless they are equal.
 
@@ -93,7 +101,7 @@ def build_tree(counts: np.ndarray, leaf: int, low: np.ndarray | None = None, hig
                 return Node(low, high, (split(points[left], low, below, fill), split(points[~left], above, high, fill)), points[:0])
         return Node(low, high, (), points)
 
-    edge = np.zeros(counts.shape[1], np.int16)
+    edge = np.zeros(counts.shape[1], np.int32)
     return split(np.arange(len(counts)), edge if low is None else low, edge if high is None else high, low is not None)
 
 
@@ -110,47 +118,59 @@ def reach(node: Node, counts: np.ndarray, steps: int, asked: np.ndarray | None =
             yield from reach(half, counts, steps, asked)
 
 
-def one_edit(a: np.ndarray, b: np.ndarray, a_length: np.ndarray, b_length: np.ndarray) -> np.ndarray:
-    """Whether each word of ``a`` becomes its partner in ``b`` by one letter replaced, or one added (``b`` is as long or longer)."""
-    width = max(a.shape[1], b.shape[1]) + 1
-    a, b = (np.pad(x, ((0, 0), (0, width - x.shape[1]))) for x in (a, b))
-    differ = a != b
-    first = differ.argmax(1)
-    # After the first difference, the rest must agree, moved by a place where b is longer.
-    shift = (b_length - a_length)[:, None]
-    place = np.arange(width)
-    after = place > np.where(shift == 0, first[:, None], first[:, None] - 1)
-    moved = np.take_along_axis(b, np.minimum(place + shift, width - 1), 1)
-    return differ.any(1) & ~((a != moved) & after).any(1)
+def one_edit(short: np.ndarray, long: np.ndarray) -> np.ndarray:
+    """Whether each word of ``short`` becomes its partner in ``long`` by one letter replaced, or one added where that is longer.
+
+    Both hold code points, ``short`` of words of one length and ``long`` of words of that length or one more.
+    """
+    size, shift = short.shape[1], long.shape[1] - short.shape[1]
+    differ = short != long[:, :size]
+    first = np.where(differ.any(1), differ.argmax(1), size)
+    # After the first difference the rest must agree, moved by a place where a letter was added.
+    rest = short != long[:, shift:]
+    after = np.arange(size) >= first[:, None] + 1 - shift
+    return (first < size + shift) & ~(rest & after).any(1)
 
 
 def near_pairs(words: list[str], home: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of places in ``words`` that are one edit apart, each pair once; at least one word of a pair is at home."""
-    points, length = code_points(words)
-    counts = letter_counts(points, length)
+    length = lengths(words)
+    counts = letter_counts(words, length)
     floats = counts.astype(np.float32)
     squares = (floats * floats).sum(1)
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+
+    def verify(candidates: list[tuple[np.ndarray, np.ndarray]]) -> None:
+        a, b = (np.concatenate(side) for side in zip(*candidates))
+        longer = length[a[0]] > length[b[0]]
+        short, long = (code_points([words[i] for i in side]) for side in ((b, a) if longer else (a, b)))
+        edit = one_edit(short, long)
+        found.append((a[edit], b[edit]))
+
     for size in np.unique(length[home]):
         living = np.flatnonzero(home & (length == size))
         tree = build_tree(counts[living], LEAF_WORDS)
         for other in (size - 1, size, size + 1):
             # Words at home meet those of their length and the longer ones; the shorter ones have met them then.
             asking = np.flatnonzero((length == other) & (~home if other < size else True))
-            candidates = [found[0]]
+            candidates, held = [], 0
             for leaf, rows in reach(tree, counts[asking], STEPS):
                 left, right = asking[rows], living[leaf.points]
                 # Steps in different dimensions, so their squares add up to the same; products find them for all pairs at once.
                 near = squares[left][:, None] + squares[right] - 2 * (floats[left] @ floats[right].T) <= STEPS
                 i, j = np.nonzero(near)
-                candidates.append((left[i], right[j]))
-            a, b = (np.concatenate(side) for side in zip(*candidates))
-            if other == size:
-                once = (a < b) | ~home[a]
-                a, b = a[once], b[once]
-            short, long = (a, b) if other <= size else (b, a)
-            edit = one_edit(points[short], points[long], length[short], length[long])
-            found.append((a[edit], b[edit]))
+                a, b = left[i], right[j]
+                if other == size:
+                    once = (a < b) | ~home[a]
+                    a, b = a[once], b[once]
+                if len(a):
+                    candidates.append((a, b))
+                    held += len(a)
+                if held * size > VERIFY_LETTERS:
+                    verify(candidates)
+                    candidates, held = [], 0
+            if candidates:
+                verify(candidates)
     return np.concatenate([a for a, _ in found]), np.concatenate([b for _, b in found])
 
 
@@ -158,8 +178,8 @@ def parts_tree(words: DataFrame, part_words: int = PART_WORDS) -> Node:
     """The cuts that deal ``words`` to parts of about ``part_words``."""
     total = words.count()
     sample = [r[0] for r in words.select("word").orderBy(F.xxhash64("word"), "word").limit(SAMPLE_WORDS).collect()]
-    counts = letter_counts(*code_points(sample))
-    edge = np.full(LETTERS + 1, np.iinfo(np.int16).max // 2, np.int16)
+    counts = letter_counts(sample, lengths(sample))
+    edge = np.full(LETTERS + 1, np.iinfo(np.int32).max // 2, np.int32)
     return build_tree(counts, max(part_words * len(sample) // max(total, 1), 1), -edge, edge)
 
 
@@ -176,7 +196,8 @@ def near_words(words: DataFrame, part_words: int = PART_WORDS) -> DataFrame:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            counts = letter_counts(*code_points(batch.column("word").to_pylist()))
+            found = batch.column("word").to_pylist()
+            counts = letter_counts(found, lengths(found))
             reached = [(np.full(len(rows), leaves[id(leaf)], np.int32), rows) for leaf, rows in reach(tree, counts, STEPS)]
             part, rows = np.concatenate([p for p, _ in reached]), np.concatenate([r for _, r in reached])
             lives = np.empty(batch.num_rows, np.int32)
@@ -193,7 +214,7 @@ def near_words(words: DataFrame, part_words: int = PART_WORDS) -> DataFrame:
         word, other = np.concatenate((a, b)), np.concatenate((b, a))
         # The order of the code points, to choose between equally frequent words.
         rank = np.empty(len(words), np.int64)
-        rank[np.argsort(np.array(words, "U"), kind="stable")] = np.arange(len(words))
+        rank[sorted(range(len(words)), key=words.__getitem__)] = np.arange(len(words))
         order = np.lexsort((rank[other], -n[other], word))
         word, other = word[order], other[order]
         rows, first, count = np.unique(word, return_index=True, return_counts=True)
