@@ -95,10 +95,12 @@ def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Data
     (see ``storage``), ``at`` is the line's place in it.
     """
     keys = F.transform(text_lines(F.col("text")), template_keys)
-    counts = docs.select(F.explode(F.array_distinct(F.flatten(keys))).alias("template")).groupBy("template").agg(F.count("*").alias("rows"))
+    # Read twice: to count the templates, and to find the lines of the frequent ones.
+    keyed = stored(docs.select(order_id().alias("_id"), text_key().alias("_key"), keys.alias("keys")), "line-keys")
+    counts = keyed.select(F.explode(F.array_distinct(F.flatten("keys"))).alias("template")).groupBy("template").agg(F.count("*").alias("rows"))
     # Rows are no fewer than documents, so only these templates can recur often enough.
     frequent = stored(counts.filter(F.col("rows") >= min_documents).select(F.col("template").alias("_template")), "frequent-templates")
-    lines = docs.select(order_id().alias("_id"), text_key().alias("_key"), F.posexplode(keys).alias("at", "keys"))
+    lines = keyed.select("_id", "_key", F.posexplode("keys").alias("at", "keys"))
     lines = lines.select("_id", "_key", "at", F.explode("keys").alias("template"))
     found = stored(lines.join(frequent, F.col("template") == F.col("_template")).drop("_template"), "frequent-lines")
 
