@@ -67,14 +67,13 @@ def text_sketch(text: Column) -> Column:
     return F.slice(F.sort_array(F.array_distinct(F.transform(F.array(words), shingles)[0])), 1, SKETCH)
 
 
-def copied_documents(texts: DataFrame) -> DataFrame:
-    """(_text, document) of every distinct text, by its key; near-copies have the same ``document``.
+def copied_documents(sketches: DataFrame) -> DataFrame:
+    """(_text, document) of every distinct text in ``sketches`` (_text, sketch); near-copies have the same ``document``.
 
     Texts that share one of their smallest hashes are compared with the first of
     them. They are near-copies if their sketches put the Jaccard similarity of
     their shingles at ``ALIKE`` or more; for texts of few shingles that is exact.
     """
-    sketches = texts.select(text_key().alias("_text"), text_sketch(F.col("text")).alias("sketch"))
     sketches = stored(sketches.groupBy("_text").agg(F.first("sketch").alias("sketch")), "text-sketches")
     keys = sketches.select("_text", F.explode(F.slice("sketch", 1, SKETCH_KEYS)).alias("key"))
     hubs = keys.groupBy(F.col("key").alias("_shared")).agg(F.min("_text").alias("hub"))
@@ -95,8 +94,10 @@ def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Data
     (see ``storage``), ``at`` is the line's place in it.
     """
     keys = F.transform(text_lines(F.col("text")), template_keys)
-    # Read twice: to count the templates, and to find the lines of the frequent ones.
-    keyed = stored(docs.select(order_id().alias("_id"), text_key().alias("_key"), keys.alias("keys")), "line-keys")
+    # Read more than once: to count the templates, to find the lines of the frequent ones, and to
+    # compare their documents. Sketches are made here, so that they are shuffled and not the texts.
+    keyed = docs.select(order_id().alias("_id"), text_key().alias("_key"), keys.alias("keys"), text_sketch(F.col("text")).alias("sketch"))
+    keyed = stored(keyed, "line-keys")
     counts = keyed.select(F.explode(F.array_distinct(F.flatten("keys"))).alias("template")).groupBy("template").agg(F.count("*").alias("rows"))
     # Rows are no fewer than documents, so only these templates can recur often enough.
     frequent = stored(counts.filter(F.col("rows") >= min_documents).select(F.col("template").alias("_template")), "frequent-templates")
@@ -105,8 +106,8 @@ def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Data
     found = stored(lines.join(frequent, F.col("template") == F.col("_template")).drop("_template"), "frequent-lines")
 
     holders = stored(found.select(F.col("_key").alias("_holder")).distinct(), "line-holders")
-    texts = docs.select("text").join(holders, text_key() == F.col("_holder"), "left_semi")
-    held = found.select("template", "_key").distinct().join(copied_documents(texts), F.col("_key") == F.col("_text"))
+    sketches = keyed.select(F.col("_key").alias("_text"), "sketch").join(holders, F.col("_text") == F.col("_holder"), "left_semi")
+    held = found.select("template", "_key").distinct().join(copied_documents(sketches), F.col("_key") == F.col("_text"))
     documents = held.select("template", "document").distinct().groupBy("template").agg(F.count("*").alias("documents"))
     recurring = documents.filter(F.col("documents") >= min_documents).select(F.col("template").alias("_template"))
     return found.join(stored(recurring, "line-templates"), F.col("template") == F.col("_template"), "left_semi")
