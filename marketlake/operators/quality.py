@@ -282,13 +282,20 @@ GOLD_REPORT_COLUMNS = ["layer", "status", "ranking_rows", "ranking_assets", "ale
                        *GOLD_CHECKS, "min_trade_date", "max_trade_date"]
 
 
-def gold_report(ranking: DataFrame, alerts: DataFrame) -> DataFrame:
+# What the gold report's metrics read.
+GOLD_METRIC_COLUMNS = {
+    "asset_ranking": ["symbol", "trade_date", "score_final", "rank_position"],
+    "market_alerts": ["symbol", "trade_date", "alert_type", "severity"],
+}
+
+
+def gold_report(ranking: DataFrame, alerts: DataFrame, required: dict[str, list[str]] = GOLD_METRIC_COLUMNS) -> DataFrame:
     """Quality of the ranking and the alerts together; one row.
 
     WARNING when any of the thirteen checks is non-zero; FAILED when either table
-    lacks a column.
+    lacks a ``required`` column.
     """
-    if missing_columns(ranking, REQUIRED["asset_ranking"]) or missing_columns(alerts, REQUIRED["market_alerts"]):
+    if missing_columns(ranking, required["asset_ranking"]) or missing_columns(alerts, required["market_alerts"]):
         return _failed_report("gold", GOLD_REPORT_COLUMNS, _TYPES, ranking.sparkSession)
     by_rank = key_groups(ranking, ["rank_position"])
     assets = ranking.select("symbol").distinct().agg(F.count("symbol").alias("ranking_assets"))

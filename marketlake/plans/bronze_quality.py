@@ -107,7 +107,7 @@ def quality_reports(spark: SparkSession, folder: str) -> DataFrame:
         ("bronze", quality.bronze_report(batch, watchlist), {"price_bars": batch}),
         ("bronze", quality.bronze_report(export, watchlist), {"legacy_bars": export}),
         ("silver", quality.silver_report(bronze, history), {"market_features": history}),
-        ("gold", quality.gold_report(ranked, alerts), {"asset_ranking": ranked, "market_alerts": alerts}),
+        ("gold", quality.gold_report(ranked, alerts, quality.REQUIRED), {"asset_ranking": ranked, "market_alerts": alerts}),
     ]
     for layer, report, tables in reports:
         lk.write_report(report.select("*", quality.describe_tables(tables)), lake, layer, run_date)

@@ -301,7 +301,7 @@ def gold_job(
         lk.store_gold(ranked, alerts, lake, {run.run_date: silver.state if own else f"given-{lk.run_name(run.tried_at)}"})
         stored_ranking = lk.read_ranking_lake(spark, lake).where(F.col("ingestion_date") == F.lit(run.run_date))
         stored_alerts = lk.read_alerts_lake(spark, lake).where(F.col("ingestion_date") == F.lit(run.run_date))
-        run.write_report(quality.gold_report(stored_ranking, stored_alerts), asset_ranking=ranked, market_alerts=alerts)
+        run.write_report(quality.gold_report(stored_ranking, stored_alerts, quality.REQUIRED), asset_ranking=ranked, market_alerts=alerts)
         return stored_ranking
 
     return _guarded(Run(spark, lake, "gold", run_ts), body)
