@@ -61,8 +61,9 @@ def text_sketch(text: Column) -> Column:
     words = F.split(F.trim(F.regexp_replace(F.lower(text), r"\s+", " ")), " ")
 
     def shingles(w: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(w) - (SHINGLE_WORDS - 1), F.lit(1)))
-        return F.transform(starts, lambda i: F.xxhash64(F.slice(w, i, SHINGLE_WORDS)))
+        # Words past the end are null and don't count, so a short text is one shingle.
+        hashes = F.transform(w, lambda word, i: F.xxhash64(word, *[F.get(w, i + k) for k in range(1, SHINGLE_WORDS)]))
+        return F.slice(hashes, 1, F.greatest(F.size(w) - (SHINGLE_WORDS - 1), F.lit(1)))
 
     return F.slice(F.sort_array(F.array_distinct(F.transform(F.array(words), shingles)[0])), 1, SKETCH)
 
