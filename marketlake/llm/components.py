@@ -1,8 +1,10 @@
 """Distributed connected components over an edge table.
 
 Each round every node is merged into its smallest neighbour, if that is
-smaller; merges are followed twice, and the edges are rewritten between the
-merged nodes. Hubs cost no more than other nodes: the smallest neighbour is a
+smaller; merges are followed to their end, each step twice as far as the one
+before, and the edges are rewritten between the merged nodes. A node that two
+rounds leave as it is has taken in another, so the nodes halve every two rounds,
+and a chain of any order needs steps in the logarithm of its length. Hubs cost no more than other nodes: the smallest neighbour is a
 partial aggregate, and edges meet their nodes in joins that adaptive execution
 can split. Every round is stored in the shared checkpoint folder, so a lost
 executor never repeats the rounds before it, and nothing is sent to the driver
@@ -24,6 +26,16 @@ def _follow(nodes: DataFrame, merged: DataFrame, column: str) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_to", column)).drop("_from", "_to")
 
 
+def _ends(parent: DataFrame) -> DataFrame:
+    """(u, v) with ``v`` moved to the last node that its merges lead to."""
+    while True:
+        ahead = _follow(parent.withColumn("before", F.col("v")), parent, "v")
+        jumped = stored(ahead.select("u", "v", (F.col("v") != F.col("before")).alias("moved")), "merged")
+        parent = jumped.select("u", "v")
+        if jumped.filter("moved").isEmpty():
+            return parent
+
+
 def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     """``(node, component)`` for every node with an edge to another node.
 
@@ -36,7 +48,7 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     while not left.isEmpty():
         both = left.union(left.select("v", "u"))
         parent = stored(both.groupBy("u").agg(F.least("u", F.min("v")).alias("v")), "parents")
-        merged = stored(_follow(parent, parent, "v"), "merged")
+        merged = _ends(parent)
         if found is None:
             found = merged.toDF("node", "component")
         else:

@@ -19,8 +19,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from marketlake.llm.storage import stored
+from marketlake.llm.storage import put_back, set_aside, stored
 
 WINDOW = 13
 # Benchmark texts are broadcast in blocks of about this many bytes.
@@ -129,8 +130,7 @@ def _search_block(docs: DataFrame, block: list, width: int) -> DataFrame:
                 old = [rows.column(f.name) for f in kept]
                 yield pa.RecordBatch.from_arrays(old + new, [f.name for f in kept] + ["_spans", "_items", "_n_words"])
 
-    schema = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in kept)
-    return docs.mapInArrow(hits, schema + HITS)
+    return docs.mapInArrow(hits, StructType([*kept, *StructType.fromDDL(HITS).fields]))
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -139,6 +139,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW, b
     New columns: ``_spans``, the merged word ranges covered by benchmark windows;
     ``_items``, the sorted ids of the texts they come from; ``_n_words``. A null
     or wordless text has none; a null or wordless benchmark text matches nothing.
+    ``docs`` may not have columns of these names (see ``storage.set_aside``).
     Only the columns named are used, so others may be of any kind. Each further
     block of the benchmark adds its hits to those stored before it.
     """
@@ -161,12 +162,14 @@ def is_contaminated() -> Column:
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the contaminated documents; the others are unchanged."""
-    return benchmark_hits(docs, benchmark).filter(is_contaminated() == F.lit(False)).select(*docs.columns)
+    found = benchmark_hits(set_aside(docs, "text"), benchmark).filter(is_contaminated() == F.lit(False))
+    return found.select(*put_back(found, docs.columns, "text"))
 
 
 def cut_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` with every benchmark passage cut out of ``text``, the rest of the text unchanged."""
-    names = docs.columns
+    rows = set_aside(docs, "text")
+    names = rows.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -184,7 +187,8 @@ def cut_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             columns = [pa.array(texts, pa.string()) if n == "text" else batch.column(n) for n in names]
             yield pa.RecordBatch.from_arrays(columns, names)
 
-    return benchmark_hits(docs, benchmark).mapInArrow(cut, docs.schema)
+    found = benchmark_hits(rows, benchmark).mapInArrow(cut, rows.schema)
+    return found.select(*put_back(found, docs.columns, "text"))
 
 
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm.components import connected_components
-from marketlake.llm.storage import LAST_ID, order_id, stored, text_key
+from marketlake.llm.storage import LAST_ID, order_id, put_back, set_aside, stored, text_key
 from marketlake.llm.tiles import TILE_KEYS, TILES, deal_tiles, tile_sides
 from marketlake.llm.words import WORD, mix, shingle_hashes, word_hashes
 
@@ -208,10 +208,10 @@ def keep_first(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataF
     first = grouped.groupBy("component").agg(F.min(F.struct("_id", "_key")).alias("row"))
     kept = stored(first.select(F.col("row._id").alias("_first_id"), F.col("row._key").alias("_first_key")), "first-documents")
     has_words = F.coalesce(F.col("text").rlike(WORD), F.lit(False))
-    rows = docs.filter(has_words).withColumns({"_id": order_id(), "_key": text_key()})
+    rows = set_aside(docs.filter(has_words), "doc_id", "text").withColumns({"_id": order_id(), "_key": text_key()})
     same = (F.col("_id") == F.col("_first_id")) & (F.col("_key") == F.col("_first_key"))
-    firsts = rows.join(kept, same, "left_semi").dropDuplicates(["_id", "_key"]).select(*docs.columns)
-    return firsts.union(docs.filter(~has_words))
+    firsts = rows.join(kept, same, "left_semi").dropDuplicates(["_id", "_key"])
+    return firsts.select(*put_back(firsts, docs.columns, "doc_id", "text")).union(docs.filter(~has_words))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

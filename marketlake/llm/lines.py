@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm.components import connected_components
-from marketlake.llm.storage import order_id, stored, text_key
+from marketlake.llm.storage import order_id, put_back, set_aside, stored, text_key
 
 MIN_DOCUMENTS = 10
 LEADING = 2
@@ -114,30 +114,42 @@ def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Data
     return found.join(stored(recurring, "line-templates"), F.col("template") == F.col("_template"), "left_semi")
 
 
-def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """``docs`` with boilerplate lines removed from ``text``, and ``_n_lines`` and ``_n_dropped``.
-
-    Every row is returned once, and its other columns are unchanged. A null text
-    stays null, with no lines; a text of nothing but boilerplate becomes empty.
-    Lines that stay keep their order and their blanks.
-    """
+def _cleaned(docs: DataFrame, min_documents: int) -> DataFrame:
+    """Every row of ``docs``, set aside (see ``storage``), with its text cleaned and ``_n_lines`` and ``_n_dropped``."""
     found = recurring_lines(docs, min_documents)
     drops = stored(
         found.groupBy(F.col("_id").alias("_drop_id"), F.col("_key").alias("_drop_key")).agg(F.collect_set("at").alias("_drops")), "line-drops"
     )
-    rows = docs.withColumns({"_id": order_id(), "_key": text_key()})
+    rows = set_aside(docs, "doc_id", "text").withColumns({"_id": order_id(), "_key": text_key()})
     joined = rows.join(drops, (F.col("_id") == F.col("_drop_id")) & (F.col("_key") == F.col("_drop_key")), "left")
     all_lines = text_lines(F.col("text"))
-    kept = F.array_join(F.filter(all_lines, lambda line, i: ~F.array_contains("_drops", i)), "\n")
+    places = lambda lines: F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_drops")
+    kept = F.transform(F.array(all_lines), lambda lines: F.array_join(F.transform(places(lines), lambda i: F.get(lines, i)), "\n"))[0]
     boilerplate = F.col("_drops").isNotNull()
-    return joined.select(
-        *[F.when(boilerplate, kept).otherwise(F.col("text")).alias("text") if c == "text" else docs[c] for c in docs.columns],
-        F.coalesce(F.size(all_lines), F.lit(0)).cast("bigint").alias("_n_lines"),
-        F.when(boilerplate, F.size("_drops")).otherwise(0).cast("bigint").alias("_n_dropped"),
-    )
+    return joined.withColumns({
+        "text": F.when(boilerplate, kept).otherwise(F.col("text")),
+        "_n_lines": F.coalesce(F.size(all_lines), F.lit(0)).cast("bigint"),
+        "_n_dropped": F.when(boilerplate, F.size("_drops")).otherwise(0).cast("bigint"),
+    })
+
+
+def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+    """``docs`` with boilerplate lines removed from ``text``.
+
+    Every row is returned once, and its other columns are unchanged. A null text
+    stays null; a text of nothing but boilerplate becomes empty. Lines that stay
+    keep their order and their blanks.
+    """
+    cleaned = _cleaned(docs, min_documents)
+    return cleaned.select(*put_back(cleaned, docs.columns, "doc_id", "text"))
+
+
+def count_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+    """(doc_id, n_lines, n_dropped, text) of every row of ``docs``, cleaned as above; a null text has no lines."""
+    return _cleaned(docs, min_documents).select("doc_id", F.col("_n_lines").alias("n_lines"), F.col("_n_dropped").alias("n_dropped"), "text")
 
 
 def clean_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without boilerplate lines: doc_id, n_lines, n_dropped, text."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    return drop_recurring_lines(docs).select("doc_id", F.col("_n_lines").alias("n_lines"), F.col("_n_dropped").alias("n_dropped"), "text")
+    return count_recurring_lines(docs)

@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.llm.storage import put_back, set_aside
 from marketlake.session import work_folder
 from marketlake.sources.fs import exists
 
@@ -59,6 +60,17 @@ def blob_id(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
+def running_sums(values: Column) -> Column:
+    """Sums of an array's items up to each of them.
+
+    Every step adds the sum that ends 1, 2, 4, ... items before. No array grows
+    within the fold, so the time for many items stays close to linear.
+    """
+    distances = F.transform(F.sequence(F.lit(0), F.ceil(F.log2(F.size(values) + F.lit(1))).cast("int")), lambda k: F.pow(F.lit(2), k).cast("int"))
+    add = lambda sums, far: F.transform(sums, lambda x, i: x + F.coalesce(F.get(sums, i - far), F.lit(0)))
+    return F.aggregate(distances, values, add)
+
+
 def rule_spans(text: Column, rule: Rule, rank: int) -> Column:
     """Spans of one rule in code points, end exclusive.
 
@@ -66,24 +78,21 @@ def rule_spans(text: Column, rule: Rule, rank: int) -> Column:
     lengths add up to the positions.
     """
     pattern = F.lit(rule.pattern)
-    lengths = F.arrays_zip(
+    parts = F.arrays_zip(
         F.transform(F.split(text, rule.pattern, -1), F.length).alias("gap"),
         F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), F.length).alias("match"),
         F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), F.length).alias("value"),
     )
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
-
-    def step(acc: Column, x: Column) -> Column:
-        start = acc["at"] + x["gap"]
-        end = start + F.coalesce(x["match"], F.lit(0))
-        span = F.struct(
-            start.alias("start"), F.lit(rank).alias("rank"), F.lit(rule.id).alias("rule"),
-            F.lit(rule.kind).alias("kind"), end.alias("end"),
-        )
-        found = F.when(x["value"] >= rule.min_chars, F.concat(acc["spans"], F.array(span))).otherwise(acc["spans"])
-        return F.struct(end.alias("at"), found.alias("spans"))
 
-    spans = F.aggregate(lengths, nothing, step, lambda acc: acc["spans"])
+    def located(parts: Column) -> Column:
+        ends = running_sums(F.transform(parts, lambda x: x["gap"] + F.coalesce(x["match"], F.lit(0))))
+        placed = F.filter(F.arrays_zip(parts.alias("part"), ends.alias("end")), lambda x: x["part"]["value"] >= rule.min_chars)
+        return F.transform(placed, lambda x: F.struct(
+            (x["end"] - x["part"]["match"]).alias("start"), F.lit(rank).alias("rank"), F.lit(rule.id).alias("rule"),
+            F.lit(rule.kind).alias("kind"), x["end"].alias("end"),
+        ))
+
+    spans = F.transform(F.array(parts), located)[0]
     return F.when(text.rlike(rule.pattern), spans).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
@@ -130,17 +139,19 @@ def scan_secrets(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RUL
     """Bring ``ledger`` up to date and return every row of ``versions`` with its ``secret_spans``.
 
     ``versions`` holds a ``text`` and any columns that name its path; they are
-    returned unchanged. Spans are empty where nothing is found.
+    returned unchanged, but for an earlier ``secret_spans``, which is replaced.
+    Spans are empty where nothing is found.
     """
     spark = versions.sparkSession
     scan_new_blobs(versions, ledger, rules)
     found = work_folder(spark, "secret-findings")
     findings(spark, ledger, rules).write.parquet(found)
     found = spark.read.schema(f"blob binary, spans array<{SPAN}>").parquet(found).toDF("_blob", "secret_spans")
-    paths = versions.withColumn("_path_blob", blob_id(F.coalesce("text", F.lit(""))))
+    paths = set_aside(versions, "text").withColumn("_path_blob", blob_id(F.coalesce("text", F.lit(""))))
     joined = paths.join(found, F.col("_path_blob") == F.col("_blob"), "left")
     spans = F.coalesce("secret_spans", F.array().cast(f"array<{SPAN}>"))
-    return joined.withColumn("secret_spans", spans).drop("_path_blob", "_blob")
+    columns = [c for c in versions.columns if c != "secret_spans"]
+    return joined.select(*put_back(joined, columns, "text"), spans.alias("secret_spans"))
 
 
 def span_text(spans: Column) -> Column:

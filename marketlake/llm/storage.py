@@ -21,6 +21,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def set_aside(df: DataFrame, *used: str) -> DataFrame:
+    """``df`` with all columns but ``used`` in one struct, where no name that an operator adds can meet theirs."""
+    others = [F.col(f"`{c}`") for c in df.columns if c not in used]
+    return df.select(*used, *([F.struct(*others).alias("_others")] if others else []))
+
+
+def put_back(df: DataFrame, columns: list[str], *used: str) -> list[Column]:
+    """The ``columns`` that ``df`` had before ``set_aside``, in their order."""
+    return [df[c] if c in used else df["_others"].getField(c).alias(c) for c in columns]
+
+
 def order_id(doc_id: str | Column = "doc_id") -> Column:
     """The document's place in id order; documents without an id come last."""
     column = F.col(doc_id) if isinstance(doc_id, str) else doc_id

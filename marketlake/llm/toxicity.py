@@ -16,8 +16,10 @@ text.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -25,8 +27,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.llm.storage import put_back, set_aside
+
 FEATURES = 1 << 18
 PREFIXES = (4, 5, 6)
+MAX_COUNT = 5
 MAX_LABELLED = 6000
 MIN_DOCUMENTS = 5
 MIN_DEVIATIONS = 4.0
@@ -46,10 +51,10 @@ def word_features(word: str) -> list[int]:
 
 
 def text_features(text: str | None) -> np.ndarray:
-    """The features of a text's distinct words, as ``count * FEATURES + feature``; counts above five are five."""
+    """The features of a text's distinct words, as ``count * FEATURES + feature``; counts end at ``MAX_COUNT``."""
     found = [f for w in set((text or "").split()) for f in word_features(w)]
     features, counts = np.unique(np.array(found, np.int64), return_counts=True)
-    return (np.minimum(counts, 5) * FEATURES + features).astype(np.int32)
+    return (np.minimum(counts, MAX_COUNT) * FEATURES + features).astype(np.int32)
 
 
 @dataclass(frozen=True)
@@ -165,16 +170,23 @@ def fit_severity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LAB
     return fit_ordinal(texts, grade_flags(texts, toxic))
 
 
-class _WordScores(dict):
+class _KnownFeatures(dict):
+    """The features of each word that have a weight; few words have any."""
+
     def __init__(self, weights: dict[int, float]):
         super().__init__()
         self.weights = weights
 
-    def __missing__(self, word: str) -> float:
-        score = sum(self.weights.get(f, 0.0) for f in word_features(word))
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        known = tuple(f for f in word_features(word) if f in self.weights)
         if len(self) < CACHED_WORDS:
-            self[word] = score
-        return score
+            self[word] = known
+        return known
+
+    def score(self, text: str | None) -> float:
+        """Weighted sum of the text's features, counted as ``text_features`` does for fitting."""
+        found = Counter(chain.from_iterable(map(self.__getitem__, set((text or "").split()))))
+        return sum(self.weights[f] * min(n, MAX_COUNT) for f, n in found.items())
 
 
 def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
@@ -183,10 +195,9 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
 
     @F.pandas_udf("double")
     def severity(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        scores = _WordScores(shared.value.weights)
+        known = _KnownFeatures(shared.value.weights)
         for texts in batches:
-            sums = [sum(map(scores.__getitem__, set((t or "").split()))) for t in texts]
-            yield pd.Series(shared.value.severity(np.array(sums, float)))
+            yield pd.Series(shared.value.severity(np.array([known.score(t) for t in texts], float)))
 
     return docs.withColumn("severity", severity("text"))
 
@@ -194,14 +205,18 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
 def remove_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without those whose severity lies above the model's limit, which at most 1 in 500 labelled clean texts exceeds."""
     model = fit_severity(docs, labels)
-    scored = score_severity(docs.withColumnRenamed("severity", "_severity"), model)
-    kept = scored.filter(F.col("severity") <= model.limit).drop("severity")
-    return kept.withColumnRenamed("_severity", "severity").select(*docs.columns)
+    kept = score_severity(set_aside(docs, "text"), model).filter(F.col("severity") <= model.limit)
+    return kept.select(*put_back(kept, docs.columns, "text"))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
-    """Expected severity (0 clean, 1 toxic, 2 severe) of every document: doc_id, severity, grade, toxic."""
+    """Expected severity of every document: doc_id, severity, grade, toxic.
+
+    The grade is 0 for a document that is not toxic, 1 for a toxic and 2 for a severe one.
+    """
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     model = fit_severity(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     scored = score_severity(docs, model)
-    return scored.select("doc_id", "severity", F.round("severity").cast("int").alias("grade"), (F.col("severity") > model.limit).alias("toxic"))
+    toxic = F.col("severity") > model.limit
+    grade = F.when(toxic, F.greatest(F.round("severity").cast("int"), F.lit(1))).otherwise(0)
+    return scored.select("doc_id", "severity", grade.alias("grade"), toxic.alias("toxic"))

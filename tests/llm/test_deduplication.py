@@ -6,8 +6,10 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from marketlake.llm import embeddings, jaccard, lines, passages, substrings
+from marketlake.llm import components, decontamination, embeddings, jaccard, lines, passages, substrings, toxicity
+from marketlake.llm.storage import stored
 from marketlake.llm.suffixes import suffix_order
 
 SCHEMA = "doc_id bigint, text string, _n_lines string, severity string"
@@ -122,9 +124,10 @@ def test_recurring_lines_go_but_copies_stay(spark):
     rows = [(k, f"Posted on 2024-01-{k:02d} by the web team today\n{body(k)}\n") for k in range(12)]
     rows += [(100 + k, f"{body(20)}\n{body(21)}") for k in range(12)] + [(200, None), (201, "")]
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id bigint, text string, _id string")
-    found = {r["doc_id"]: r for r in lines.drop_recurring_lines(docs.drop("_id")).collect()}
+    assert {r["_id"] for r in lines.drop_recurring_lines(docs).collect()} == {"x"}
+    found = {r["doc_id"]: r for r in lines.count_recurring_lines(docs).collect()}
     assert len(found) == len(rows)
-    assert found[3]["text"] == f"{body(3)}\n" and found[3]["_n_dropped"] == 1
+    assert found[3]["text"] == f"{body(3)}\n" and found[3]["n_dropped"] == 1
     assert found[105]["text"] == rows[17][1]
     assert found[200]["text"] is None and found[201]["text"] == ""
 
@@ -135,10 +138,10 @@ def test_short_pages_lose_their_recurring_lines_and_near_copies_keep_theirs(spar
     rows = [(k, f"{line}\n{unlike(k, 7)}") for k in range(12)] + [(50, line)]
     copied = [unlike(20 + k, 25) for k in range(4)]
     rows += [(100 + k, "\n".join([*copied, f"edit{chr(97 + k)}"])) for k in range(12)]
-    found = {r["doc_id"]: r for r in lines.drop_recurring_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    found = {r["doc_id"]: r for r in lines.count_recurring_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
     assert [found[k]["text"] for k in range(12)] == [unlike(k, 7) for k in range(12)]
-    assert found[50]["text"] == "" and found[50]["_n_dropped"] == 1
-    assert all(found[i]["text"] == t and found[i]["_n_dropped"] == 0 for i, t in rows[13:])
+    assert found[50]["text"] == "" and found[50]["n_dropped"] == 1
+    assert all(found[i]["text"] == t and found[i]["n_dropped"] == 0 for i, t in rows[13:])
 
 
 @pytest.mark.parametrize("tile_vectors", [8, 1500])
@@ -168,3 +171,29 @@ def test_empty_tables(spark):
     assert passages.remove_repeated_passages(docs).count() == 0
     assert substrings.remove_repeated_strings(docs).count() == 0
     assert embeddings.link_vectors(spark.createDataFrame([], "vec_id bigint, embedding array<float>, label int")).count() == 0
+
+
+def test_components_of_a_long_chain_in_few_steps(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(components, "stored", lambda df, name: written.append(name) or stored(df, name))
+    edges = [(k, k + 1) for k in range(1000)] + [(k, 5000) for k in range(2000, 2100)] + [(7000, 7000), (None, 1), (3, 2), (3, 2)]
+    found = dict(components.connected_components(spark.createDataFrame(edges, "a bigint, b bigint"), "a", "b").collect())
+    assert found == {k: 0 for k in range(1001)} | {k: 2000 for k in [*range(2000, 2100), 5000]}
+    assert len(written) < 30
+
+
+def test_columns_named_like_internal_ones_keep_their_values(spark):
+    """Made-up rows with every name that an operator adds."""
+    names = ["_id", "_key", "_drops", "_n_lines", "_n_dropped", "_spans", "_items", "_n_words", "severity", "_severity", "_others", "_drop_id", "row", "a.b"]
+    unlike = lambda k: " ".join(f"w{chr(97 + k)}{chr(97 + j)}" for j in range(20))
+    rows = [(k, f"Posted by the web team at {k}:00 today\n{unlike(k)}", *[f"{n}{k}" for n in names]) for k in range(12)]
+    schema = StructType([StructField("doc_id", LongType()), StructField("text", StringType()), *[StructField(n, StringType()) for n in names]])
+    docs = spark.createDataFrame(rows, schema)
+    labels, benchmark = spark.createDataFrame([(1, 0)], "doc_id bigint, toxic int"), spark.createDataFrame([(1, "other")], "item_id int, text string")
+    results = [
+        toxicity.remove_toxic(docs, labels), lines.drop_recurring_lines(docs), jaccard.keep_first(docs),
+        decontamination.remove_contaminated(docs, benchmark), decontamination.cut_passages(docs, benchmark),
+    ]
+    for found in results:
+        assert found.columns == docs.columns
+        assert sorted((r[0], *r[2:]) for r in found.collect()) == [(r[0], *r[2:]) for r in rows]

@@ -1,6 +1,8 @@
 """Filters, decontamination and packing over small made-up rows."""
 
 import json
+import random
+import re
 import zlib
 
 import numpy as np
@@ -29,6 +31,18 @@ def test_secret_ledger_scans_each_blob_and_rule_once(spark):
     assert again.count() == 5 and {tuple(r["rules"]) for r in again.collect()} == {("hex@2",)}
 
 
+def test_secrets_agree_with_a_plain_search(spark):
+    """Texts of made-up credentials, one with thousands of them."""
+    rng = random.Random(5)
+    part = lambda: rng.choice(["token=abc", "secret: 'p4ssw0rd'", "é", " ", "AKIA" + "B7" * 9, "AKIA12", "0123456789abcdef" * 2, "api-key", "API_KEY=xyzxyz\n", "passwd="])
+    texts = ["".join(part() for _ in range(n)) for n in [0, 1, 2, 3, 5, 8, 40, 200, 300]] + ["token=abcdef " * 20000, None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r["doc_id"]: r["secret_spans"] for r in secrets.scan_secrets(docs, work_folder(spark, "test-ledger")).collect()}
+    for k, text in enumerate(texts):
+        matches = [(m, rank, r) for rank, r in enumerate(secrets.RULES) for m in re.finditer(r.pattern, text or "") if len(m[r.group]) >= r.min_chars]
+        assert [(s["start"], s["rank"], s["end"]) for s in found[k]] == sorted((m.start(), rank, m.end()) for m, rank, _ in matches)
+
+
 def test_blocks_follow_redirects_unless_an_alias_is_allowed(spark):
     rows = [
         (1, "https://example.com/en/a", None), (2, "http://plain.org/x", '<meta http-equiv="refresh" content="0; url=https://example.com/en/a">'),
@@ -94,6 +108,14 @@ def test_severity_on_held_out_texts(spark):
     assert toxicity.remove_toxic(docs, labels.limit(0)).count() == docs.count()
 
 
+def test_texts_are_scored_as_they_were_fitted():
+    model = toxicity.SeverityModel({f: 0.5 for f in toxicity.word_features("harmful")}, (1.0,))
+    text = " ".join(f"harm{k}" for k in range(40)) + " harmful harmful"
+    codes = toxicity.text_features(text)
+    expected = sum(model.weights.get(int(c) % toxicity.FEATURES, 0.0) * (int(c) // toxicity.FEATURES) for c in codes)
+    assert toxicity._KnownFeatures(model.weights).score(text) == expected > 0
+
+
 def test_hilbert_neighbours_touch():
     points = np.stack(np.meshgrid(*[np.arange(8)] * 3, indexing="ij"), -1).reshape(-1, 3)
     keys = packing.hilbert_keys(points, bits=3)
