@@ -24,7 +24,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Lines of recurring templates are cut from the texts; every document stays."""
     cleaned = lines.drop_recurring_lines(docs)
-    return cleaned.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
+    return cleaned.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else cleaned
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
