@@ -120,3 +120,37 @@ def failing_symbols(attempts: DataFrame) -> DataFrame:
         F.col("last.outcome").alias("last_outcome"),
         F.col("last.error_text").alias("last_error"),
     )
+
+
+def abnormal_moves(bars: DataFrame, benchmark: str = BENCHMARK, days: int = 60, limit: float = 3.0) -> DataFrame:
+    """Days on which a symbol moved far more than its benchmark explains.
+
+    Each return is compared with the least-squares line of the symbol's returns on
+    the benchmark's over the ``days`` common days before it; ``score`` is its
+    distance from the line in standard deviations of that line's residuals. Days
+    with a score beyond ``limit`` are returned. No row depends on later days.
+    """
+    known = bars.where(F.col("symbol").isNotNull() & F.col("trade_date").isNotNull() & (F.col("close") > 0))
+    daily = known.select("symbol", "trade_date", (F.col("close") / F.lag("close").over(series_window()) - 1).alias("daily_return"))
+    daily = daily.where(F.col("daily_return").isNotNull())
+    market = daily.where(F.col("symbol") == benchmark).select("trade_date", F.col("daily_return").alias("benchmark_return"))
+    # The benchmark has one row per trading day, about 250 a year.
+    common = daily.where(F.col("symbol") != benchmark).join(F.broadcast(market), "trade_date")
+    before = series_window().rowsBetween(-days, -1)
+    own, other = F.col("daily_return"), F.col("benchmark_return")
+    lines = common.select(
+        "symbol", "trade_date", "daily_return", "benchmark_return",
+        F.count(own).over(before).alias("_days"),
+        (F.min(other).over(before) < F.max(other).over(before)).alias("_varies"),
+        F.avg(own).over(before).alias("_own"),
+        F.avg(other).over(before).alias("_other"),
+        F.regr_sxx(own, other).over(before).alias("_sxx"),
+        F.regr_sxy(own, other).over(before).alias("_sxy"),
+        F.regr_syy(own, other).over(before).alias("_syy"),
+    ).where((F.col("_days") == days) & F.col("_varies"))
+    slope = F.try_divide("_sxy", "_sxx")
+    residual = F.sqrt(F.greatest(F.col("_syy") - slope * F.col("_sxy"), F.lit(0.0)) / (days - 2))
+    tested = lines.select("*", (F.col("_own") + slope * (other - F.col("_other"))).alias("expected_return"), residual.alias("_residual"))
+    scored = tested.where(F.col("_residual") >= 1e-9).withColumn("score", (own - F.col("expected_return")) / F.col("_residual"))
+    found = scored.where(F.abs("score") > limit)
+    return found.select("symbol", "trade_date", "daily_return", "benchmark_return", "expected_return", "score")

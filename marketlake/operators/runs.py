@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlake.operators.bars import KEYS, preference, project_bars
 from marketlake.operators.ranking import market_of_symbols
 from marketlake.sources.tables import expected_symbols
 
@@ -169,3 +170,52 @@ def symbol_coverage_gaps(bars: DataFrame, watchlist: DataFrame) -> DataFrame:
         F.col("bar_days").cast("bigint").alias("bar_days"),
         (expected - F.col("bar_days")).cast("bigint").alias("missing_days"),
     )
+
+
+def quality_drift(bronze: DataFrame, runs_before: int = 8) -> DataFrame:
+    """Each run's data quality beside what was typical of the runs before it.
+
+    One row per ingestion date and metric: ``rows``, ``symbols``, ``null_share``
+    (rows without close or volume), ``repeat_share`` (rows beyond the first of a
+    bar) and ``changed_share`` (of the bars that the previous run holds too, those
+    with another close). ``typical`` is the median of up to ``runs_before`` earlier
+    runs. ``alarm`` is set when rows or symbols fall below 0.8 of it, or a share
+    exceeds twice of it. Later runs never change earlier rows.
+    """
+    bars = project_bars(bronze, keep=("ingestion_date",))
+    gap = F.col("close").isNull() | F.col("volume").isNull()
+    per_bar = bars.groupBy("ingestion_date", *KEYS).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(gap).alias("gaps"), F.max(preference())["close"].alias("close")
+    )
+    # One row per run.
+    in_order = Window.orderBy("ingestion_date")
+    dates = bronze.select("ingestion_date").distinct().select("ingestion_date", F.lag("ingestion_date").over(in_order).alias("_previous"))
+    earlier = F.lag(F.struct("ingestion_date", "close")).over(Window.partitionBy(*KEYS).orderBy("ingestion_date"))
+    followed = per_bar.withColumn("_earlier", earlier).join(F.broadcast(dates), "ingestion_date")
+    shared = F.coalesce(F.col("_earlier.ingestion_date") == F.col("_previous"), F.lit(False))
+    changed = shared & ~F.col("close").eqNullSafe(F.col("_earlier.close"))
+    # By symbol first, so that symbols are counted without a copy of the rows.
+    per_symbol = followed.groupBy("ingestion_date", "symbol").agg(
+        F.sum("rows").alias("rows"), F.sum("gaps").alias("gaps"), F.count(F.lit(1)).alias("bars"),
+        F.count_if(shared).alias("shared"), F.count_if(changed).alias("changed"),
+    )
+    per_run = per_symbol.groupBy("ingestion_date").agg(
+        *[F.sum(c).cast("double").alias(c) for c in ("rows", "gaps", "bars", "shared", "changed")],
+        F.count("symbol").cast("double").alias("symbols"),
+    )
+    metrics = {
+        "rows": F.col("rows"),
+        "symbols": F.col("symbols"),
+        "null_share": F.col("gaps") / F.col("rows"),
+        "repeat_share": (F.col("rows") - F.col("bars")) / F.col("rows"),
+        "changed_share": F.try_divide("changed", "shared"),
+    }
+    values = F.array(*[F.struct(F.lit(name).alias("metric"), value.alias("value")) for name, value in metrics.items()])
+    measured = per_run.select(F.col("ingestion_date").alias("run_date"), F.inline(values))
+    window = Window.partitionBy("metric").orderBy("run_date").rowsBetween(-runs_before, -1)
+    past = measured.withColumn("_past", F.sort_array(F.collect_list("value").over(window)))
+    at = lambda place: F.get("_past", F.floor(place).cast("int"))
+    typical = past.withColumn("typical", (at((F.size("_past") - 1) / 2) + at(F.size("_past") / 2)) / 2)
+    low = F.col("metric").isin("rows", "symbols") & (F.col("value") < 0.8 * F.col("typical"))
+    high = F.col("metric").endswith("_share") & (F.col("value") > 2 * F.col("typical"))
+    return typical.select("run_date", "metric", "value", "typical", F.coalesce(low | high, F.lit(False)).alias("alarm"))

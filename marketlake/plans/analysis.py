@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.operators import analysis, price_history
+from marketlake.operators import analysis, price_history, runs
 from marketlake.plans import history_queries, inputs, silver_gold
 from marketlake.sources import vendor
 
@@ -32,3 +32,11 @@ def asset_risk(spark: SparkSession, folder: str, benchmark: str = analysis.BENCH
 
 def ranking_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.ranking_backtest(history_queries.ranking_per_run(spark, folder))
+
+
+def abnormal_moves(spark: SparkSession, folder: str, benchmark: str = analysis.BENCHMARK) -> DataFrame:
+    return analysis.abnormal_moves(silver_gold.dedup_bars(spark, folder), benchmark)
+
+
+def quality_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return runs.quality_drift(inputs.bronze(spark, folder))

@@ -113,3 +113,48 @@ SELECT c.symbol, min(requested_at) FILTER (rn > ok) AS failing_since, count(*) F
        max(requested_at) FILTER (rn = ok) AS last_ok_at, max(outcome) FILTER (rn = newest) AS last_outcome,
        max(error_text) FILTER (rn = newest) AS last_error
 FROM calls c JOIN ends USING (symbol) WHERE newest > ok GROUP BY c.symbol"""
+
+ABNORMAL_MOVES_SQL = "WITH" + pipeline() + """,
+daily AS (
+  SELECT symbol, trade_date, close / lag(close) OVER (PARTITION BY symbol ORDER BY trade_date) - 1 AS r
+  FROM dedup WHERE symbol IS NOT NULL AND trade_date IS NOT NULL AND close > 0),
+common AS (
+  SELECT d.symbol, d.trade_date, d.r, m.r AS m, row_number() OVER (PARTITION BY d.symbol ORDER BY d.trade_date) AS rn
+  FROM daily d JOIN daily m ON m.symbol = 'QBX11.SA' AND m.trade_date = d.trade_date
+  WHERE d.symbol <> 'QBX11.SA' AND d.r IS NOT NULL AND m.r IS NOT NULL),
+past AS (
+  SELECT c.symbol, c.rn, p.r, p.m FROM common c JOIN common p ON p.symbol = c.symbol AND p.rn BETWEEN c.rn - 60 AND c.rn - 1 WHERE c.rn > 60),
+lines AS (
+  SELECT symbol, rn, regr_slope(r, m) AS slope, regr_intercept(r, m) AS start FROM past GROUP BY symbol, rn HAVING min(m) < max(m)),
+spread AS (
+  SELECT symbol, rn, any_value(slope) AS slope, any_value(start) AS start, sqrt(sum((r - start - slope * m) ** 2) / 58) AS s
+  FROM past JOIN lines USING (symbol, rn) GROUP BY symbol, rn)
+SELECT symbol, trade_date, r AS daily_return, m AS benchmark_return, start + slope * m AS expected_return, (r - start - slope * m) / s AS score
+FROM common JOIN spread USING (symbol, rn) WHERE s >= 1e-9 AND abs((r - start - slope * m) / s) > 3"""
+
+QUALITY_DRIFT_SQL = """
+WITH bars AS (SELECT symbol, CAST(date AS DATE) AS day, CASE WHEN NOT isnan(close) THEN close END AS close, volume, ingestion_timestamp, ingestion_date AS run
+              FROM price_bars),
+winners AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run, symbol, day
+      ORDER BY (close IS NOT NULL AND volume IS NOT NULL) DESC, ingestion_timestamp DESC NULLS LAST, close DESC NULLS LAST, volume DESC NULLS LAST) AS rn
+    FROM bars) WHERE rn = 1),
+runs AS (SELECT run, lag(run) OVER (ORDER BY run) AS previous FROM (SELECT DISTINCT run FROM bars)),
+changes AS (
+  SELECT w.run, avg(CASE WHEN w.close IS DISTINCT FROM p.close THEN 1.0 ELSE 0.0 END) AS share
+  FROM winners w JOIN runs USING (run) JOIN winners p
+    ON p.run = runs.previous AND p.symbol IS NOT DISTINCT FROM w.symbol AND p.day IS NOT DISTINCT FROM w.day GROUP BY w.run),
+counts AS (
+  SELECT run, count(*) AS n, count(DISTINCT symbol) AS symbols, count(*) FILTER (close IS NULL OR volume IS NULL) AS gaps FROM bars GROUP BY run),
+firsts AS (SELECT run, count(*) AS bars FROM winners GROUP BY run),
+measured AS (
+  SELECT run, 'rows' AS metric, CAST(n AS DOUBLE) AS value FROM counts
+  UNION ALL SELECT run, 'symbols', symbols FROM counts
+  UNION ALL SELECT run, 'null_share', gaps / n FROM counts
+  UNION ALL SELECT run, 'repeat_share', (n - bars) / n FROM counts JOIN firsts USING (run)
+  UNION ALL SELECT run, 'changed_share', share FROM runs LEFT JOIN changes USING (run)),
+compared AS (
+  SELECT *, median(value) OVER (PARTITION BY metric ORDER BY run ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING) AS typical FROM measured)
+SELECT run AS run_date, metric, value, typical,
+       coalesce(CASE WHEN metric IN ('rows', 'symbols') THEN value < 0.8 * typical ELSE value > 2 * typical END, false) AS alarm
+FROM compared"""

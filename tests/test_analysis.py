@@ -22,6 +22,8 @@ CASES = [
     (analysis.alert_episodes, ref.ALERT_EPISODES_SQL),
     (analysis.asset_risk, ref.ASSET_RISK_SQL),
     (analysis.ranking_backtest, ref.RANKING_BACKTEST_SQL),
+    (analysis.abnormal_moves, ref.ABNORMAL_MOVES_SQL),
+    (analysis.quality_drift, ref.QUALITY_DRIFT_SQL),
     (lake_jobs.failing_symbols, ref.FAILING_SYMBOLS_SQL),
     (lake_jobs.late_run_backfill, RANKING_PER_RUN_SQL),
 ]
@@ -94,3 +96,16 @@ def test_failed_calls_lie_beside_their_batch(spark, scratch):
         jobs.bronze_job(spark, lake, None, watchlist, started.date(), started, fetch=lambda watch, day: (bars, errors))
     (call,) = lk.read_failed_calls(spark, lake).collect()
     assert (call["symbol"], call["ingestion_date"], len(call["error_text"])) == ("FAIL", started.date(), 5009)
+
+
+def test_a_jump_that_the_market_does_not_explain_is_abnormal(spark):
+    market, own = [100.0], [50.0]
+    for k in range(70):
+        move = 0.01 * ((k * 7) % 5 - 2)
+        market.append(market[-1] * (1 + move))
+        own.append(own[-1] * (1 + 2 * move + 0.001 * ((k * 3) % 4 - 1.5) + (0.2 if k == 65 else 0)))
+    bars = series(spark, market, an.BENCHMARK).union(series(spark, own))
+    (found,) = an.abnormal_moves(bars).collect()
+    assert found["trade_date"] == dt.date(2026, 1, 1) + dt.timedelta(66) and found["score"] > 100
+    assert an.abnormal_moves(bars.where("trade_date < '2026-03-01'")).count() == 0
+    assert an.abnormal_moves(series(spark, own)).count() == 0
