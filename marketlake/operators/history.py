@@ -4,8 +4,10 @@ The snapshot as of run D is latest_snapshot over the bars ingested up to D.
 Recomputing it once per run costs runs x history. Instead, every run is
 computed in one pass:
 
-1. Each bar key (symbol, trade_date) gets its best observation per run, and
-   a running best over runs: the version valid from that run on.
+1. Each bar key (symbol, trade_date) gets its best observation per run. Only
+   those of the 31 newest keys that a run brought for the symbol stay: all
+   others are out of the tail from that run on. Over runs, a key gets a
+   running best: the version valid from that run on.
 2. The latest dated row's features need only the 31 latest dated rows of
    its series. A key stops mattering once 31 later-dated keys are visible;
    that happens at the latest first appearance among its 31 next keys (an
@@ -14,7 +16,9 @@ computed in one pass:
 
 After the per-run reduction the rows are shuffled once, on symbol; every
 later window (per bar key, per symbol, per run and symbol) is clustered by
-a key set containing symbol and reuses that partitioning.
+a key set containing symbol and reuses that partitioning. The number of
+partitions follows the number of bronze rows, so a task's share stays the same
+however large bronze grows.
 3. Runs are numbered through a small table of distinct ingestion dates.
 4. Per (run, symbol): the 31 newest visible keys, their features, the
    latest row, exactly as for a single snapshot.
@@ -34,16 +38,23 @@ from marketlake.operators.features import TAIL_ROWS, snapshot_from_bars
 
 RUN = "_run"
 BROADCAST_MAX_RUNS = 100_000
+# Bronze rows whose series one task replays.
+TASK_ROWS = 500_000
 
 
-def run_dates(bronze: DataFrame) -> list:
-    """Distinct non-NULL ingestion dates, ascending.
+def run_sizes(bronze: DataFrame) -> dict:
+    """The number of rows of each non-NULL ingestion date, in ascending order of dates.
 
     One value per bronze run: a few hundred per year of daily runs, so the
     list is small enough for the driver and its size is known exactly.
     """
-    rows = bronze.select("ingestion_date").where(F.col("ingestion_date").isNotNull()).distinct().collect()
-    return sorted(r[0] for r in rows)
+    rows = bronze.where(F.col("ingestion_date").isNotNull()).groupBy("ingestion_date").agg(F.count(F.lit(1))).collect()
+    return dict(sorted((r[0], r[1]) for r in rows))
+
+
+def run_dates(bronze: DataFrame) -> list:
+    """Distinct non-NULL ingestion dates, ascending."""
+    return list(run_sizes(bronze))
 
 
 def run_index(bronze: DataFrame, dates: list | None = None) -> DataFrame:
@@ -60,14 +71,16 @@ def _join_runs(df: DataFrame, runs: DataFrame, n_runs: int, on: str) -> DataFram
 
 
 def visible_tails(
-    bronze: DataFrame, first_run: int = 1, last_run: int | None = None, dates: list | None = None
+    bronze: DataFrame, first_run: int = 1, last_run: int | None = None, sizes: dict | None = None
 ) -> DataFrame:
     """Bars as of each run, restricted to keys that can be in a snapshot tail.
 
     Columns: ``_run``, symbol, trade_date, close, volume, ingestion_timestamp.
-    Only runs numbered ``first_run`` through ``last_run`` are produced.
+    Only runs numbered ``first_run`` through ``last_run`` are produced. ``sizes``
+    is what ``run_sizes`` returns, where it is known.
     """
-    dates = run_dates(bronze) if dates is None else dates
+    sizes = run_sizes(bronze) if sizes is None else sizes
+    dates = list(sizes)
     runs = run_index(bronze, dates)
     n_runs = len(dates)
     keyed = bronze.select(
@@ -83,7 +96,11 @@ def visible_tails(
     # One shuffle on symbol serves every window below (per key, per symbol,
     # per run and symbol). A symbol's rows here are one per bar and run that
     # fetched it, already reduced map-side, so a hot symbol stays bounded.
-    per_symbol = per_run.repartition("symbol")
+    tasks = max(-(-sum(sizes.values()) // TASK_ROWS), bronze.sparkSession.sparkContext.defaultParallelism)
+    newest_of_run = Window.partitionBy("symbol", RUN).orderBy(F.col("trade_date").desc_nulls_last())
+    per_symbol = (
+        per_run.repartition(tasks, "symbol").withColumn("_pos", F.row_number().over(newest_of_run)).where(F.col("_pos") <= TAIL_ROWS)
+    )
 
     by_key = Window.partitionBy("symbol", "trade_date").orderBy(RUN)
     keys_in_order = Window.partitionBy("symbol").orderBy(F.col("trade_date").asc_nulls_last())
@@ -132,9 +149,10 @@ def snapshot_history(
     bronze: DataFrame, first_run: int = 1, last_run: int | None = None, dates: list | None = None
 ) -> DataFrame:
     """(run_date, snapshot row) for every bronze run numbered ``first_run`` to ``last_run``."""
-    dates = run_dates(bronze) if dates is None else dates
-    snaps = snapshot_from_bars(visible_tails(bronze, first_run, last_run, dates), by=[RUN, "symbol"])
-    dated = _join_runs(snaps, run_index(bronze, dates), len(dates), RUN)
+    sizes = run_sizes(bronze)
+    sizes = sizes if dates is None else {d: sizes.get(d, 0) for d in dates}
+    snaps = snapshot_from_bars(visible_tails(bronze, first_run, last_run, sizes), by=[RUN, "symbol"])
+    dated = _join_runs(snaps, run_index(bronze, list(sizes)), len(sizes), RUN)
     return dated.select(F.col("ingestion_date").alias("run_date"), *[c for c in snaps.columns if c != RUN])
 
 

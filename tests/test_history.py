@@ -1,5 +1,7 @@
 """Run-by-run replay against brute-force recomputation per run."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,6 +78,23 @@ def test_replay_resumes_after_stop(spark, bronze, run_dates, brute, scratch):
     assert bag(stored) == bag(brute)
 
 
+def test_tasks_of_the_replay_grow_in_number_with_bronze(bronze, monkeypatch):
+    monkeypatch.setattr(history, "TASK_ROWS", 2000, raising=False)
+    assert history.visible_tails(bronze).rdd.getNumPartitions() >= bronze.count() // 2000
+
+
+def test_a_long_run_leaves_out_no_bar_of_a_later_tail(spark):
+    """Made-up bars: a first run of 40 days, corrected in part by a second that brings few."""
+    days = [dt.date(2026, 1, 1) + dt.timedelta(days=i) for i in range(40)]
+    stamp = dt.datetime(2026, 3, 1)
+    rows = [("AAAA", d, 10.0 + i * i, i, stamp, dt.date(2026, 3, 1)) for i, d in enumerate(days)]
+    rows += [("AAAA", days[i], 5.0 + i, i, stamp + dt.timedelta(days=1), dt.date(2026, 3, 2)) for i in (2, 8, 9, 10, 35)]
+    rows += [("AAAA", None, 1.0, 1, stamp, dt.date(2026, 3, 1)), (None, days[0], 1.0, 1, stamp, dt.date(2026, 3, 2))]
+    made = spark.createDataFrame(rows, "symbol string, date date, close double, volume bigint, ingestion_timestamp timestamp, ingestion_date date")
+    runs = [dt.date(2026, 3, 1), dt.date(2026, 3, 2)]
+    assert bag(history.snapshot_history(made)) == bag(_brute_history(made, runs))
+
+
 def test_merge_runs_resumes_and_is_idempotent(spark, bronze, scratch):
     root = f"{scratch}/bars"
     merge_runs(spark, bronze, root, stop_after=3)
