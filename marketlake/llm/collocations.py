@@ -146,7 +146,9 @@ def frequent_groups(blocks: DataFrame, known: DataFrame | None, size: int, bucke
 
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            # A batch may hold hundreds of blocks; only one at a time is unpacked.
+            for at in range(batch.num_rows):
+                (row,) = batch.slice(at, 1).to_pylist()
                 yield from counted(row["block"], Block(row["lang"], row["vocabulary"], row["places"])).to_batches()
 
     def counted(number: int, block: Block) -> pa.Table:
