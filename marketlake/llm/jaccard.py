@@ -7,10 +7,13 @@ intersection. Few pairs are compared:
 1. Equal sets collapse into one, so exact copies cost nothing further.
 2. The hash space is cut into more parts than two linked sets can differ in, so
    that sets of a linked pair agree on a given part with a chance of a third or
-   more. Sets that agree on one of 40 parts are candidates; a linked pair is
-   missed once in 10 million at the threshold and less above it, whatever the
-   size of the texts. The number of parts depends on the size, in levels; a set
-   near the top of its level also appears in the next.
+   more. Sets that agree on one of the parts compared are candidates. Only parts
+   that hold several shingles count: texts that merely share a common phrase agree
+   on a part with one, and would chain most of a large corpus into one group. So
+   many parts are compared that a linked pair is missed once in 10 million at the
+   threshold and less above it, whatever the size of the texts. The number of parts
+   depends on the size, in levels; a set near the top of its level also appears in
+   the next.
 3. Connected candidates are compared in tiles. In a tile, hashed bitmaps bound
    the overlap of every pair from above by counting bits; pairs that may reach
    the threshold, and are not connected yet, get an exact intersection of their
@@ -38,7 +41,8 @@ from marketlake.llm.tiles import TILE_KEYS, TILES, deal_tiles, tile_sides
 from marketlake.llm.words import WORD, mix, shingle_hashes, word_hashes
 
 LEVEL = 1.5
-PARTS_COMPARED = 40
+TELLING_PARTS = 32
+PART_SHINGLES = 3
 TILE_BYTES = 32 << 20
 TILE_SETS = 4000
 
@@ -49,11 +53,24 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
     return np.unique(shingle_hashes(hashes, words))
 
 
+def _parts_compared(threshold: float) -> tuple[int, int]:
+    """How many parts are compared, and how many shingles a part must hold to count.
+
+    About ``TELLING_PARTS`` of the parts hold so many shingles that two sets as
+    similar as ``threshold`` have in common.
+    """
+    common = threshold / max(1 - threshold, 0.001) / LEVEL
+    least = min(PART_SHINGLES, math.ceil(common))
+    fewer = sum(math.exp(-common) * common**k / math.factorial(k) for k in range(least))
+    return math.ceil(TELLING_PARTS / (1 - fewer)), least
+
+
 def part_keys(shingles: np.ndarray, threshold: float) -> np.ndarray:
     """Keys of which two sets as similar as ``threshold`` share at least one."""
     size = len(shingles)
     if not size:
         return shingles
+    compared, least = _parts_compared(threshold)
     level = math.floor(math.log(size) / math.log(LEVEL) + 1e-9)
     keys = []
     for k in (level, level + 1):
@@ -62,18 +79,20 @@ def part_keys(shingles: np.ndarray, threshold: float) -> np.ndarray:
         most_different = (1 - threshold) / (1 + threshold) * 2 * LEVEL ** (k + 1)
         parts = math.floor(most_different + 1e-6) + 1
         # Small sets have few parts, so they are cut anew until there are enough; one part is the whole set.
-        cuts = 1 if parts == 1 else -(-PARTS_COMPARED // parts)
+        cuts = 1 if parts == 1 else -(-compared // parts)
         seeds = mix(np.arange(cuts, dtype=np.uint64) + np.uint64(k << 8))
         place = (mix(shingles[None, :] ^ seeds[:, None]) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
         place += np.arange(cuts, dtype=np.uint64)[:, None] * np.uint64(parts)
-        cut, member = np.nonzero(place < PARTS_COMPARED)
+        cut, member = np.nonzero(place < compared)
         place = place[cut, member]
         order = np.argsort(place, kind="stable")
         place = place[order]
         first = np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1]))) if len(place) else np.array([], np.int64)
         if len(first):
             sums = np.add.reduceat(mix(shingles)[member[order]], first)
-            keys.append(mix(mix(sums) + place[first] + np.uint64(k << 32)))
+            # Two parts hold too little of a small set to ask for as much; one part is the whole set.
+            telling = np.diff(np.append(first, len(place))) >= min(parts, least)
+            keys.append(mix(mix(sums) + place[first] + np.uint64(k << 32))[telling])
     return np.concatenate(keys) if keys else shingles[:0]
 
 

@@ -104,6 +104,26 @@ def test_similarity_groups(docs, texts, monkeypatch, tile_sets):
     same(found.collect(), [(i, len(x), None if g == last else g) for (i, x), g in zip(sets, group, strict=True)])
 
 
+def test_a_common_phrase_makes_no_candidates():
+    numbers = np.random.default_rng(3)
+    draw = lambda count: numbers.integers(0, 1 << 63, count, dtype=np.uint64)
+    phrase = draw(20)
+    keys = [np.unique(jaccard.part_keys(np.unique(np.concatenate((phrase, draw(300)))), 0.8)) for _ in range(500)]
+    _, holders = np.unique(np.concatenate(keys), return_counts=True)
+    assert holders.max() == 1
+
+
+@pytest.mark.parametrize("threshold", [0.7, 0.8, 0.9, 1.0])
+@pytest.mark.parametrize("size", [1, 2, 5, 9, 20, 57, 300])
+def test_similar_sets_are_candidates(threshold, size):
+    numbers = np.random.default_rng(size)
+    for _ in range(100):
+        both = numbers.permutation(np.unique(numbers.integers(0, 1 << 63, size, dtype=np.uint64)))
+        part = both[: int(np.ceil(threshold * size))]
+        shared = np.intersect1d(jaccard.part_keys(np.sort(both), threshold), jaccard.part_keys(np.sort(part), threshold))
+        assert len(shared)
+
+
 def test_one_document_of_each_group_stays(docs):
     kept = [r["doc_id"] for r in jaccard.keep_first(docs).collect()]
     assert kept.count(1) == 1
