@@ -14,7 +14,7 @@ computed in one pass:
    upper bound, exact after step 4). So each version is expanded only over
    the runs in which it can still be in the tail.
 
-After the per-run reduction the rows are shuffled once, on symbol; every
+After the per-run reduction the rows are shuffled once more, on symbol; every
 later window (per bar key, per symbol, per run and symbol) is clustered by
 a key set containing symbol and reuses that partitioning. The number of
 partitions follows the number of bronze rows, so a task's share stays the same
@@ -92,10 +92,12 @@ def visible_tails(
         F.col("ingestion_date"),
     )
     with_runs = _join_runs(keyed, runs, n_runs, "ingestion_date")
-    per_run = with_runs.groupBy("symbol", "trade_date", RUN).agg(F.max(preference()).alias("_best"))
+    # Shuffled before they are reduced: a reduction where files are read would sort a whole file split in one task.
+    dealt = with_runs.repartition("symbol", "trade_date", RUN)
+    per_run = dealt.groupBy("symbol", "trade_date", RUN).agg(F.max(preference()).alias("_best"))
     # One shuffle on symbol serves every window below (per key, per symbol,
     # per run and symbol). A symbol's rows here are one per bar and run that
-    # fetched it, already reduced map-side, so a hot symbol stays bounded.
+    # fetched it, already reduced, so a hot symbol stays bounded.
     tasks = max(-(-sum(sizes.values()) // TASK_ROWS), bronze.sparkSession.sparkContext.defaultParallelism)
     newest_of_run = Window.partitionBy("symbol", RUN).orderBy(F.col("trade_date").desc_nulls_last())
     per_symbol = (

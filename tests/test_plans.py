@@ -2,8 +2,8 @@
 
 import pytest
 
-from marketlake.operators import ranking
-from marketlake.plans import bronze_quality, silver_gold
+from marketlake.operators import history, ranking
+from marketlake.plans import bronze_quality, inputs, silver_gold
 
 
 def plan(df) -> str:
@@ -81,3 +81,8 @@ def test_run_replay_shuffles_twice(spark, sf001):
 
     df = history.snapshot_history(inputs.bronze(spark, sf001))
     assert plan(df).count("Exchange hashpartitioning") == 2
+
+
+def test_run_replay_shuffles_rows_before_it_reduces_them(spark, sf001):
+    below = plan(history.visible_tails(inputs.bronze(spark, sf001))).rsplit("partial_max(", 1)[1]
+    assert "Exchange hashpartitioning(symbol" in below
