@@ -201,8 +201,11 @@ def maintain_alerts(
 
 
 def best_bar_updates_batch(batch: DataFrame) -> DataFrame:
-    """The batch's own best row per key (merged with the log on read)."""
-    return dedup_bars(project_bars(batch))
+    """The batch's own best row per key (merged with the log on read).
+
+    Rows are shuffled before they are reduced, so that no task sorts a whole file split.
+    """
+    return dedup_bars(project_bars(batch).repartition(*KEYS))
 
 
 def _start_append(stream: DataFrame, checkpoint: str, handler, available_now: bool) -> StreamingQuery:

@@ -4,6 +4,7 @@ import pytest
 
 from marketlake.operators import history, ranking
 from marketlake.plans import bronze_quality, inputs, silver_gold
+from marketlake.streaming import silver
 
 
 def plan(df) -> str:
@@ -86,3 +87,8 @@ def test_run_replay_shuffles_twice(spark, sf001):
 def test_run_replay_shuffles_rows_before_it_reduces_them(spark, sf001):
     below = plan(history.visible_tails(inputs.bronze(spark, sf001))).rsplit("partial_max(", 1)[1]
     assert "Exchange hashpartitioning(symbol" in below
+
+
+def test_streamed_bars_are_shuffled_before_they_are_reduced(spark, sf001):
+    below = plan(silver.best_bar_updates_batch(inputs.bronze(spark, sf001))).rsplit("partial_max(", 1)[1]
+    assert "Exchange hashpartitioning(symbol" in below
