@@ -349,7 +349,9 @@ def bronze_reports_by_run(bronze: DataFrame, watchlist: DataFrame, run_dates: li
     (run, symbol) pairs with an anti join.
     """
     closes = bronze.withColumn("close", F.when(F.isnan("close"), None).otherwise(F.col("close")))
-    profile = closes.groupBy("ingestion_date", "symbol", "date").agg(
+    # Nearly every row is a group of its own, so rows are shuffled first: no task holds the groups of a whole file split.
+    dealt = closes.select("ingestion_date", "symbol", "date", "close", "volume").repartition("ingestion_date", "symbol", "date")
+    profile = dealt.groupBy("ingestion_date", "symbol", "date").agg(
         F.count(F.lit(1)).alias("_n"),
         _count_if(F.col("close").isNull()).alias("_nc"),
         _count_if(F.col("volume").isNull()).alias("_nv"),

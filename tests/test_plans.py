@@ -2,7 +2,7 @@
 
 import pytest
 
-from marketlake.operators import history, ranking
+from marketlake.operators import history, quality, ranking
 from marketlake.plans import bronze_quality, inputs, silver_gold
 from marketlake.streaming import silver
 
@@ -89,6 +89,13 @@ def test_run_replay_shuffles_rows_before_it_reduces_them(spark, sf001):
     assert "Exchange hashpartitioning(symbol" in below
 
 
+def test_bronze_reports_shuffle_rows_before_they_group_them(spark, sf001):
+    bronze = inputs.bronze(spark, sf001)
+    reports = quality.bronze_reports_by_run(bronze, inputs.watchlist(spark, sf001), history.run_dates(bronze))
+    below = plan(reports).split("keys=[ingestion_date#", 1)[1]
+    assert "REPARTITION_BY_COL" in below
+
+
 def test_streamed_bars_are_shuffled_before_they_are_reduced(spark, sf001):
     below = plan(silver.best_bar_updates_batch(inputs.bronze(spark, sf001))).rsplit("partial_max(", 1)[1]
     assert "Exchange hashpartitioning(symbol" in below
