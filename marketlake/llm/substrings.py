@@ -25,6 +25,7 @@ from marketlake.llm.words import mix
 
 LENGTH, ANCHOR = 50, 16
 SHARD_TEXT_BYTES = 8 << 20
+FLUSH_BYTES = 32 << 20
 
 
 def _eights(raw: np.ndarray, count: int) -> np.ndarray:
@@ -127,6 +128,46 @@ def _sort_shard(table: pa.Table, shards: int) -> pa.Table:
     return pack_marks(ids, row_keys, row[at], runs.view(np.uint64).ravel(), shards)
 
 
+def surroundings(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+    """The bytes around the anchors in ``marks`` of every text, packed by the shard that sorts them."""
+    held: list[tuple] = []
+    size = 0
+    for batch in batches:
+        for row, key, text, marks in zip(*(batch.column(c) for c in ("_id", "_key", "text", "marks")), strict=True):
+            raw = _bytes(text)
+            places, hashes = anchors(raw)
+            begin, last = anchored_strings(places, hashes, len(raw))
+            known = np.isin(hashes, read_marks(marks)) & (begin <= last)
+            if known.any():
+                sizes = last[known] + LENGTH - begin[known]
+                dealt = (mix(hashes[known]) >> np.uint64(20)) % np.uint64(shards)
+                held.append((row.as_py(), key.as_py(), raw, begin[known], sizes, dealt.astype(np.int32)))
+                size += len(raw) + int(sizes.sum())
+            if size >= FLUSH_BYTES:
+                yield from _pack_surroundings(held)
+                held, size = [], 0
+    if held:
+        yield from _pack_surroundings(held)
+
+
+def _pack_surroundings(held: list[tuple]) -> Iterator[pa.RecordBatch]:
+    ids, row_keys = np.array([h[0] for h in held]), np.array([h[1] for h in held])
+    raw, begin, sizes, dealt = (np.concatenate([h[k] for h in held]) for k in range(2, 6))
+    owner = np.repeat(np.arange(len(held)), [len(h[3]) for h in held])
+    lengths = np.array([len(h[2]) for h in held])
+    offsets = np.cumsum(lengths) - lengths
+    order = np.argsort(dealt, kind="stable")
+    found, first = np.unique(dealt[order], return_index=True)
+    for shard, here in zip(found, np.split(order, first[1:]), strict=True):
+        rows, counts = np.unique(owner[here], return_counts=True)
+        size = sizes[here]
+        ends = np.cumsum(size)
+        at = np.repeat(begin[here] + offsets[owner[here]] - ends + size, size) + np.arange(ends[-1])
+        columns = [ids[rows], row_keys[rows], counts.astype(np.int32), begin[here].astype(np.int32), size.astype(np.int32), raw[at]]
+        names = ["shard", "ids", "row_keys", "counts", "places", "sizes", "around"]
+        yield pa.RecordBatch.from_arrays([pa.array([shard], pa.int32()), *[pa.array([c.tobytes()], pa.binary()) for c in columns]], names)
+
+
 def repeated_strings(docs: DataFrame) -> DataFrame:
     """``docs`` with ``marks``: runs of places where 50 bytes begin that a document with a smaller id also holds."""
     shards = bucket_count(docs, SHARD_TEXT_BYTES)
@@ -137,31 +178,8 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
 
     candidates = with_marks(docs, shared_keys(docs, anchor_keys, bucket_count(docs), later_only=False), "shared-anchors")
 
-    def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["shard", "ids", "row_keys", "counts", "places", "sizes", "around"]
-        for batch in batches:
-            by_shard: dict[int, list] = {}
-            for row, key, text, marks in zip(*(batch.column(c) for c in ("_id", "_key", "text", "marks")), strict=True):
-                raw, shared = _bytes(text), read_marks(marks)
-                places, hashes = anchors(raw)
-                begin, last = anchored_strings(places, hashes, len(raw))
-                known = np.isin(hashes, shared) & (begin <= last)
-                dealt = (mix(hashes[known]) >> np.uint64(20)) % np.uint64(shards)
-                begin, end = begin[known], last[known] + LENGTH
-                data = raw.tobytes()
-                for shard in np.unique(dealt):
-                    here = np.flatnonzero(dealt == shard)
-                    pieces = [data[a:b] for a, b in zip(begin[here].tolist(), end[here].tolist(), strict=True)]
-                    by_shard.setdefault(int(shard), []).append((row.as_py(), key.as_py(), begin[here], end[here] - begin[here], b"".join(pieces)))
-            for shard, rows in by_shard.items():
-                columns = [
-                    np.array([r[0] for r in rows]).tobytes(), np.array([r[1] for r in rows]).tobytes(), np.array([len(r[2]) for r in rows], np.int32).tobytes(),
-                    np.concatenate([r[2] for r in rows]).astype(np.int32).tobytes(), np.concatenate([r[3] for r in rows]).astype(np.int32).tobytes(), b"".join(r[4] for r in rows),
-                ]
-                yield pa.RecordBatch.from_arrays([pa.array([shard], pa.int32()), *[pa.array([c], pa.binary()) for c in columns]], names)
-
     around = candidates.filter("marks is not null").select("_id", "_key", "text", "marks")
-    dealt = around.mapInArrow(surroundings, "shard int, ids binary, row_keys binary, counts binary, places binary, sizes binary, around binary")
+    dealt = around.mapInArrow(lambda batches: surroundings(batches, shards), "shard int, ids binary, row_keys binary, counts binary, places binary, sizes binary, around binary")
     runs = dealt.groupBy("shard").applyInArrow(lambda table: _sort_shard(table, shards), BLOCKS)
     return with_marks(docs, gather_marks(runs), "repeated-strings")
 

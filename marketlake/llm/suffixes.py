@@ -60,11 +60,24 @@ class CharacterQueue:
 
 
 def sorted_minima(text: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarray:
-    """``starts`` in the order of the ``depth`` bytes that follow each."""
+    """``starts`` in the order of the ``depth`` bytes that follow each, eight at a time where the bytes before are equal."""
     padded = np.concatenate((text, np.zeros(depth + 8, np.uint8)))
     eights = np.lib.stride_tricks.as_strided(padded[:8].view(">u8"), (len(text) + depth,), (1,))
-    keys = [eights[starts + at].astype(np.uint64) for at in range(0, depth, 8)]
-    return starts[np.lexsort(keys[::-1])]
+    starts, tied = starts.copy(), np.arange(len(starts))
+    first = np.arange(len(starts)) == 0
+    for at in range(0, depth, 8):
+        here = starts[tied]
+        keys = eights[here + at].astype(np.uint64)
+        by_key = np.argsort(keys)
+        ranks = np.empty(len(keys), np.int64)
+        ranks[by_key] = np.cumsum(np.diff(keys[by_key], prepend=keys[by_key[:1]]) != 0)
+        order = np.argsort(np.cumsum(first[tied]) << 32 | ranks)
+        starts[tied], ranks = here[order], ranks[order]
+        first[tied[1:]] |= np.diff(ranks) != 0
+        tied = np.flatnonzero(~(first & np.append(first[1:], True)))
+        if not len(tied):
+            break
+    return starts
 
 
 def suffix_order(raw: np.ndarray, depth: int, memory: int = QUEUE_BYTES) -> np.ndarray:

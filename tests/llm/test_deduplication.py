@@ -1,8 +1,10 @@
 """Duplicate removal against brute force, over small texts that the tests build, odd rows included."""
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -85,6 +87,20 @@ def test_every_string_has_an_anchor(text):
     assert starts == set(range(len(text) - substrings.LENGTH + 1))
 
 
+def test_surroundings_are_packed_in_bounded_memory(monkeypatch):
+    monkeypatch.setattr(substrings, "FLUSH_BYTES", 1 << 20)
+    text = np.random.default_rng(5).integers(97, 123, 2000, dtype=np.uint8).tobytes().decode()
+    marks = substrings.anchors(np.frombuffer(text.encode(), np.uint8))[1].tobytes()
+    count = 3000
+    batch = pa.RecordBatch.from_pydict({"_id": range(count), "_key": [1] * count, "text": [text] * count, "marks": [marks] * count})
+    tracemalloc.start()
+    rows = sum(len(np.frombuffer(b["ids"][0].as_py(), np.int64)) for b in substrings.surroundings([batch], 200))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows % count == 0 and rows > 50 * count
+    assert peak < 20 << 20
+
+
 @pytest.mark.parametrize("tile_sets", [2, 4000])
 def test_similarity_groups(docs, texts, monkeypatch, tile_sets):
     monkeypatch.setattr(jaccard, "TILE_SETS", tile_sets)
