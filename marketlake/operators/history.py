@@ -93,12 +93,14 @@ def visible_tails(
     )
     with_runs = _join_runs(keyed, runs, n_runs, "ingestion_date")
     # Shuffled before they are reduced: a reduction where files are read would sort a whole file split in one task.
-    dealt = with_runs.repartition("symbol", "trade_date", RUN)
-    per_run = dealt.groupBy("symbol", "trade_date", RUN).agg(F.max(preference()).alias("_best"))
+    # Both shuffles state their number of partitions: left to Spark, few large ones may be made of many.
+    tasks = max(-(-sum(sizes.values()) // TASK_ROWS), bronze.sparkSession.sparkContext.defaultParallelism)
+    dealt = with_runs.repartition(tasks, "symbol", "trade_date", RUN)
+    # Grouped in the order in which the next step sorts, which then finds its rows nearly sorted.
+    per_run = dealt.groupBy("symbol", RUN, "trade_date").agg(F.max(preference()).alias("_best"))
     # One shuffle on symbol serves every window below (per key, per symbol,
     # per run and symbol). A symbol's rows here are one per bar and run that
     # fetched it, already reduced, so a hot symbol stays bounded.
-    tasks = max(-(-sum(sizes.values()) // TASK_ROWS), bronze.sparkSession.sparkContext.defaultParallelism)
     newest_of_run = Window.partitionBy("symbol", RUN).orderBy(F.col("trade_date").desc_nulls_last())
     per_symbol = (
         per_run.repartition(tasks, "symbol").withColumn("_pos", F.row_number().over(newest_of_run)).where(F.col("_pos") <= TAIL_ROWS)

@@ -1,5 +1,7 @@
 """Physical plans: pruning, exchanges, one-pass alerts, no Python on the data path."""
 
+import re
+
 import pytest
 
 from marketlake.operators import history, quality, ranking
@@ -89,6 +91,13 @@ def test_run_replay_shuffles_rows_before_it_reduces_them(spark, sf001):
     assert "Exchange hashpartitioning(symbol" in below
 
 
+def test_each_shuffle_of_the_run_replay_grows_in_number_with_bronze(spark, sf001, monkeypatch):
+    monkeypatch.setattr(history, "TASK_ROWS", 2000)
+    bronze = inputs.bronze(spark, sf001)
+    stated = re.findall(r"Exchange hashpartitioning\(.*?, (\d+)\), REPARTITION_BY_NUM", plan(history.visible_tails(bronze)))
+    assert len(stated) == 2 and min(map(int, stated)) >= bronze.count() // 2000
+
+
 def test_bronze_reports_shuffle_rows_before_they_group_them(spark, sf001):
     bronze = inputs.bronze(spark, sf001)
     reports = quality.bronze_reports_by_run(bronze, inputs.watchlist(spark, sf001), history.run_dates(bronze))
