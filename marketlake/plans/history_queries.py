@@ -25,7 +25,8 @@ def ranking_all_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 def ranking_per_run(spark: SparkSession, folder: str) -> DataFrame:
     """Each run's replayed snapshot ranked on its own."""
-    return ranking.asset_ranking(snapshot_history_rows(spark, folder), within=["run_date"])
+    # Stored first: ranking samples its rows before it sorts them, and would replay the runs twice.
+    return ranking.asset_ranking(cut_lineage(snapshot_history_rows(spark, folder)), within=["run_date"])
 
 
 def alerts_all_runs(spark: SparkSession, folder: str) -> DataFrame:

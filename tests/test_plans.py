@@ -5,7 +5,7 @@ import re
 import pytest
 
 from marketlake.operators import history, quality, ranking
-from marketlake.plans import bronze_quality, inputs, silver_gold
+from marketlake.plans import bronze_quality, history_queries, inputs, silver_gold
 from marketlake.streaming import silver
 
 
@@ -98,6 +98,14 @@ def test_each_shuffle_of_the_run_replay_grows_in_number_with_bronze(spark, sf001
     assert len(stated) == 2 and min(map(int, stated)) >= bronze.count() // 2000
 
 
+@pytest.mark.parametrize("name", ["ranking_per_run"])
+def test_rankings_of_every_run_replay_the_runs_once(spark, sf001, monkeypatch, name):
+    taken = []
+    monkeypatch.setattr(ranking, "asset_ranking", lambda rows, within=None: taken.append(rows) or rows)
+    getattr(history_queries, name)(spark, sf001)
+    assert "Window" not in plan(taken[0])
+
+
 def test_bronze_reports_shuffle_rows_before_they_group_them(spark, sf001):
     bronze = inputs.bronze(spark, sf001)
     reports = quality.bronze_reports_by_run(bronze, inputs.watchlist(spark, sf001), history.run_dates(bronze))
