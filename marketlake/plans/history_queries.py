@@ -19,7 +19,8 @@ def snapshot_history_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def ranking_all_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Every replayed snapshot of every run ranked together (run_date dropped)."""
-    rows = snapshot_history_rows(spark, folder).drop("run_date")
+    # Stored first, as in ranking_per_run.
+    rows = cut_lineage(snapshot_history_rows(spark, folder).drop("run_date"))
     return ranking.asset_ranking(rows)
 
 

@@ -98,7 +98,7 @@ def test_each_shuffle_of_the_run_replay_grows_in_number_with_bronze(spark, sf001
     assert len(stated) == 2 and min(map(int, stated)) >= bronze.count() // 2000
 
 
-@pytest.mark.parametrize("name", ["ranking_per_run"])
+@pytest.mark.parametrize("name", ["ranking_per_run", "ranking_all_runs"])
 def test_rankings_of_every_run_replay_the_runs_once(spark, sf001, monkeypatch, name):
     taken = []
     monkeypatch.setattr(ranking, "asset_ranking", lambda rows, within=None: taken.append(rows) or rows)
