@@ -29,16 +29,16 @@ on, and every later run's tail accounts for them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.operators.alerts import raise_alerts
-from marketlake.operators.bars import preference
+from marketlake.operators.bars import dedup_bars, preference, project_bars
 from marketlake.operators.features import TAIL_ROWS, snapshot_from_bars
 
 RUN = "_run"
 BROADCAST_MAX_RUNS = 100_000
-# Bronze rows whose series one task replays.
+# Bronze rows, or rows of stored tails, whose series one task replays.
 TASK_ROWS = 500_000
 
 
@@ -70,6 +70,31 @@ def _join_runs(df: DataFrame, runs: DataFrame, n_runs: int, on: str) -> DataFram
     return df.join(side, on=on, how="inner")
 
 
+def _tasks(spark: SparkSession, rows: int) -> int:
+    return max(-(-rows // TASK_ROWS), spark.sparkContext.defaultParallelism)
+
+
+def run_tails(bronze: DataFrame, rows: int | None = None) -> DataFrame:
+    """Each run's best observation per bar, for the 31 newest bars it brought of a symbol.
+
+    No other bar of the run can be in a snapshot's tail. A run's rows here depend on that
+    run alone, so they can be stored and serve every later replay. ``rows`` is the number
+    of bronze rows, where it is known. Columns are those of bars, and ingestion_date.
+    """
+    tasks = _tasks(bronze.sparkSession, bronze.count() if rows is None else rows)
+    # Shuffled before they are reduced: a reduction where files are read would sort a whole file split in one task.
+    # Both shuffles state their number of partitions: left to Spark, few large ones may be made of many.
+    dealt = project_bars(bronze, keep=("ingestion_date",)).repartition(tasks, "symbol", "trade_date", "ingestion_date")
+    # Grouped in the order in which the next step sorts, which then finds its rows nearly sorted.
+    best = dedup_bars(dealt, ["symbol", "ingestion_date", "trade_date"])
+    # One shuffle on symbol serves every later window (per key, per symbol,
+    # per run and symbol). A symbol's rows here are one per bar and run that
+    # fetched it, already reduced, so a hot symbol stays bounded.
+    newest_of_run = Window.partitionBy("symbol", "ingestion_date").orderBy(F.col("trade_date").desc_nulls_last())
+    numbered = best.repartition(tasks, "symbol").withColumn("_pos", F.row_number().over(newest_of_run))
+    return numbered.where(F.col("_pos") <= TAIL_ROWS).drop("_pos")
+
+
 def visible_tails(
     bronze: DataFrame, first_run: int = 1, last_run: int | None = None, sizes: dict | None = None
 ) -> DataFrame:
@@ -80,31 +105,13 @@ def visible_tails(
     is what ``run_sizes`` returns, where it is known.
     """
     sizes = run_sizes(bronze) if sizes is None else sizes
-    dates = list(sizes)
-    runs = run_index(bronze, dates)
+    return _as_of_runs(run_tails(bronze, sum(sizes.values())), list(sizes), first_run, last_run)
+
+
+def _as_of_runs(tails: DataFrame, dates: list, first_run: int, last_run: int | None) -> DataFrame:
+    """visible_tails from the ``run_tails`` of the runs on ``dates``, partitioned by symbol."""
     n_runs = len(dates)
-    keyed = bronze.select(
-        F.col("symbol"),
-        F.col("date").alias("trade_date"),
-        F.when(F.isnan("close"), None).otherwise(F.col("close")).alias("close"),
-        F.col("volume"),
-        F.col("ingestion_timestamp"),
-        F.col("ingestion_date"),
-    )
-    with_runs = _join_runs(keyed, runs, n_runs, "ingestion_date")
-    # Shuffled before they are reduced: a reduction where files are read would sort a whole file split in one task.
-    # Both shuffles state their number of partitions: left to Spark, few large ones may be made of many.
-    tasks = max(-(-sum(sizes.values()) // TASK_ROWS), bronze.sparkSession.sparkContext.defaultParallelism)
-    dealt = with_runs.repartition(tasks, "symbol", "trade_date", RUN)
-    # Grouped in the order in which the next step sorts, which then finds its rows nearly sorted.
-    per_run = dealt.groupBy("symbol", RUN, "trade_date").agg(F.max(preference()).alias("_best"))
-    # One shuffle on symbol serves every window below (per key, per symbol,
-    # per run and symbol). A symbol's rows here are one per bar and run that
-    # fetched it, already reduced, so a hot symbol stays bounded.
-    newest_of_run = Window.partitionBy("symbol", RUN).orderBy(F.col("trade_date").desc_nulls_last())
-    per_symbol = (
-        per_run.repartition(tasks, "symbol").withColumn("_pos", F.row_number().over(newest_of_run)).where(F.col("_pos") <= TAIL_ROWS)
-    )
+    per_symbol = _join_runs(tails, run_index(tails, dates), n_runs, "ingestion_date").withColumn("_best", preference())
 
     by_key = Window.partitionBy("symbol", "trade_date").orderBy(RUN)
     keys_in_order = Window.partitionBy("symbol").orderBy(F.col("trade_date").asc_nulls_last())
@@ -155,8 +162,18 @@ def snapshot_history(
     """(run_date, snapshot row) for every bronze run numbered ``first_run`` to ``last_run``."""
     sizes = run_sizes(bronze)
     sizes = sizes if dates is None else {d: sizes.get(d, 0) for d in dates}
-    snaps = snapshot_from_bars(visible_tails(bronze, first_run, last_run, sizes), by=[RUN, "symbol"])
-    dated = _join_runs(snaps, run_index(bronze, list(sizes)), len(sizes), RUN)
+    return _snapshots(visible_tails(bronze, first_run, last_run, sizes), list(sizes))
+
+
+def snapshots_of_tails(tails: DataFrame, dates: list, first_run: int = 1) -> DataFrame:
+    """snapshot_history of the runs on ``dates`` from their stored ``run_tails``."""
+    dealt = tails.repartition(_tasks(tails.sparkSession, tails.count()), "symbol")
+    return _snapshots(_as_of_runs(dealt, dates, first_run, None), dates)
+
+
+def _snapshots(visible: DataFrame, dates: list) -> DataFrame:
+    snaps = snapshot_from_bars(visible, by=[RUN, "symbol"])
+    dated = _join_runs(snaps, run_index(visible, dates), len(dates), RUN)
     return dated.select(F.col("ingestion_date").alias("run_date"), *[c for c in snaps.columns if c != RUN])
 
 

@@ -139,6 +139,21 @@ def unchanged_rows(spark: SparkSession, lake: lk.Lake, root: str) -> tuple[DataF
     return rows.join(changed, rows["symbol"].eqNullSafe(changed["symbol"]), "left_anti"), changed
 
 
+def _stored_tails(spark: SparkSession, bronze: DataFrame, lake: lk.Lake, states: dict[dt.date, str]) -> DataFrame:
+    """Every run's tail (``history.run_tails``). Only runs that are new or have changed are read from bronze."""
+
+    def current() -> dict[dt.date, versions.Part]:
+        stored = versions.newest(versions.parts(spark, lake.run_tails))
+        return {d: p for d, p in stored.items() if states.get(d) == p.state}
+
+    held = current()
+    pending = {d: s for d, s in states.items() if d not in held}
+    if pending:
+        rows = bronze.where(F.col("ingestion_date").isin(*pending)) if held else bronze
+        versions.write(history.run_tails(rows), lake.run_tails, BARS, pending)
+    return versions.read(spark, lake.run_tails, current().values(), BARS)
+
+
 def replay_silver(
     spark: SparkSession, bronze: DataFrame, lake: lk.Lake, runs_per_job: int = 50, states: dict[dt.date, str] | None = None
 ) -> DataFrame:
@@ -146,16 +161,19 @@ def replay_silver(
 
     Dates whose snapshot rests on the rows that bronze holds now are left alone,
     so a stopped replay resumes, and a run that arrives late renews its own and every later
-    snapshot. Returns all of silver with ``run_date``.
+    snapshot. What snapshots need of a run is stored too, so earlier runs are not read from
+    bronze again. Returns all of silver with ``run_date``.
     """
-    wanted = _so_far(states or run_states(bronze))
+    states = states or run_states(bronze)
+    wanted = _so_far(states)
     stored = versions.newest(versions.parts(spark, lake.silver))
     dates = list(wanted)
     todo = [(d, i) for i, d in enumerate(dates, start=1) if d not in stored or stored[d].state != wanted[d]]
+    tails = _stored_tails(spark, bronze, lake, states) if todo else None
     for start in range(0, len(todo), runs_per_job):
         chunk = todo[start : start + runs_per_job]
-        upto = bronze.where(F.col("ingestion_date") <= F.lit(chunk[-1][0]))
-        snaps = history.snapshot_history(upto, first_run=chunk[0][1], dates=dates[: chunk[-1][1]])
+        upto = tails.where(F.col("ingestion_date") <= F.lit(chunk[-1][0]))
+        snaps = history.snapshots_of_tails(upto, dates[: chunk[-1][1]], first_run=chunk[0][1])
         versions.write(snaps.withColumnRenamed("run_date", "ingestion_date"), lake.silver, FEATURES, {d: wanted[d] for d, _ in chunk})
     return lk.read_silver_lake(spark, lake).select(F.col("ingestion_date").alias("run_date"), *names(FEATURES))
 

@@ -7,6 +7,7 @@ Layout under a root folder (any Hadoop path)::
     bronze/data/ingestion_date=D/...            bars appended in bulk
     bronze/streamed/ingestion_date=D/...        bars landed by streams
     silver/data/...                             each symbol's latest feature row
+    silver/run_tails/...                        the newest bars of each run, from which snapshots are replayed
     gold/data/asset_ranking/...
     gold/data/market_alerts/...
     <layer>/validation/ingestion_date=D/...     quality reports, JSON lines
@@ -62,6 +63,10 @@ class Lake:
     def silver(self) -> str:
         return self.data("silver")
 
+    @property
+    def run_tails(self) -> str:
+        return f"{self.root.rstrip('/')}/silver/run_tails"
+
     @property
     def ranking(self) -> str:
         return f"{self.data('gold')}/asset_ranking"

@@ -58,6 +58,15 @@ def test_late_run_renews_later_snapshots_only(spark, scratch):
         assert bag(stored.where(F.col("ingestion_date") == F.lit(dt.date(2026, 1, d))).drop("ingestion_date")) == bag(expected)
 
 
+def test_a_late_run_alone_is_read_from_bronze(spark, scratch):
+    lake = lk.Lake(scratch)
+    for days in ((9, 23), (16,), (9,)):
+        for d in days:
+            lk.land_run(run_rows(spark, d, [float(d), 2.0 * d]), lake, dt.date(2026, 1, d), "run")
+        replay.refresh_history(spark, lake)
+    assert [p.date.day for p in versions.parts(spark, lake.run_tails)] == [9, 23, 16, 9]
+
+
 def test_which_run_is_late_does_not_matter(spark, odd):
     dates = [r[0] for r in inputs.bronze(spark, odd).select("ingestion_date").distinct().orderBy("ingestion_date").collect()]
     first, last = (bag(lake_jobs.late_run_backfill(spark, odd, late)) for late in (dates[0], dates[-1]))
