@@ -98,6 +98,17 @@ def test_each_shuffle_of_the_run_replay_grows_in_number_with_bronze(spark, sf001
     assert len(stated) == 2 and min(map(int, stated)) >= bronze.count() // 2000
 
 
+def test_the_replay_of_stored_tails_grows_in_number_of_tasks_with_them(spark, sf001, monkeypatch):
+    bronze = inputs.bronze(spark, sf001)
+    tails = history.run_tails(bronze)
+    monkeypatch.setattr(history, "TASK_ROWS", 20)
+    expected = -(-tails.count() // 20)
+    assert expected > spark.sparkContext.defaultParallelism
+    replayed = plan(history.snapshots_of_tails(tails, history.run_dates(bronze)))
+    # The plan's first shuffle is the one nearest to its result.
+    assert re.search(r"Exchange hashpartitioning\((.*?)#\d+, (\d+)\)", replayed).groups() == ("symbol", str(expected))
+
+
 @pytest.mark.parametrize("name", ["ranking_per_run", "ranking_all_runs"])
 def test_rankings_of_every_run_replay_the_runs_once(spark, sf001, monkeypatch, name):
     taken = []
